@@ -13,7 +13,7 @@ from parcelflow.functions import event_date, guarantee_flag, parse_event_ts
 from parcelflow.operators import delivery as D
 from parcelflow.operators import quality as Q
 from parcelflow.operators import reports as R
-from parcelflow.sources.tables import load_sources, read_table
+from parcelflow.sources.tables import checkpointed, fresh_folder, load_sources, read_table
 
 
 def _src(spark: SparkSession, data_dir: str):
@@ -293,3 +293,15 @@ def delivery_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_distinct_shipments_by_hub_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.approx_distinct_shipments_by_hub_month(read_table(spark, data_dir, "scan_events"))
+
+
+def ops_fda_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operations report run: the segment table is returned; the overall rate, the weekday
+    table and the weakest residential weekdays are written next to it as Parquet."""
+    fact = checkpointed(fact_for(spark, data_dir))
+    out = fresh_folder(spark, "ops-fda-report")
+    weekday = R.fda_by_weekday(fact)
+    R.fda_overall(fact).write.parquet(f"{out}/fda_overall")
+    weekday.write.parquet(f"{out}/fda_by_weekday")
+    R.weakest_weekdays(weekday, "RESIDENTIAL").write.parquet(f"{out}/weakest_residential_weekdays")
+    return R.fda_by_segment(fact)

@@ -32,6 +32,7 @@ from parcelflow.schemas import (
     SHIPMENT_COLS,
     SHIPMENT_ID,
     SHIPMENTS_RAW,
+    SHIPMENTS_TYPED,
 )
 from parcelflow.sources import files as IO
 from parcelflow.sources.landed import parse_landed_objects
@@ -265,3 +266,29 @@ def live_booking_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_landed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_landed_objects(read_table(spark, data_dir, "landed_records"))
+
+
+# ------------------------------------------------------------------------------ backfill
+
+
+def historical_backfill(spark: SparkSession, shipments_csv: str, billing_csv: str, location: str) -> DataFrame:
+    """One-time history load: create the typed tables if absent, then append the CSV exports
+    (header skipped, values cast to the table types). No key is checked."""
+    database = f"backfill_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}/{database}.db'")
+    sources = {
+        "shipments": (IO.read_shipments_csv(spark, shipments_csv), SHIPMENTS_TYPED),
+        "billing": (IO.read_billing_csv(spark, billing_csv), BILLING),
+    }
+    parts = []
+    for name, (rows, schema) in sources.items():
+        table = f"{database}.{name}"
+        IO.create_table(spark, table, schema, f"{location}/{name}")
+        staged = checkpointed(rows)
+        IO.append_to_table(staged, table)
+        parts.append(
+            staged.agg(F.count(F.lit(1)).alias("rows_appended"))
+            .crossJoin(spark.table(table).agg(F.count(F.lit(1)).alias("rows_in_table")))
+            .select(F.lit(name).alias("table_name"), "rows_appended", "rows_in_table")
+        )
+    return checkpointed(_union_all(parts))

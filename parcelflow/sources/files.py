@@ -14,7 +14,8 @@ from parcelflow.functions import guarantee_flag, parse_event_ts, parse_iso_date
 from parcelflow.schemas import BILLING, SCAN_EVENTS_RAW, SHIPMENTS_RAW, SHIPMENTS_TYPED
 
 # CSV dialect shared by every writer and reader here: RFC 4180 quoting (a quote inside a value
-# is doubled), NULL as an empty unquoted field, the empty string as a quoted empty field.
+# is doubled), NULL as an empty unquoted field, the empty string as a quoted empty field, and
+# surrounding spaces kept as data.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -24,6 +25,8 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
 
