@@ -205,6 +205,8 @@ def forest_forecast(split: DataFrame, keys: Sequence[str], trees: int = 200, see
     )
 
     def fit_series(pdf: pd.DataFrame) -> pd.DataFrame:
+        # a fixed row order makes the bootstrap samples, and so the forest, repeatable
+        pdf = pdf.sort_values("period_start", kind="mergesort").reset_index(drop=True)
         grain = pdf["grain"].iloc[0]
         starts = pd.to_datetime(pdf["period_start"])
         season = (starts.dt.quarter if grain == "quarter" else starts.dt.month).to_numpy()
