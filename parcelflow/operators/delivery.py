@@ -137,26 +137,54 @@ def calculate_credit_liability(df: DataFrame, rate: Decimal = CREDIT_RATE) -> Da
     return df.withColumn("credit_liability", credit.cast("decimal(12,3)"))
 
 
-def assemble_fact(shipments: DataFrame, first: DataFrame, delivery: DataFrame, billing: DataFrame) -> DataFrame:
-    """Left joins on ``shipment_id``: all four inputs are hash-partitioned on the key once and
-    the three sort-merge joins reuse that partitioning."""
+def shipment_outcomes(dedup: DataFrame) -> DataFrame:
+    """First-attempt outcome and delivery date per shipment, in one aggregation.
+
+    Reads deduplicated events once: per shipment it counts exact ``SUCCESS`` attempts, keeps the
+    first attempt (time NULL last, then event id) and the success date. A shipment delivered
+    more than once gets NULL outcome and delivery, exactly as if its events were dropped, so the
+    default and notebook facts need no second pass over the scan log.
+    """
+    att = delivery_attempts(dedup)
+    success = F.col("attempt_result") == SUCCESS
+    order = F.struct(F.col("event_ts").isNull().alias("no_ts"), F.col("event_ts").alias("ts"), F.col("event_id").alias("id"))
+    per = att.groupBy(SHIPMENT_ID).agg(
+        F.count_if(success).alias("_successes"),
+        F.min_by(F.struct(F.col("attempt_result").alias("result"), F.col("event_ts").alias("ts")), order).alias("_first"),
+        F.max(F.when(success, event_date("event_ts"))).alias("_delivered"),
+    )
+    single = F.col("_successes") < 2
+    return per.select(
+        SHIPMENT_ID,
+        *[
+            F.when(single, col).alias(name)
+            for col, name in zip(
+                fda_columns(F.col("_first.result"), F.col("_first.ts")),
+                ["fda_data_quality_flag", "fda", "first_attempt_date"],
+            )
+        ],
+        F.when(single, F.col("_delivered")).alias("actual_delivery_date"),
+    )
+
+
+def per_success_outcomes(events: DataFrame) -> DataFrame:
+    """First-attempt outcome joined to every success: one row per success, or one row with NULL
+    delivery for a shipment without one (the batch job's fact grain)."""
+    first = first_attempt_outcomes(events).select(SHIPMENT_ID, "fda", "fda_data_quality_flag", "first_attempt_date")
+    return first.join(actual_deliveries(events).select(SHIPMENT_ID, "actual_delivery_date"), SHIPMENT_ID, "left")
+
+
+def assemble_fact(shipments: DataFrame, outcomes: DataFrame, billing: DataFrame) -> DataFrame:
+    """Left joins on ``shipment_id``; the inputs are hash-partitioned on the key once and the
+    sort-merge joins reuse that partitioning."""
     fact = (
         normalize_guarantee(shipments)
-        .join(first.select(SHIPMENT_ID, "fda", "fda_data_quality_flag", "first_attempt_date"), SHIPMENT_ID, "left")
-        .join(delivery.select(SHIPMENT_ID, "actual_delivery_date"), SHIPMENT_ID, "left")
+        .join(outcomes.select(SHIPMENT_ID, "fda", "fda_data_quality_flag", "first_attempt_date", "actual_delivery_date"), SHIPMENT_ID, "left")
         .join(billing.select(SHIPMENT_ID, *BILLING_VALUE_COLS), SHIPMENT_ID, "left")
     )
     return calculate_credit_liability(calculate_is_breached(fact)).select(*FACT_COLS)
 
 
-def policy_events(events: DataFrame, shipments: DataFrame, policy: Policy) -> DataFrame:
-    if policy.drop_all_duplicate_events:
-        kept = Q.job_policy_events(events, shipments)
-        return kept if policy.keep_double_deliveries else Q.drop_double_delivered(kept)
-    dedup = Q.deduplicated_events(events, shipments)
-    return dedup if policy.keep_double_deliveries else Q.drop_double_delivered(dedup)
-
-
 def shipment_fact(
     shipments: DataFrame,
     billing: DataFrame,
@@ -167,10 +195,13 @@ def shipment_fact(
     if isinstance(policy, str):
         policy = POLICIES[policy]
     ships = Q.clean_shipments(shipments) if policy.clean_shipments else shipments
-    evs = policy_events(events, shipments, policy)
-    return assemble_fact(
-        ships,
-        first_attempt_outcomes(evs),
-        actual_deliveries(evs),
-        Q.clean_billing(billing, shipments),
-    )
+    if policy.drop_all_duplicate_events:
+        kept = Q.job_policy_events(events, shipments)
+        if not policy.keep_double_deliveries:
+            kept = Q.drop_double_delivered(kept)
+        outcomes = per_success_outcomes(kept)
+    elif policy.keep_double_deliveries:
+        outcomes = per_success_outcomes(Q.deduplicated_events(events, shipments))
+    else:
+        outcomes = shipment_outcomes(Q.deduplicated_events(events, shipments))
+    return assemble_fact(ships, outcomes, Q.clean_billing(billing, shipments))

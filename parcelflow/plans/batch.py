@@ -13,6 +13,7 @@ from parcelflow.functions import event_date, guarantee_flag, parse_event_ts
 from parcelflow.operators import delivery as D
 from parcelflow.operators import quality as Q
 from parcelflow.operators import reports as R
+from parcelflow.schemas import VALID_ATTEMPT_RESULTS
 from parcelflow.sources.tables import checkpointed, fresh_folder, load_sources, read_table
 
 
@@ -178,41 +179,69 @@ def shipment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts per source and check, every check present even when zero."""
+    """Row counts per source and check, every check present even when zero.
+
+    Counts come from the shared flag tables, so each source is aggregated a few times in total
+    instead of once per check: one pass over the flagged shipments, billing and events, one over
+    the deduplicated events with their timestamp and double-delivery flags.
+    """
     s = _src(spark, data_dir)
     ships, bill, ev = s.shipments, s.billing, s.scan_events
+    ship_counts = Q.flag_shipments(ships).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("is_duplicate")).alias("duplicate"),
+        F.count_if(F.col("is_bad_date")).alias("incorrect_delivery_date"),
+    ).crossJoin(Q.zero_scan_shipments(ships, ev).agg(F.count(F.lit(1)).alias("zero_scan")))
+    bill_counts = Q.flag_billing(bill, ships).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("is_duplicate")).alias("duplicate"),
+        F.count_if(F.col("is_orphan")).alias("orphaned"),
+    )
     dedup = Q.deduplicated_events(ev, ships)
-    flags = Q.timestamp_flags(dedup, ships)
-    checks: list[tuple[str, str, DataFrame]] = [
-        ("shipments", "rows", ships),
-        ("shipments", "duplicate", Q.find_duplicates(ships, "shipment_id")),
-        ("shipments", "incorrect_delivery_date", Q.bad_date_shipments(ships)),
-        ("shipments", "zero_scan", Q.zero_scan_shipments(ships, ev)),
-        ("billing", "rows", bill),
-        ("billing", "duplicate", Q.find_duplicates(bill, "shipment_id")),
-        ("billing", "orphaned", Q.find_orphans(bill, ships, "shipment_id")),
-        ("scan_events", "rows", ev),
-        ("scan_events", "duplicate", Q.find_duplicates(ev, "event_id")),
-        ("scan_events", "orphaned", Q.find_orphans(ev, ships, "shipment_id")),
-        ("scan_events", "conflicting_duplicate", Q.conflicting_duplicate_events(ev, ships)),
-        ("scan_events", "deduplicated", dedup),
-        ("scan_events", "invalid_attempt_result", Q.invalid_attempt_results(dedup)),
-        ("scan_events", "future", flags.where("is_future")),
-        ("scan_events", "pre_booking", flags.where("is_pre_booking")),
-        ("scan_events", "timestamp_anomaly", flags.where("is_future OR is_pre_booking")),
-        ("scan_events", "double_delivery", Q.double_deliveries(dedup)),
-        ("scan_events", "double_delivery_removed", Q.split_double_delivered(dedup).where("removed")),
-    ]
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(source).alias("source"), F.lit(check).alias("check_name"), "row_count"
+    dd = Q.double_deliveries(dedup)
+    dedup_flags = Q.timestamp_flags(dedup, ships).join(
+        dd.select("shipment_id").withColumn("_dd", F.lit(True)), "shipment_id", "left"
+    )
+    res = F.col("attempt_result")
+    invalid = (F.col("event_type") == "DELIVERY_ATTEMPT") & (res.isNull() | ~res.isin(*VALID_ATTEMPT_RESULTS))
+    ev_counts = (
+        Q.flag_quality(ev, "event_id", ships, "shipment_id")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("is_duplicate")).alias("duplicate"),
+            F.count_if(F.col("is_orphan")).alias("orphaned"),
+        )
+        .crossJoin(Q.conflicting_duplicate_events(ev, ships).agg(F.count(F.lit(1)).alias("conflicting_duplicate")))
+        .crossJoin(
+            dedup_flags.agg(
+                F.count(F.lit(1)).alias("deduplicated"),
+                F.count_if(invalid).alias("invalid_attempt_result"),
+                F.count_if(F.col("is_future")).alias("future"),
+                F.count_if(F.col("is_pre_booking")).alias("pre_booking"),
+                F.count_if(F.col("is_future") | F.col("is_pre_booking")).alias("timestamp_anomaly"),
+                F.count_if(F.col("_dd").isNotNull()).alias("double_delivery_removed"),
+            )
+        )
+        .crossJoin(dd.agg(F.count(F.lit(1)).alias("double_delivery")))
+    )
+    order = {
+        "shipments": ["rows", "duplicate", "incorrect_delivery_date", "zero_scan"],
+        "billing": ["rows", "duplicate", "orphaned"],
+        "scan_events": [
+            "rows", "duplicate", "orphaned", "conflicting_duplicate", "deduplicated", "invalid_attempt_result",
+            "future", "pre_booking", "timestamp_anomaly", "double_delivery", "double_delivery_removed",
+        ],
+    }
+    parts = []
+    for source, counts in (("shipments", ship_counts), ("billing", bill_counts), ("scan_events", ev_counts)):
+        checks = order[source]
+        pairs = ", ".join(f"'{c}', CAST(`{c}` AS BIGINT)" for c in checks)
+        parts.append(
+            counts.selectExpr(f"stack({len(checks)}, {pairs}) AS (check_name, row_count)").select(
+                F.lit(source).alias("source"), "check_name", "row_count"
+            )
         )
-        for source, check, df in checks
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 # ---------------------------------------------------------------------------------- delivery
