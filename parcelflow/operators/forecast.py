@@ -190,41 +190,56 @@ def forest_predict(X_train: np.ndarray, y_train: np.ndarray, X_test: np.ndarray,
     return out / trees
 
 
-def forest_forecast(split: DataFrame, keys: Sequence[str], trees: int = 200, seed: int = 42) -> DataFrame:
-    """Random forest per series on ``seq`` and the season dummies, one task per series."""
+def forest_forecast(
+    split: DataFrame, keys: Sequence[str], trees: int = 200, seed: int = 42, chunks: int = 8
+) -> DataFrame:
+    """Random forest per series on ``seq`` and the season dummies.
+
+    The trees of each series are grown in ``chunks`` independent tasks (each with its own
+    derived seed) and their predictions averaged, so a few expensive series still spread over
+    the cluster. Chunk sizes and seeds are fixed, so the result is repeatable.
+    """
     by = ["grain", *keys]
     rows = split.select(*by, "period_start", "seq", "split", F.col("actual").cast("double").alias("actual"))
+    chunks = max(1, min(chunks, trees))
+    sizes = [trees // chunks + (1 if i < trees % chunks else 0) for i in range(chunks)]
+    parts = rows.sparkSession.createDataFrame(list(enumerate(sizes)), "_chunk int, _trees int")
+    replicated = rows.crossJoin(F.broadcast(parts))
     out_schema = T.StructType(
         [rows.schema[c] for c in by]
         + [
             T.StructField("period_start", T.DateType()),
-            T.StructField("model", T.StringType()),
             T.StructField("actual", T.DoubleType()),
-            T.StructField("prediction", T.DoubleType()),
+            T.StructField("_trees", T.IntegerType()),
+            T.StructField("_sum", T.DoubleType()),
         ]
     )
 
-    def fit_series(pdf: pd.DataFrame) -> pd.DataFrame:
+    def fit_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
         # a fixed row order makes the bootstrap samples, and so the forest, repeatable
         pdf = pdf.sort_values("period_start", kind="mergesort").reset_index(drop=True)
         grain = pdf["grain"].iloc[0]
+        n_trees = int(pdf["_trees"].iloc[0])
+        chunk_seed = seed * 1_000 + int(pdf["_chunk"].iloc[0])
         starts = pd.to_datetime(pdf["period_start"])
         season = (starts.dt.quarter if grain == "quarter" else starts.dt.month).to_numpy()
-        n_seasons = season_count(grain)
-        X = np.column_stack([pdf["seq"].to_numpy(float)] + [(season == s).astype(float) for s in range(1, n_seasons + 1)])
+        X = np.column_stack(
+            [pdf["seq"].to_numpy(float)] + [(season == s).astype(float) for s in range(1, season_count(grain) + 1)]
+        )
         train = (pdf["split"] == "train").to_numpy()
         test = ~train
-        pred = np.full(test.sum(), np.nan)
+        total = np.full(test.sum(), np.nan)
         if train.any() and test.any():
-            pred = forest_predict(X[train], pdf["actual"].to_numpy(float)[train], X[test], trees, seed)
-        res = pdf.loc[test, by + ["period_start", "actual"]].copy()
-        res["model"] = FOREST
-        res["prediction"] = pred
+            total = forest_predict(X[train], pdf["actual"].to_numpy(float)[train], X[test], n_trees, chunk_seed) * n_trees
+        res = pdf.loc[test, by + ["period_start", "actual", "_trees"]].copy()
+        res["_sum"] = total
         return res[[f.name for f in out_schema]]
 
-    return rows.groupBy(*by).applyInPandas(fit_series, out_schema).select(
-        "grain", *keys, "period_start", "model", "actual", "prediction"
-    )
+    grown = replicated.groupBy(*by, "_chunk").applyInPandas(fit_chunk, out_schema)
+    return grown.groupBy(*by, "period_start").agg(
+        F.first("actual").alias("actual"),
+        (F.sum("_sum") / F.sum("_trees")).alias("prediction"),
+    ).select("grain", *keys, "period_start", F.lit(FOREST).alias("model"), "actual", "prediction")
 
 
 # ------------------------------------------------------------------------------ scoring
