@@ -120,6 +120,30 @@ def seasonal_trend_forecast(split: DataFrame, keys: Sequence[str]) -> DataFrame:
 # ------------------------------------------------------------------------------ random forest
 
 
+def _best_split(Xn: np.ndarray, yn: np.ndarray, parent_sse: float) -> tuple[int, float]:
+    """Best (feature, threshold) by squared-error reduction, all features at once.
+
+    Ties go to the lowest feature, then the lowest threshold; ``(-1, 0)`` when no split
+    lowers the error.
+    """
+    m = len(yn)
+    order = np.argsort(Xn, axis=0, kind="mergesort")
+    xs = np.take_along_axis(Xn, order, axis=0)
+    ys = yn[order]
+    cs, cq = np.cumsum(ys, axis=0), np.cumsum(ys * ys, axis=0)
+    k = np.arange(1, m)[:, None]
+    ls, lq = cs[:-1], cq[:-1]
+    rs, rq = cs[-1] - ls, cq[-1] - lq
+    sse = np.where(xs[1:] > xs[:-1], (lq - ls * ls / k) + (rq - rs * rs / (m - k)), np.inf)
+    rows = np.argmin(sse, axis=0)
+    per_feature = sse[rows, np.arange(sse.shape[1])]
+    j = int(np.argmin(per_feature))
+    if not per_feature[j] < parent_sse - 1e-12:
+        return -1, 0.0
+    i = rows[j]
+    return j, (xs[i, j] + xs[i + 1, j]) / 2.0
+
+
 def _grow_tree(X: np.ndarray, y: np.ndarray, ids: np.ndarray) -> tuple:
     """A fully grown regression tree (variance reduction); returns parallel node arrays."""
     feat, thr, left, right, val = [], [], [], [], []
@@ -138,22 +162,7 @@ def _grow_tree(X: np.ndarray, y: np.ndarray, ids: np.ndarray) -> tuple:
         ys = y[rows]
         if len(rows) < 2 or np.all(ys == ys[0]):
             continue
-        best_sse, best_j, best_t = ((ys - ys.mean()) ** 2).sum() - 1e-12, -1, 0.0
-        n = len(rows)
-        k = np.arange(1, n)
-        for j in range(X.shape[1]):
-            order = np.argsort(X[rows, j], kind="mergesort")
-            xs, yo = X[rows, j][order], ys[order]
-            can = xs[1:] > xs[:-1]
-            if not can.any():
-                continue
-            cs, cq = np.cumsum(yo), np.cumsum(yo * yo)
-            ls, lq = cs[:-1], cq[:-1]
-            rs, rq = cs[-1] - ls, cq[-1] - lq
-            sse = np.where(can, (lq - ls * ls / k) + (rq - rs * rs / (n - k)), np.inf)
-            i = int(np.argmin(sse))
-            if sse[i] < best_sse:
-                best_sse, best_j, best_t = sse[i], j, (xs[i] + xs[i + 1]) / 2.0
+        best_j, best_t = _best_split(X[rows], ys, float(((ys - ys.mean()) ** 2).sum()))
         if best_j < 0:
             continue
         go_left = X[rows, best_j] <= best_t
