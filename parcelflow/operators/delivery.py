@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions import event_date, guarantee_flag, parse_event_ts
 from parcelflow.operators import quality as Q
+from parcelflow.operators.ordering import row_number_within
 from parcelflow.schemas import (
     BILLING_VALUE_COLS,
     DELIVERY_ATTEMPT,
@@ -70,16 +71,21 @@ def attempt_window() -> Window:
 
 
 def attempt_sequence(events: DataFrame) -> DataFrame:
-    """Every attempt numbered 1..n within its shipment."""
-    return delivery_attempts(events).select(
+    """Every attempt numbered 1..n within its shipment.
+
+    Numbered with ``row_number_within``, so a shipment with a huge number of attempts is
+    numbered by several tasks instead of one.
+    """
+    attempts = delivery_attempts(events).select(
         SHIPMENT_ID,
         "event_id",
         "event_ts",
         "attempt_result",
         F.col("attempt_number").alias("reported_attempt_number"),
         "carrier_hub",
-        F.row_number().over(attempt_window()).alias("attempt_seq"),
     )
+    order = [F.col("event_ts").asc_nulls_last(), F.col("event_id").asc_nulls_last()]
+    return row_number_within(attempts, SHIPMENT_ID, order, out="attempt_seq")
 
 
 def fda_columns(result: F.Column, ts: F.Column) -> list:

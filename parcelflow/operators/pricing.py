@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelflow.functions import format_shipment_id, guarantee_flag
+from parcelflow.sources.tables import checkpointed
 
 
 def promise_date_audit(shipments: DataFrame, tier_rules: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def row_positions(df: DataFrame, order: list) -> DataFrame:
     parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     ordered = df.repartitionByRange(int(parts), *order).sortWithinPartitions(*order)
     ordered = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    ordered = ordered.checkpoint(eager=True)
+    ordered = checkpointed(ordered)
     starts = ordered.groupBy("_pid").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     offsets = starts.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

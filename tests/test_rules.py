@@ -156,3 +156,17 @@ def test_events_before_booking_and_after_the_latest_booking(spark):
     )
     out = {r.event_id: (r.is_future, r.is_pre_booking) for r in Q.timestamp_anomalies(Q.deduplicated_events(ev, s), s).collect()}
     assert out == {"early": (False, True), "late": (True, False)}
+
+
+def test_numbering_splits_a_hot_key_and_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    from parcelflow.operators.ordering import row_number_within
+
+    hot = [("HOT", i, f"e{i:05d}") for i in range(3000)]
+    cold = [(f"K{i % 40}", i % 7, f"c{i:05d}") for i in range(400)]
+    df = spark.createDataFrame(hot + cold + [(None, 1, "n1"), (None, 0, "n2")], "k string, t int, id string").repartition(6)
+    order = [F.col("t").asc_nulls_last(), F.col("id").asc_nulls_last()]
+    got = {r.id: r.rn for r in row_number_within(df, "k", order, out="rn", partitions=8).collect()}
+    want = {r.id: r.rn for r in df.withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy(*order))).collect()}
+    assert got == want
