@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelflow.functions import season_count, season_of
-from parcelflow.operators.timeseries import season_columns
+from parcelflow.operators.timeseries import category_index, season_columns
 
 # Model names as published on the leaderboard, in tie-breaking order.
 NAIVE = "Naive Baseline"
@@ -382,10 +381,20 @@ def pooled_quantile_forecast(
     targets = s.select(key, F.col("_t").alias("_tt"), F.col("_z").alias("_target"), F.col("_y").alias("actual"), F.col(col).alias(col), F.col("_train").alias("_target_train"))
     samples = steps.join(targets, [key, "_tt"], "inner")
 
+    cats, width = None, 0
+    if with_cat:
+        # one-hot series category; its width is the number of distinct series
+        cats = category_index(dense, key)
+        width = cats.count()
+
     def features(df: DataFrame) -> DataFrame:
         step = F.transform(F.sequence(F.lit(1), F.lit(horizon)), lambda i: F.when(i == F.col("_h"), 1.0).otherwise(0.0))
         month = F.transform(F.sequence(F.lit(1), F.lit(12)), lambda i: F.when(i == F.month(col), 1.0).otherwise(0.0))
-        return df.withColumn("_base", array_to_vector(F.concat("_ctx", step, month)))
+        parts = [F.col("_ctx"), step, month]
+        if cats is not None:
+            df = df.join(cats, key)
+            parts.append(F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.when(i == F.col("_cat"), 1.0).otherwise(0.0)))
+        return df.withColumn("_features", array_to_vector(F.concat(*parts)))
 
     train = features(samples.where("_target_train"))
     last_anchor = anchors.where(F.col("_t") == F.col("_n") - horizon - 1)
@@ -394,16 +403,6 @@ def pooled_quantile_forecast(
         .withColumn("_tt", F.col("_t") + F.col("_h"))
         .join(targets, [key, "_tt"], "inner")
     )
-    inputs = ["_base"]
-    if with_cat:
-        indexer = StringIndexer(inputCol=key, outputCol="_cat_idx", stringOrderType="alphabetAsc", handleInvalid="keep").fit(train)
-        encoder = OneHotEncoder(inputCols=["_cat_idx"], outputCols=["_cat"], dropLast=False).fit(indexer.transform(train))
-        train = encoder.transform(indexer.transform(train))
-        ahead = encoder.transform(indexer.transform(ahead))
-        inputs.append("_cat")
-    assembler = VectorAssembler(inputCols=inputs, outputCol="_features")
-    train = assembler.transform(train)
-    ahead = assembler.transform(ahead)
     model = LinearRegression(
         featuresCol="_features", labelCol="_target", predictionCol="_pred",
         regParam=reg_param, elasticNetParam=0.0, solver="normal",
