@@ -16,13 +16,8 @@ CASES = sorted(n[: -len("_SQL")].lower() for n in dir(batch_sql) if n.endswith("
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", CASES)
 def test_job_matches_sql(spark, name, scale):
-    if scale == "odd":
-        folder = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
-        if not os.path.isdir(folder):
-            folder = os.path.join(data_root(), "odd")
-        if not os.path.isdir(folder):
-            pytest.skip("no odd data set next to the scale folders")
-    else:
-        folder = os.path.join(data_root(), scale)
+    folder = os.path.join(data_root(), scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} data set")
     job = getattr(batch, name)
     assert_same(job(spark, folder), duck(folder), getattr(batch_sql, name.upper() + "_SQL"))

@@ -15,8 +15,11 @@ CASES = [(stages, stages_sql, n) for n in dir(stages_sql) if n.endswith("_SQL")]
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("jobs,sqls,const", CASES, ids=[c[2].lower()[:-4] for c in CASES])
-def test_job_matches_sql(spark, jobs, sqls, const):
-    folder = os.path.join(data_root(), "sf0.01")
+def test_job_matches_sql(spark, jobs, sqls, const, scale):
+    folder = os.path.join(data_root(), scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} data set")
     job = getattr(jobs, const[: -len("_SQL")].lower())
     assert_same(job(spark, folder), duck(folder), getattr(sqls, const))
