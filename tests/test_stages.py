@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from parcelflow.operators import pricing as P
+from parcelflow.operators import quality as Q
 from parcelflow.plans import batch, stages
 from parcelflow.sources import files as IO
 from parcelflow.sources.tables import fresh_folder, read_table
@@ -90,3 +91,15 @@ def test_live_append_matches_sequential_rules(spark):
         if bad == 0:
             known |= set(ids)
     assert report == want
+
+
+def test_audit_exports_have_the_summary_counts(spark):
+    d = folder()
+    summary = {(r.source, r.check_name): r.row_count for r in stages.notebook_quality_audit(spark, d).collect()}
+    s = batch.load_sources(spark, d)
+    dedup = Q.deduplicated_events(s.scan_events, s.shipments)
+    assert summary[("scan_events", "conflicting_duplicate")] == Q.conflicting_duplicate_events(s.scan_events, s.shipments).count()
+    assert summary[("scan_events", "timestamp_anomaly")] == Q.timestamp_anomalies(dedup, s.shipments).count()
+    assert summary[("scan_events", "double_delivery_removed")] == Q.split_double_delivered(dedup).where("removed").count()
+    assert summary[("shipments", "zero_scan")] == Q.zero_scan_shipments(s.shipments, s.scan_events).count()
+    assert summary[("scan_events", "invalid_attempt_result")] == Q.invalid_attempt_results(dedup).count()
