@@ -103,3 +103,22 @@ def test_audit_exports_have_the_summary_counts(spark):
     assert summary[("scan_events", "double_delivery_removed")] == Q.split_double_delivered(dedup).where("removed").count()
     assert summary[("shipments", "zero_scan")] == Q.zero_scan_shipments(s.shipments, s.scan_events).count()
     assert summary[("scan_events", "invalid_attempt_result")] == Q.invalid_attempt_results(dedup).count()
+
+
+def test_every_raw_event_is_kept_or_reported(spark):
+    d = folder()
+    s = batch.load_sources(spark, d)
+    kept = batch.clean_events(spark, d).select("event_id").distinct()
+    quarantined = Q.quarantine_events(s.scan_events, s.shipments).select("event_id").distinct()
+    removed = batch.split_double_delivered(spark, d).where("removed").select("event_id").distinct()
+    lost = s.scan_events.select("event_id").distinct().join(kept.union(quarantined).union(removed), "event_id", "left_anti")
+    assert lost.count() == 0
+
+
+def test_monthly_totals_add_up_to_quarters(spark):
+    d = folder()
+    m = batch.finance_monthly(spark, d).groupBy(F.trunc("month_start", "quarter").alias("quarter_start"), "service_tier").agg(
+        F.sum("total_shipments").alias("n"), F.sum("total_credit_liability").alias("c"), F.sum("total_billed").alias("b")
+    )
+    q = batch.finance_quarterly(spark, d).select("quarter_start", "service_tier", F.col("total_shipments").alias("n"), F.col("total_credit_liability").alias("c"), F.col("total_billed").alias("b"))
+    assert sorted(tuple(r) for r in m.collect()) == sorted(tuple(r) for r in q.select(*m.columns).collect())
