@@ -29,9 +29,6 @@ SEASONAL_TREND = "Trend + Seasonality Regression"
 FOREST = "Random Forest"
 MODELS = (NAIVE, TREND, SEASONAL_TREND, FOREST)
 
-RESULT_COLS = ["grain", "period_start", "model", "actual", "prediction"]
-
-
 def _renamed(df: DataFrame, cols: Sequence[str], prefix: str = "_r_") -> DataFrame:
     return df.select(*[F.col(c).alias(prefix + c) if c in cols else F.col(c) for c in df.columns])
 

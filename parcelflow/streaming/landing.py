@@ -203,18 +203,19 @@ def first_attempts(deduped: DataFrame) -> DataFrame:
 
 
 def changelog_sink(out_path: str):
-    """``foreachBatch`` writer for update-mode results: batch ``n`` goes to ``batch=n`` with
-    overwrite, so a replayed batch after a restart rewrites the same folder (idempotent)."""
+    """``foreachBatch`` writer for update-mode results: each micro-batch's changed rows are
+    appended with their batch id. A batch replayed after a restart appends the same rows again
+    under the same id, which ``latest_from_changelog`` collapses, so nothing is overwritten."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(out_path)
 
     return write
 
 
 def latest_from_changelog(spark: SparkSession, out_path: str, key: str) -> DataFrame:
     """Current state of a changelog written by ``changelog_sink``: the row of each key from the
-    highest batch."""
+    highest batch, once."""
     log = spark.read.parquet(out_path)
     latest = log.groupBy(key).agg(F.max("batch").alias("batch"))
-    return log.join(latest, [key, "batch"], "left_semi").drop("batch")
+    return log.join(latest, [key, "batch"], "left_semi").dropDuplicates([key, "batch"]).drop("batch")
