@@ -13,6 +13,7 @@ from parcelflow.functions import event_date, guarantee_flag, parse_event_ts
 from parcelflow.operators import delivery as D
 from parcelflow.operators import quality as Q
 from parcelflow.operators import reports as R
+from parcelflow.plans.outputs import written, written_csv, written_view
 from parcelflow.schemas import VALID_ATTEMPT_RESULTS
 from parcelflow.sources.tables import checkpointed, fresh_folder, load_sources, read_table
 
@@ -81,16 +82,16 @@ def bad_date_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _src(spark, data_dir)
-    return Q.quarantine_billing(s.billing, s.shipments)
+    return written(Q.quarantine_billing(s.billing, s.shipments), "quarantined-billing")
 
 
 def quarantine_events(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _src(spark, data_dir)
-    return Q.quarantine_events(s.scan_events, s.shipments)
+    return written(Q.quarantine_events(s.scan_events, s.shipments), "quarantined-events")
 
 
 def quarantine_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.quarantine_shipments(_src(spark, data_dir).shipments)
+    return written(Q.quarantine_shipments(_src(spark, data_dir).shipments), "quarantined-shipments")
 
 
 def billing_quarantine_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,15 +101,15 @@ def billing_quarantine_distinct(spark: SparkSession, data_dir: str) -> DataFrame
 
 def clean_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _src(spark, data_dir)
-    return Q.clean_billing(s.billing, s.shipments)
+    return written(Q.clean_billing(s.billing, s.shipments), "clean-billing")
 
 
 def clean_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.clean_shipments(_src(spark, data_dir).shipments)
+    return written(Q.clean_shipments(_src(spark, data_dir).shipments), "clean-shipments")
 
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean_events(spark, data_dir)
+    return written(_clean_events(spark, data_dir), "clean-events")
 
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +150,10 @@ def double_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_double_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.split_double_delivered(_dedup(spark, data_dir))
+    """Every deduplicated event with ``removed``; the removed rows are exported as CSV."""
+    split = checkpointed(Q.split_double_delivered(_dedup(spark, data_dir)))
+    written_csv(split.where("removed").drop("removed"), "double-delivered-events")
+    return split
 
 
 def attempt_result_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,15 +256,16 @@ def attempt_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_attempt_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.first_attempt_outcomes(_clean_events(spark, data_dir)).drop("carrier_hub")
+    return written(D.first_attempt_outcomes(_clean_events(spark, data_dir)).drop("carrier_hub"), "first-attempts")
 
 
 def actual_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.actual_deliveries(_clean_events(spark, data_dir))
+    return written(D.actual_deliveries(_clean_events(spark, data_dir)), "actual-deliveries")
 
 
 def shipment_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fact_for(spark, data_dir, "default")
+    """The default-policy fact, written as Parquet and queryable in SQL as ``shipment_fact``."""
+    return written_view(fact_for(spark, data_dir, "default"), "shipment-fact", "shipment_fact")
 
 
 def shipment_fact_job_policy(spark: SparkSession, data_dir: str) -> DataFrame:

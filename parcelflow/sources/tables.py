@@ -9,6 +9,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelflow.schemas import BILLING, SCAN_EVENTS_RAW, SHIPMENTS_RAW
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -29,10 +31,11 @@ class Sources:
 
 
 def load_sources(spark: SparkSession, base_dir: str) -> Sources:
+    """The three raw sources, read with their declared schemas (raw text kept as text)."""
     return Sources(
-        shipments=read_table(spark, base_dir, "shipments"),
-        billing=read_table(spark, base_dir, "billing"),
-        scan_events=read_table(spark, base_dir, "scan_events"),
+        shipments=spark.read.schema(SHIPMENTS_RAW).parquet(table_path(base_dir, "shipments")),
+        billing=spark.read.schema(BILLING).parquet(table_path(base_dir, "billing")),
+        scan_events=spark.read.schema(SCAN_EVENTS_RAW).parquet(table_path(base_dir, "scan_events")),
     )
 
 
