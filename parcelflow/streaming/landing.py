@@ -180,26 +180,83 @@ def late_arrivals(records: DataFrame, threshold_seconds: int = LATE_AFTER_SECOND
 # ------------------------------------------------------------------------------ first attempts
 
 
-def first_attempts(deduped: DataFrame) -> DataFrame:
-    """Running first attempt per shipment: a streaming ``min`` over (time NULL last, event id),
-    which is order-independent, so the final state equals the batch rule; a late, earlier
-    attempt replaces the one shown before (update mode)."""
-    attempts = deduped.where((F.col("event_type") == DELIVERY_ATTEMPT) & F.col("shipment_id").isNotNull()).withColumn(
-        "_ts", parse_event_ts("event_timestamp")
+FIRST_RETENTION = "7 days"
+FIRST_RETENTION_MS = 7 * 24 * 3600 * 1000
+FIRST_OUTPUT = T.StructType(
+    [
+        T.StructField("shipment_id", T.StringType()),
+        T.StructField("event_id", T.StringType()),
+        T.StructField("attempt_result", T.StringType()),
+        T.StructField("_ts_us", T.LongType()),
+    ]
+)
+FIRST_STATE = T.StructType(
+    [
+        T.StructField("no_ts", T.BooleanType()),
+        T.StructField("ts_us", T.LongType()),
+        T.StructField("event_id", T.StringType()),
+        T.StructField("last_arrival_us", T.LongType()),
+    ]
+)
+
+
+def _earliest_attempt(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep a shipment's earliest attempt (time NULL last, then event id); emit it only when it
+    changes. The state expires once the arrival watermark passes the retention after the
+    shipment's latest attempt."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    pdf = pd.concat(list(batches), ignore_index=True)
+    if pdf.empty:
+        return
+    pdf["_no_ts"] = pdf["_ts_us"].isna()
+    pdf["_ts_key"] = pdf["_ts_us"].fillna(0).astype("int64")
+    best = pdf.sort_values(["_no_ts", "_ts_key", "event_id"], kind="mergesort").iloc[0]
+    candidate = (bool(best["_no_ts"]), int(best["_ts_key"]), str(best["event_id"]))
+    last_arrival = int(pdf["_arrival_us"].max())
+    if state.exists:
+        no_ts, ts_us, event_id, seen = state.get
+        last_arrival = max(last_arrival, int(seen))
+        if (bool(no_ts), int(ts_us), str(event_id)) <= candidate:
+            state.update((no_ts, ts_us, event_id, last_arrival))
+            state.setTimeoutTimestamp(last_arrival // 1000 + FIRST_RETENTION_MS)
+            return
+    state.update((*candidate, last_arrival))
+    state.setTimeoutTimestamp(last_arrival // 1000 + FIRST_RETENTION_MS)
+    out = pd.DataFrame(
+        {
+            "shipment_id": [key[0]],
+            "event_id": [best["event_id"]],
+            "attempt_result": [best["attempt_result"]],
+            "_ts_us": [None if best["_no_ts"] else int(best["_ts_key"])],
+        }
     )
-    key = F.struct(
-        F.col("_ts").isNull().alias("no_ts"),
-        F.col("_ts").alias("ts"),
-        F.col("event_id").alias("event_id"),
-        F.col("attempt_result").alias("attempt_result"),
+    yield out.astype({"_ts_us": "Int64"})
+
+
+def first_attempts(deduped: DataFrame) -> DataFrame:
+    """Each shipment's first delivery attempt, kept current: a changed first attempt is emitted
+    again (update mode), so a late, earlier attempt replaces the one shown before. Per-shipment
+    state lives in the checkpoint and expires seven days of arrival time after the shipment's
+    latest attempt."""
+    attempts = (
+        deduped.where((F.col("event_type") == DELIVERY_ATTEMPT) & F.col("shipment_id").isNotNull())
+        .withColumn("_ts_us", micros_since_epoch(parse_event_ts("event_timestamp")))
+        .withColumn("_arrival_us", micros_since_epoch(F.col("arrival_ts")))
+        .withColumn("_arrival_instant", as_utc_instant(F.col("arrival_ts")))
+        .withWatermark("_arrival_instant", FIRST_RETENTION)
+        .select("shipment_id", "event_id", "attempt_result", "_ts_us", "_arrival_us", "_arrival_instant")
     )
-    best = attempts.groupBy("shipment_id").agg(F.min(key).alias("_first"))
-    return best.select(
-        "shipment_id",
-        F.col("_first.event_id").alias("event_id"),
-        F.col("_first.attempt_result").alias("attempt_result"),
-        *fda_columns(F.col("_first.attempt_result"), F.col("_first.ts")),
+    best = attempts.groupBy("shipment_id").applyInPandasWithState(
+        _earliest_attempt,
+        outputStructType=FIRST_OUTPUT,
+        stateStructType=FIRST_STATE,
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
+    ts = F.timestamp_add("MICROSECOND", F.col("_ts_us"), epoch_ntz())
+    return best.select("shipment_id", "event_id", "attempt_result", *fda_columns(F.col("attempt_result"), ts))
 
 
 def changelog_sink(out_path: str):
