@@ -88,3 +88,40 @@ def test_pooled_quantiles_are_ordered_and_ignore_the_horizon(spark):
     v1 = sorted((r.service_tier, r.month_start, r.quantile, round(r.value, 6)) for r in out)
     v2 = sorted((r.service_tier, r.month_start, r.quantile, round(r.value, 6)) for r in out2)
     assert v1 == v2
+
+
+def test_forest_laws_on_the_sf001_series(spark):
+    import os
+
+    from conftest import data_root
+    from parcelflow.plans import forecasting
+
+    d = os.path.join(data_root(), "sf0.01")
+    split = forecasting.holdout_split(spark, d)
+    bounds = {
+        (r.grain, r.service_tier): (r.lo, r.hi)
+        for r in split.where("split = 'train'").groupBy("grain", "service_tier").agg(F.min("total_credit_liability").alias("lo"), F.max("total_credit_liability").alias("hi")).collect()
+    }
+    rows = forecasting.forest_forecast(spark, d).collect()
+    assert rows
+    for r in rows:
+        lo, hi = bounds[(r.grain, r.service_tier)]
+        assert r.prediction is not None and lo - 1e-9 <= r.prediction <= hi + 1e-9
+
+
+def test_pooled_laws_on_the_sf001_series(spark):
+    import os
+
+    from conftest import data_root
+    from parcelflow.plans import forecasting
+
+    d = os.path.join(data_root(), "sf0.01")
+    rows = forecasting.pooled_quantile_forecast(spark, d).collect()
+    points: dict = {}
+    for r in rows:
+        points.setdefault((r.with_cat, r.service_tier), {}).setdefault(r.month_start, []).append((r.quantile, r.value))
+    for months in points.values():
+        assert len(months) == 12
+        for qs in months.values():
+            vals = [v for _, v in sorted(qs)]
+            assert len(vals) == 9 and vals == sorted(vals)
