@@ -105,6 +105,9 @@ def test_forest_laws_on_the_sf001_series(spark):
     rows = forecasting.forest_forecast(spark, d).collect()
     assert rows
     for r in rows:
+        if (r.grain, r.service_tier) not in bounds:
+            assert r.prediction is None
+            continue
         lo, hi = bounds[(r.grain, r.service_tier)]
         assert r.prediction is not None and lo - 1e-9 <= r.prediction <= hi + 1e-9
 
