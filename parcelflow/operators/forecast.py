@@ -447,3 +447,40 @@ def forecast_scores(results: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("points"),
     )
     return rmse.join(wql, "with_cat", "left").select("with_cat", "rmse", "mean_wql", "points")
+
+
+# ------------------------------------------------------------------------------ intervals
+
+
+def trend_intervals(split: DataFrame, keys: Sequence[str], lower_q: float = 0.1, upper_q: float = 0.9) -> DataFrame:
+    """Trend forecasts with a band from each series' own training residuals.
+
+    The band is the prediction plus the ``lower_q`` and ``upper_q`` empirical quantiles of the
+    training residuals (actual minus fitted line), so it widens for noisy series; holdout values
+    never enter the fit or the band. ``covered`` tells whether the actual fell inside.
+    """
+    by = ["grain", *keys]
+    train = split.where(F.col("split") == "train")
+    fit = trend_fit(train, by)
+    resid = (
+        _join_on(train, _renamed(fit, by), by, "inner")
+        .where(F.col("_n_seq") >= 2)
+        .withColumn("_resid", F.col("actual") - (F.col("_intercept") + F.col("_slope") * F.col("seq")))
+        .groupBy(*by)
+        .agg(F.percentile_approx("_resid", F.array(F.lit(lower_q), F.lit(upper_q)), 100_000).alias("_band"))
+    )
+    test = split.where(F.col("split") == "test")
+    joined = _join_on(_join_on(test, _renamed(fit, by), by, "left"), _renamed(resid, by), by, "left")
+    pred = _trend_prediction()
+    lower = pred + F.col("_band")[0]
+    upper = pred + F.col("_band")[1]
+    return joined.select(
+        "grain",
+        *keys,
+        "period_start",
+        F.col("actual").cast("double").alias("actual"),
+        pred.alias("prediction"),
+        lower.alias("lower"),
+        upper.alias("upper"),
+        ((F.col("actual") >= lower) & (F.col("actual") <= upper)).alias("covered"),
+    )

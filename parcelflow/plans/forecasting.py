@@ -240,3 +240,11 @@ def pooled_quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.forecast_scores(_pooled(spark, data_dir))
+
+
+def credit_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout trend forecasts per tier with an 80% band from training residuals, at both
+    grains, so finance can book a range rather than a point."""
+    return M.trend_intervals(_split(spark, data_dir), TIER).select(
+        "grain", "service_tier", "period_start", "actual", "prediction", "lower", "upper", "covered"
+    )

@@ -128,3 +128,14 @@ def test_pooled_laws_on_the_sf001_series(spark):
         for qs in months.values():
             vals = [v for _, v in sorted(qs)]
             assert len(vals) == 9 and vals == sorted(vals)
+
+
+def test_intervals_contain_the_prediction_and_ignore_the_holdout(spark):
+    rng = np.random.RandomState(3)
+    base = list(50 + 2 * np.arange(20) + rng.normal(0, 4, 20))
+    changed = base[:16] + [1e6] * 4
+    a = sorted((r.period_start, r.lower, r.prediction, r.upper) for r in M.trend_intervals(split_frame(spark, base), ["service_tier"]).collect())
+    b = sorted((r.period_start, r.lower, r.prediction, r.upper) for r in M.trend_intervals(split_frame(spark, changed), ["service_tier"]).collect())
+    assert a == b and len(a) == 4
+    for _, lo, p, hi in a:
+        assert lo <= p <= hi
