@@ -106,13 +106,49 @@ def silver_outputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
+# Silver outputs keyed by shipment; the load stage joins exactly these on ``shipment_id``.
+BUCKETED_OUTPUTS = ("clean_shipments", "clean_billing", "first_attempts", "actual_delivery")
+
+
+def write_silver(spark: SparkSession, data_dir: str, buckets: int | None = None) -> dict[str, str]:
+    """Write every silver output into a new folder; return output name -> table or folder.
+
+    The four outputs the load stage joins are written as tables bucketed and sorted by
+    ``shipment_id`` with one bucket count, so the load join reads them co-partitioned instead
+    of shuffling them again. The others are plain Parquet folders.
+    """
+    out = fresh_folder(spark, "silver")
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    prefix = f"silver_{uuid.uuid4().hex[:12]}"
+    written: dict[str, str] = {}
+    for name, df in silver_outputs(spark, data_dir).items():
+        if name in BUCKETED_OUTPUTS:
+            table = f"{prefix}_{name}"
+            (
+                df.repartition(n, SHIPMENT_ID)
+                .write.bucketBy(n, SHIPMENT_ID)
+                .sortBy(SHIPMENT_ID)
+                .option("path", f"{out}/{name}")
+                .saveAsTable(table)
+            )
+            written[name] = table
+        else:
+            IO.write_parquet(df, f"{out}/{name}")
+            written[name] = f"{out}/{name}"
+    return written
+
+
+def read_silver(spark: SparkSession, written: dict[str, str], name: str) -> DataFrame:
+    where = written[name]
+    return spark.table(where) if name in BUCKETED_OUTPUTS else spark.read.parquet(where)
+
+
 def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all silver outputs and report rows per output and quarantine reason."""
-    out = fresh_folder(spark, "silver")
+    written = write_silver(spark, data_dir)
     parts = []
-    for name, df in silver_outputs(spark, data_dir).items():
-        IO.write_parquet(df, f"{out}/{name}", mode="overwrite")
-        back = spark.read.parquet(f"{out}/{name}")
+    for name in written:
+        back = read_silver(spark, written, name)
         reason = F.col("quarantine_reason") if name.startswith("quarantined_") else F.lit(None).cast("string")
         parts.append(
             back.groupBy(reason.alias("quarantine_reason"))
@@ -122,6 +158,25 @@ def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union_all(parts).where(F.col("row_count") > 0)
 
 
+def load_fact(spark: SparkSession, written: dict[str, str]) -> DataFrame:
+    """Load stage: the default-policy fact from the silver tables.
+
+    The inputs are bucketed by ``shipment_id`` with one bucket count, so the three left joins
+    run bucket by bucket without an exchange.
+    """
+    outcomes = read_silver(spark, written, "first_attempts").select(
+        SHIPMENT_ID, "fda", "fda_data_quality_flag", "first_attempt_date"
+    ).join(read_silver(spark, written, "actual_delivery").select(SHIPMENT_ID, "actual_delivery_date"), SHIPMENT_ID, "left")
+    return D.assemble_fact(
+        read_silver(spark, written, "clean_shipments"), outcomes, read_silver(spark, written, "clean_billing")
+    )
+
+
+def shipment_fact_from_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transform then load as two stages: write the silver layer, then build the fact from it."""
+    return load_fact(spark, write_silver(spark, data_dir))
+
+
 # ------------------------------------------------------------------------------ unload
 
 

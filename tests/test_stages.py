@@ -122,3 +122,21 @@ def test_monthly_totals_add_up_to_quarters(spark):
     )
     q = batch.finance_quarterly(spark, d).select("quarter_start", "service_tier", F.col("total_shipments").alias("n"), F.col("total_credit_liability").alias("c"), F.col("total_billed").alias("b"))
     assert sorted(tuple(r) for r in m.collect()) == sorted(tuple(r) for r in q.select(*m.columns).collect())
+
+
+def test_load_stage_reads_bucketed_silver_without_shuffle(spark):
+    d = folder()
+    want = sorted(tuple(r) for r in batch.fact_for(spark, d).collect())
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    old = {k: spark.conf.get(k) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        got = stages.shipment_fact_from_silver(spark, d)
+        rows = sorted(tuple(r) for r in got.collect())
+        plan = got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert rows == want
+    assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan
