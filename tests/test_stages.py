@@ -128,7 +128,7 @@ def test_load_stage_reads_bucketed_silver_without_shuffle(spark):
     d = folder()
     want = sorted(tuple(r) for r in batch.fact_for(spark, d).collect())
     keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
-    old = {k: spark.conf.get(k) for k in keys}
+    old = {k: spark.conf.get(k, None) for k in keys}
     try:
         for k in keys:
             spark.conf.set(k, "-1")
@@ -137,6 +137,9 @@ def test_load_stage_reads_bucketed_silver_without_shuffle(spark):
         plan = got._jdf.queryExecution().executedPlan().toString()
     finally:
         for k, v in old.items():
-            spark.conf.set(k, v)
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     assert rows == want
     assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan
