@@ -20,8 +20,9 @@ from parcelflow.functions import (
     weekday_name,
     weekday_order,
 )
-from parcelflow.operators.delivery import delivery_attempts
-from parcelflow.schemas import SHIPMENT_ID, SUCCESS
+from parcelflow.operators import quality as Q
+from parcelflow.operators.delivery import assemble_fact, delivery_attempts, fda_columns
+from parcelflow.schemas import DELIVERY_ATTEMPT, SHIPMENT_ID, SUCCESS
 
 
 def _sum_or_zero(col: str, dtype: str) -> F.Column:
@@ -142,28 +143,53 @@ def hub_fda_monthly(first_attempts: DataFrame) -> DataFrame:
     )
 
 
-def in_transit_shipments(fact: DataFrame, clean_events: DataFrame) -> DataFrame:
-    """Undelivered shipments, their latest scan and days past the promise.
+def shipment_activity(dedup: DataFrame) -> DataFrame:
+    """Per shipment, in one aggregation over deduplicated events: the attempt outcome columns
+    of ``shipment_outcomes`` plus the latest scan with a parsed time (``last_event_type``,
+    ``last_event_ts``; ties by the larger event id). Double-delivered shipments get NULL in all
+    of them, as if their events had been dropped. Partial aggregation collapses a hot shipment
+    map-side."""
+    ts = parse_event_ts("event_timestamp")
+    is_attempt = F.col("event_type") == DELIVERY_ATTEMPT
+    success = is_attempt & (F.col("attempt_result") == SUCCESS)
+    first_order = F.when(is_attempt, F.struct(ts.isNull().alias("no_ts"), ts.alias("ts"), F.col("event_id").alias("id")))
+    per = dedup.groupBy(SHIPMENT_ID).agg(
+        F.count_if(success).alias("_successes"),
+        F.min_by(F.struct(F.col("attempt_result").alias("result"), ts.alias("ts")), first_order).alias("_first"),
+        F.max(F.when(success, event_date(ts))).alias("_delivered"),
+        F.max_by(F.struct(F.col("event_type").alias("type"), ts.alias("ts")), F.when(ts.isNotNull(), F.struct(ts, F.col("event_id")))).alias("_last"),
+    )
+    single = F.col("_successes") < 2
+    names = ["fda_data_quality_flag", "fda", "first_attempt_date"]
+    return per.select(
+        SHIPMENT_ID,
+        *[F.when(single & F.col("_first").isNotNull(), c).alias(n) for c, n in zip(fda_columns(F.col("_first.result"), F.col("_first.ts")), names)],
+        F.when(single, F.col("_delivered")).alias("actual_delivery_date"),
+        F.when(single, F.col("_last.type")).alias("last_event_type"),
+        F.when(single, F.col("_last.ts")).alias("last_event_ts"),
+    )
+
 
-    The latest scan per shipment is an aggregation (``max_by``), so a hot shipment is combined
-    map-side instead of being sorted in one task.
+def in_transit_shipments(shipments: DataFrame, billing: DataFrame, events: DataFrame) -> DataFrame:
+    """Undelivered clean shipments, their latest scan and days past the promise.
+
+    The fact's outcomes and the latest scan come from the same per-shipment aggregation, so
+    the scan log is deduplicated and aggregated once.
     """
+    activity = shipment_activity(Q.deduplicated_events(events, shipments))
+    fact = assemble_fact(Q.clean_shipments(shipments), activity, Q.clean_billing(billing, shipments))
     as_of = F.broadcast(fact.agg(F.max(F.to_date("booking_timestamp")).alias("_as_of")))
-    timed = clean_events.withColumn("_ts", parse_event_ts("event_timestamp")).where(F.col("_ts").isNotNull())
-    last = timed.groupBy(SHIPMENT_ID).agg(
-        F.max_by(F.struct(F.col("event_type"), F.col("_ts")), F.struct(F.col("_ts"), F.col("event_id"))).alias("_last")
-    )
     return (
         fact.where(F.col("actual_delivery_date").isNull())
         .select(SHIPMENT_ID, "service_tier", "promised_delivery_date")
-        .join(last, SHIPMENT_ID, "left")
+        .join(activity.select(SHIPMENT_ID, "last_event_type", "last_event_ts"), SHIPMENT_ID, "left")
         .crossJoin(as_of)
         .select(
             SHIPMENT_ID,
             "service_tier",
             "promised_delivery_date",
-            F.col("_last.event_type").alias("last_event_type"),
-            F.col("_last._ts").alias("last_event_ts"),
+            "last_event_type",
+            "last_event_ts",
             F.greatest(F.datediff("_as_of", "promised_delivery_date"), F.lit(0)).cast("int").alias("days_overdue"),
         )
     )

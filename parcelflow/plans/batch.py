@@ -317,7 +317,8 @@ def hub_fda_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def in_transit_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.in_transit_shipments(fact_for(spark, data_dir), _clean_events(spark, data_dir))
+    s = _src(spark, data_dir)
+    return R.in_transit_shipments(s.shipments, s.billing, s.scan_events)
 
 
 def delivery_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
