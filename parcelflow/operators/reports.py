@@ -21,7 +21,7 @@ from parcelflow.functions import (
     weekday_order,
 )
 from parcelflow.operators import quality as Q
-from parcelflow.operators.delivery import assemble_fact, delivery_attempts, fda_columns
+from parcelflow.operators.delivery import delivery_attempts, fda_columns
 from parcelflow.schemas import DELIVERY_ATTEMPT, SHIPMENT_ID, SUCCESS
 
 
@@ -170,19 +170,19 @@ def shipment_activity(dedup: DataFrame) -> DataFrame:
     )
 
 
-def in_transit_shipments(shipments: DataFrame, billing: DataFrame, events: DataFrame) -> DataFrame:
-    """Undelivered clean shipments, their latest scan and days past the promise.
+def in_transit_shipments(shipments: DataFrame, events: DataFrame) -> DataFrame:
+    """Clean shipments the fact shows as undelivered, their latest scan and days past the promise.
 
-    The fact's outcomes and the latest scan come from the same per-shipment aggregation, so
-    the scan log is deduplicated and aggregated once.
+    Delivery and the latest scan come from one aggregation over the deduplicated scan log, used
+    once; ``as_of`` (the latest booking date) is a one-row aggregate over clean shipments.
     """
+    ships = Q.clean_shipments(shipments)
     activity = shipment_activity(Q.deduplicated_events(events, shipments))
-    fact = assemble_fact(Q.clean_shipments(shipments), activity, Q.clean_billing(billing, shipments))
-    as_of = F.broadcast(fact.agg(F.max(F.to_date("booking_timestamp")).alias("_as_of")))
+    as_of = F.broadcast(ships.agg(F.max(F.to_date("booking_timestamp")).alias("_as_of")))
     return (
-        fact.where(F.col("actual_delivery_date").isNull())
-        .select(SHIPMENT_ID, "service_tier", "promised_delivery_date")
-        .join(activity.select(SHIPMENT_ID, "last_event_type", "last_event_ts"), SHIPMENT_ID, "left")
+        ships.select(SHIPMENT_ID, "service_tier", "promised_delivery_date")
+        .join(activity.select(SHIPMENT_ID, "actual_delivery_date", "last_event_type", "last_event_ts"), SHIPMENT_ID, "left")
+        .where(F.col("actual_delivery_date").isNull())
         .crossJoin(as_of)
         .select(
             SHIPMENT_ID,

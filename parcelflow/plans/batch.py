@@ -318,7 +318,7 @@ def hub_fda_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def in_transit_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _src(spark, data_dir)
-    return R.in_transit_shipments(s.shipments, s.billing, s.scan_events)
+    return R.in_transit_shipments(s.shipments, s.scan_events)
 
 
 def delivery_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
