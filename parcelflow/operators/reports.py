@@ -21,7 +21,7 @@ from parcelflow.functions import (
     weekday_order,
 )
 from parcelflow.operators import quality as Q
-from parcelflow.operators.delivery import delivery_attempts, fda_columns
+from parcelflow.operators.delivery import fda_columns
 from parcelflow.schemas import DELIVERY_ATTEMPT, SHIPMENT_ID, SUCCESS
 
 
@@ -126,15 +126,12 @@ def weakest_weekdays(weekday_report: DataFrame, customer_type: str = "RESIDENTIA
     )
 
 
-def hub_fda_monthly(first_attempts: DataFrame) -> DataFrame:
-    """First-attempt success per carrier hub and month of the first attempt.
-
-    ``first_attempts`` must carry ``carrier_hub`` of the first-attempt event, which
-    ``first_attempt_outcomes`` keeps, so no join back to the events is needed.
-    """
+def hub_fda_monthly(activity: DataFrame) -> DataFrame:
+    """First-attempt success per carrier hub and month of the first attempt, from
+    ``shipment_activity`` (which keeps the first attempt's hub), so no join back to events."""
     return (
-        first_attempts.where(F.col("first_attempt_date").isNotNull())
-        .groupBy("carrier_hub", F.trunc("first_attempt_date", "month").alias("month_start"))
+        activity.where(F.col("first_attempt_date").isNotNull())
+        .groupBy(F.col("first_attempt_hub").alias("carrier_hub"), F.trunc("first_attempt_date", "month").alias("month_start"))
         .agg(
             F.count(F.lit(1)).alias("first_attempts"),
             F.count_if(F.col("fda_data_quality_flag")).alias("flagged"),
@@ -145,8 +142,8 @@ def hub_fda_monthly(first_attempts: DataFrame) -> DataFrame:
 
 def shipment_activity(dedup: DataFrame) -> DataFrame:
     """Per shipment, in one aggregation over deduplicated events: the attempt outcome columns
-    of ``shipment_outcomes`` plus the latest scan with a parsed time (``last_event_type``,
-    ``last_event_ts``; ties by the larger event id). Double-delivered shipments get NULL in all
+    of ``shipment_outcomes``, the first attempt's hub, the delivery time, and the latest scan
+    with a parsed time (``last_event_type``, ``last_event_ts``; ties by the larger event id). Double-delivered shipments get NULL in all
     of them, as if their events had been dropped. Partial aggregation collapses a hot shipment
     map-side."""
     ts = parse_event_ts("event_timestamp")
@@ -155,8 +152,11 @@ def shipment_activity(dedup: DataFrame) -> DataFrame:
     first_order = F.when(is_attempt, F.struct(ts.isNull().alias("no_ts"), ts.alias("ts"), F.col("event_id").alias("id")))
     per = dedup.groupBy(SHIPMENT_ID).agg(
         F.count_if(success).alias("_successes"),
-        F.min_by(F.struct(F.col("attempt_result").alias("result"), ts.alias("ts")), first_order).alias("_first"),
+        F.min_by(
+            F.struct(F.col("attempt_result").alias("result"), ts.alias("ts"), F.col("carrier_hub").alias("hub")), first_order
+        ).alias("_first"),
         F.max(F.when(success, event_date(ts))).alias("_delivered"),
+        F.max(F.when(success, ts)).alias("_delivered_ts"),
         F.max_by(F.struct(F.col("event_type").alias("type"), ts.alias("ts")), F.when(ts.isNotNull(), F.struct(ts, F.col("event_id")))).alias("_last"),
     )
     single = F.col("_successes") < 2
@@ -164,7 +164,9 @@ def shipment_activity(dedup: DataFrame) -> DataFrame:
     return per.select(
         SHIPMENT_ID,
         *[F.when(single & F.col("_first").isNotNull(), c).alias(n) for c, n in zip(fda_columns(F.col("_first.result"), F.col("_first.ts")), names)],
+        F.when(single & F.col("_first").isNotNull(), F.col("_first.hub")).alias("first_attempt_hub"),
         F.when(single, F.col("_delivered")).alias("actual_delivery_date"),
+        F.when(single, F.col("_delivered_ts")).alias("delivered_ts"),
         F.when(single, F.col("_last.type")).alias("last_event_type"),
         F.when(single, F.col("_last.ts")).alias("last_event_ts"),
     )
@@ -201,23 +203,19 @@ LEAD_TIME_QUANTILES = (0.5, 0.9, 0.99)
 
 def delivery_lead_time_quantiles(
     clean_shipments: DataFrame,
-    clean_events: DataFrame,
+    activity: DataFrame,
     quantiles=LEAD_TIME_QUANTILES,
     accuracy: int = 10_000,
 ) -> DataFrame:
     """Approximate lead-time quantiles per tier with bounded memory per group.
 
-    ``percentile_approx`` keeps a mergeable sketch per group, so a huge tier never has to be
-    sorted; its rank error is at most ``1 / accuracy`` of the group size.
+    Delivery times come from ``shipment_activity``; ``percentile_approx`` keeps a mergeable
+    sketch per group, so a huge tier is never sorted; its rank error is at most ``1 / accuracy``
+    of the group size.
     """
-    delivered = (
-        delivery_attempts(clean_events)
-        .where((F.col("attempt_result") == SUCCESS) & F.col("event_ts").isNotNull())
-        .select(SHIPMENT_ID, "event_ts")
-    )
     leads = clean_shipments.select(SHIPMENT_ID, "service_tier", "booking_timestamp").join(
-        delivered, SHIPMENT_ID, "inner"
-    ).select("service_tier", hours_between("booking_timestamp", "event_ts").alias("lead"))
+        activity.where(F.col("delivered_ts").isNotNull()).select(SHIPMENT_ID, "delivered_ts"), SHIPMENT_ID, "inner"
+    ).select("service_tier", hours_between("booking_timestamp", "delivered_ts").alias("lead"))
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
     agg = leads.groupBy("service_tier").agg(
         F.count("lead").alias("delivered"),

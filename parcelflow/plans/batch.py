@@ -312,8 +312,13 @@ def weakest_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.weakest_weekdays(R.fda_by_weekday(fact_for(spark, data_dir)), "RESIDENTIAL")
 
 
+def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _src(spark, data_dir)
+    return R.shipment_activity(Q.deduplicated_events(s.scan_events, s.shipments))
+
+
 def hub_fda_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.hub_fda_monthly(D.first_attempt_outcomes(_clean_events(spark, data_dir)))
+    return R.hub_fda_monthly(_activity(spark, data_dir))
 
 
 def in_transit_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,7 +328,8 @@ def in_transit_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _src(spark, data_dir)
-    return R.delivery_lead_time_quantiles(Q.clean_shipments(s.shipments), Q.clean_events(s.scan_events, s.shipments))
+    activity = R.shipment_activity(Q.deduplicated_events(s.scan_events, s.shipments))
+    return R.delivery_lead_time_quantiles(Q.clean_shipments(s.shipments), activity)
 
 
 def approx_distinct_shipments_by_hub_month(spark: SparkSession, data_dir: str) -> DataFrame:
