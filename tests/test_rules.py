@@ -170,3 +170,27 @@ def test_numbering_splits_a_hot_key_and_matches_row_number(spark):
     got = {r.id: r.rn for r in row_number_within(df, "k", order, out="rn", partitions=8).collect()}
     want = {r.id: r.rn for r in df.withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy(*order))).collect()}
     assert got == want
+
+
+def test_same_day_cutoff(spark):
+    from parcelflow.operators.pricing import promise_date_audit
+
+    rules = spark.createDataFrame(
+        [("SAME_DAY", 0, 15), ("GROUND", 3, None)], "service_tier string, promise_offset_days int, cutoff_hour int"
+    )
+    s = ships(
+        spark,
+        [
+            S("A", booked="2024-03-01 14:59:59", promised="2024-03-01", tier="SAME_DAY"),
+            S("B", booked="2024-03-01 15:00:00", promised="2024-03-01", tier="SAME_DAY"),
+            S("C", booked="2024-03-01 18:00:00", promised="2024-03-04", tier="GROUND"),
+            S("D", booked="2024-03-01 18:00:00", promised="2024-03-04", tier="NEXT_DAY"),
+        ],
+    )
+    got = {r.shipment_id: (r.expected_promised_date, r.matches) for r in promise_date_audit(s, rules).collect()}
+    assert got == {
+        "A": (dt.date(2024, 3, 1), True),
+        "B": (dt.date(2024, 3, 2), False),
+        "C": (dt.date(2024, 3, 4), True),
+        "D": (None, None),
+    }
