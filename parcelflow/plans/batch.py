@@ -1,7 +1,9 @@
 """Batch jobs over one data set folder: quality findings, the fact and its reports.
 
 Every public function takes ``(spark, data_dir)``, reads the tables it needs from
-``data_dir`` and returns a lazy DataFrame with the published columns.
+``data_dir`` and returns a DataFrame with the published columns. Jobs whose result is a stage
+output (clean and quarantine tables, first attempts, deliveries, the fact) write it into a new
+folder under the shared work root and return the rows read back from it; the others stay lazy.
 """
 
 from __future__ import annotations
