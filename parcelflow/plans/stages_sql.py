@@ -50,3 +50,33 @@ SELECT shipment_id, index_pct, expected_fuel_amount, expected_fee,
        CAST(base_rate + expected_fuel_amount + expected_fee AS DECIMAL(12,2)) = total_billed AS total_matches
 FROM audit""",
 ).replace("\n, audit", ",\naudit")
+
+PREVIEW_SAMPLES_SQL = r"""
+WITH ev AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(event_timestamp,
+                   '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+              THEN TRY_CAST(event_timestamp AS TIMESTAMP) END AS event_ts
+  FROM scan_events
+)
+SELECT CAST(row_number() OVER (ORDER BY event_ts ASC NULLS LAST, event_id ASC NULLS LAST, shipment_id ASC NULLS LAST,
+                                event_type ASC NULLS LAST, event_timestamp ASC NULLS LAST, carrier_hub ASC NULLS LAST,
+                                ingestion_date ASC NULLS LAST, attempt_number ASC NULLS LAST,
+                                attempt_result ASC NULLS LAST) AS INTEGER) AS position,
+       event_id, shipment_id, event_type, event_timestamp, carrier_hub, ingestion_date, attempt_number, attempt_result
+FROM ev
+ORDER BY position
+LIMIT 2000
+"""
+
+ASSIGN_SHIPMENT_IDS_SQL = r"""
+WITH top AS (
+  SELECT COALESCE(max(CAST(substr(shipment_id, 5) AS DECIMAL(38,0))), 0) AS m
+  FROM shipments WHERE regexp_full_match(shipment_id, 'SHP-[0-9]+')
+)
+SELECT batch_id, line_no, shipment_id,
+       'SHP-' || lpad(CAST(CAST(m + row_number() OVER (ORDER BY run_ts ASC NULLS LAST, batch_id ASC NULLS LAST,
+                                                            line_no ASC NULLS LAST) AS BIGINT) AS VARCHAR), 8, '0')
+         AS new_shipment_id
+FROM booking_batches, top
+"""
