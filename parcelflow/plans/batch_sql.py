@@ -397,3 +397,50 @@ UNION ALL SELECT 'scan_events', 'double_delivery', (SELECT count(*) FROM dd)
 UNION ALL SELECT 'scan_events', 'double_delivery_removed',
   (SELECT count(*) FROM dedup WHERE shipment_id IN (SELECT shipment_id FROM dd))""",
 ).replace("\n, flags", ",\nflags")
+
+
+def _fact_select(ships: str, first: str, delivered: str) -> str:
+    return f"""
+SELECT *, CAST(CASE WHEN is_guaranteed AND COALESCE(is_breached, false) THEN total_billed * 0.5 ELSE 0 END
+               AS DECIMAL(12,3)) AS credit_liability
+FROM (
+  SELECT s.shipment_id, s.booking_timestamp, s.promised_delivery_date, s.region, s.customer_type,
+         s.service_tier, COALESCE(lower(trim(s.is_guaranteed)) IN ('t', 'true'), false) AS is_guaranteed,
+         s.weight_kg, f.fda, f.fda_data_quality_flag, f.first_attempt_date, d.actual_delivery_date,
+         b.invoice_date, b.base_rate, b.fuel_surcharge_pct, b.fuel_surcharge_amount, b.guarantee_fee,
+         b.total_billed,
+         CASE WHEN d.actual_delivery_date IS NULL THEN NULL
+              ELSE d.actual_delivery_date > s.promised_delivery_date END AS is_breached
+  FROM {ships} s
+  LEFT JOIN {first} f USING (shipment_id)
+  LEFT JOIN {delivered} d USING (shipment_id)
+  LEFT JOIN cbill b USING (shipment_id)
+)"""
+
+
+SHIPMENT_FACT_NOTEBOOK_POLICY_SQL = _with(CLEAN_CTE, _fact_select("shipments", "fa", "ad"))
+
+SHIPMENT_FACT_JOB_POLICY_SQL = _with(
+    CLEAN_CTE,
+    f""", job_ev AS (
+  SELECT * FROM ev_known
+  WHERE event_id NOT IN (SELECT event_id FROM scan_events WHERE event_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+),
+job_att AS (
+  SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY event_ts ASC NULLS LAST, event_id ASC NULLS LAST) AS seq
+  FROM job_ev WHERE event_type = 'DELIVERY_ATTEMPT'
+),
+job_fa AS (
+  SELECT shipment_id,
+         (attempt_result IS NULL OR attempt_result NOT IN {_VALID}) AS fda_data_quality_flag,
+         CASE WHEN attempt_result IS NULL OR attempt_result NOT IN {_VALID} THEN NULL
+              WHEN attempt_result = 'SUCCESS' THEN 1 ELSE 0 END AS fda,
+         CAST(event_ts AS DATE) AS first_attempt_date
+  FROM job_att WHERE seq = 1
+),
+job_ad AS (
+  SELECT shipment_id, CAST(event_ts AS DATE) AS actual_delivery_date
+  FROM job_ev WHERE event_type = 'DELIVERY_ATTEMPT' AND attempt_result = 'SUCCESS'
+)
+{_fact_select("cship", "job_fa", "job_ad")}""",
+).replace("\n, job_ev AS", ",\njob_ev AS")

@@ -215,3 +215,13 @@ SELECT service_tier, min(month_start) AS start, list(total_credit_liability ORDE
 FROM dense GROUP BY service_tier
 """
 )
+
+FORECAST_SERIES_EXPORT_SQL = (
+    "WITH packed AS ("
+    + PACK_SERIES_SQL
+    + """)
+SELECT 'test' AS split, service_tier, start, target, cat FROM packed
+UNION ALL
+SELECT 'train', service_tier, start, target[1:greatest(len(target) - 12, 0)], cat FROM packed
+"""
+)

@@ -1,9 +1,10 @@
-"""Plain SQL statements of what the rate-card jobs in ``stages.py`` compute, written for DuckDB
-over the raw tables registered under their own names."""
+"""Plain SQL statements of what the jobs in ``stages.py`` compute (their returned rows), written
+for DuckDB over the raw tables registered under their own names."""
 
 from __future__ import annotations
 
-from parcelflow.plans.batch_sql import CLEAN_CTE, _with
+from parcelflow.plans import batch_sql as base
+from parcelflow.plans.batch_sql import _with
 
 PROMISE_DATE_AUDIT_SQL = """
 SELECT s.shipment_id, s.service_tier, s.booking_timestamp, s.promised_delivery_date, e.expected_promised_date,
@@ -33,7 +34,7 @@ FROM billing b LEFT JOIN fuel_index f ON f.month = CAST(date_trunc('month', b.in
 """
 
 INVOICE_AUDIT_SQL = _with(
-    CLEAN_CTE,
+    base.CLEAN_CTE,
     """, audit AS (
   SELECT b.shipment_id, f.fuel_surcharge_pct AS index_pct, b.fuel_surcharge_pct, b.total_billed, b.base_rate,
          CAST(round(b.base_rate * b.fuel_surcharge_pct, 2) AS DECIMAL(10,2)) AS expected_fuel_amount,
@@ -80,3 +81,58 @@ SELECT batch_id, line_no, shipment_id,
          AS new_shipment_id
 FROM booking_batches, top
 """
+
+# Landed objects split into records: the same quote-aware object pattern as the Spark job.
+LANDED_RECORDS_CTE = r"""
+landed_objs AS (
+  SELECT object_key, arrival_ts, regexp_extract_all(payload, '\{(?:[^{}"]|"(?:[^"\\]|\\.)*")*\}') AS recs
+  FROM landed_records
+),
+landed_json AS (
+  SELECT object_key, arrival_ts, CAST(generate_subscripts(recs, 1) AS INTEGER) AS position, unnest(recs) AS j
+  FROM landed_objs
+),
+landed AS (
+  SELECT object_key, arrival_ts, position, j->>'event_id' AS event_id, j->>'shipment_id' AS shipment_id,
+         j->>'event_type' AS event_type, j->>'event_timestamp' AS event_timestamp, j->>'carrier_hub' AS carrier_hub,
+         j->>'ingestion_date' AS ingestion_date, CAST(j->>'attempt_number' AS INTEGER) AS attempt_number,
+         j->>'attempt_result' AS attempt_result,
+         CASE WHEN regexp_full_match(j->>'event_timestamp',
+                   '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+              THEN TRY_CAST(j->>'event_timestamp' AS TIMESTAMP) END AS event_ts
+  FROM landed_json
+)"""
+
+PARSE_LANDED_EVENTS_SQL = _with(LANDED_RECORDS_CTE, "SELECT * EXCLUDE (event_ts) FROM landed")
+
+BRONZE_EXTRACT_SQL = _with(
+    base.PARSED_EVENTS_CTE,
+    """SELECT 'shipments' AS source, count(*) AS rows_written,
+       count(*) FILTER (WHERE booking_timestamp IS NULL) AS null_timestamps FROM shipments
+UNION ALL SELECT 'billing', count(*), count(*) FILTER (WHERE invoice_date IS NULL) FROM billing
+UNION ALL SELECT 'scan_events', count(*), count(*) FILTER (WHERE event_ts IS NULL) FROM ev""",
+)
+
+UNLOAD_TABLES_CSV_SQL = _with(
+    base.FACT_CTE,
+    f"""SELECT 'shipment_fact' AS output, count(*) AS rows_written, count(*) AS rows_read_back FROM fact
+UNION ALL SELECT 'quarantined_billing', count(*), count(*) FROM ({base.QUARANTINE_BILLING_SQL})
+UNION ALL SELECT 'quarantined_events', count(*), count(*) FROM ({base.QUARANTINE_EVENTS_SQL})
+UNION ALL SELECT 'quarantined_shipments', count(*), count(*) FROM ({base.QUARANTINE_SHIPMENTS_SQL})""",
+)
+
+SILVER_TRANSFORM_SQL = _with(
+    base.CLEAN_CTE,
+    f"""SELECT * FROM (
+  SELECT 'quarantined_billing' AS output, quarantine_reason, count(*) AS row_count FROM ({base.QUARANTINE_BILLING_SQL}) GROUP BY ALL
+  UNION ALL SELECT 'quarantined_events', quarantine_reason, count(*) FROM ({base.QUARANTINE_EVENTS_SQL}) GROUP BY ALL
+  UNION ALL SELECT 'quarantined_shipments', quarantine_reason, count(*) FROM ({base.QUARANTINE_SHIPMENTS_SQL}) GROUP BY ALL
+  UNION ALL SELECT 'clean_billing', NULL, count(*) FROM cbill
+  UNION ALL SELECT 'clean_events', NULL, count(*) FROM cev
+  UNION ALL SELECT 'clean_shipments', NULL, count(*) FROM cship
+  UNION ALL SELECT 'first_attempts', NULL, count(*) FROM fa
+  UNION ALL SELECT 'actual_delivery', NULL, count(*) FROM ad
+) WHERE row_count > 0""",
+)
+
+NOTEBOOK_QUALITY_AUDIT_SQL = base.QUALITY_SUMMARY_SQL
