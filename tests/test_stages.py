@@ -143,3 +143,17 @@ def test_load_stage_reads_bucketed_silver_without_shuffle(spark):
                 spark.conf.set(k, v)
     assert rows == want
     assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_every_raw_booking_and_invoice_is_kept_or_reported(spark):
+    d = folder()
+    s = batch.load_sources(spark, d)
+    for raw, clean, quarantined in (
+        (s.shipments, Q.clean_shipments(s.shipments), Q.quarantine_shipments(s.shipments)),
+        (s.billing, Q.clean_billing(s.billing, s.shipments), Q.quarantine_billing(s.billing, s.shipments)),
+    ):
+        cols = raw.columns
+        reported = quarantined.select(*cols)
+        lost = raw.subtract(clean.select(*cols)).subtract(reported)
+        assert lost.count() == 0
+        assert clean.select(*cols).intersect(reported).count() == 0
