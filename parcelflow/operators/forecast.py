@@ -209,7 +209,10 @@ def forest_forecast(
     chunks = max(1, min(chunks, trees))
     sizes = [trees // chunks + (1 if i < trees % chunks else 0) for i in range(chunks)]
     parts = rows.sparkSession.createDataFrame(list(enumerate(sizes)), "_chunk int, _trees int")
-    replicated = rows.crossJoin(F.broadcast(parts))
+    # An explicit partition count keeps adaptive execution from packing the few, CPU-heavy
+    # groups into one task; the grouping below reuses this partitioning without a shuffle.
+    width = rows.sparkSession.sparkContext.defaultParallelism
+    replicated = rows.crossJoin(F.broadcast(parts)).repartition(width, *by, "_chunk")
     out_schema = T.StructType(
         [rows.schema[c] for c in by]
         + [
