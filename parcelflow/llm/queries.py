@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelflow.llm.near_duplicates import near_duplicates
 from parcelflow.llm.personal_data import personal_data_report
 from parcelflow.llm.secrets import secrets_report
 from parcelflow.sources.tables import read_table
@@ -17,3 +18,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passwords, tokens and keys per document, and whether they look live or copied."""
     return secrets_report(read_table(spark, data_dir, "documents"))
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing at least 80% of their five-word shingles."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
