@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelflow.llm.decontamination import contamination_report
 from parcelflow.llm.near_duplicates import near_duplicates
 from parcelflow.llm.personal_data import personal_data_report
+from parcelflow.llm.quality_rules import quality_report
 from parcelflow.llm.secrets import secrets_report
 from parcelflow.sources.tables import read_table
 
@@ -23,3 +25,13 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by sharing at least 80% of their five-word shingles."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that lie inside ten-word windows of the benchmark."""
+    return contamination_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents to keep by rules whose cutoffs spare good documents, as labels prove."""
+    return quality_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
