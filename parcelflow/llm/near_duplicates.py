@@ -6,7 +6,8 @@ least ``percent`` / 100. The steps:
 1. *Exact copies* share a fingerprint of their set and count as one set from here on.
 2. *First filter.* In any order of shingles, two linked sets share several of their first ones.
    In hash order, a set survives only if enough of its first shingles also lead another set. On
-   ordinary text this leaves a small part of the corpus.
+   ordinary text this leaves a small part of the corpus. Of these, only sets stay that share enough of
+   all their shingles with any others.
 3. *Prefix groups.* The survivors' shingles are ordered by rarity. Sets of the same size and with
    the same prefix form a group. Groups that share a prefix shingle form a pair, if their sizes and
    their numbers of shared shingles allow the similarity.
@@ -40,11 +41,15 @@ PERCENT = 80
 #: Bits of the table of shingles that lead several sets. It has this size however large the corpus
 #: is. A fuller table lets more sets through the first filter, but never loses one.
 FILTER_BITS = 1 << 26
+#: Rounds in which sets without enough shingles in common with any others are removed.
+PRUNINGS = 2
+#: Sets that all others with the same frequent shingle are compared with first.
+HUBS = 16
 #: Shingles held by more sets count as frequent.
 FREQUENT = 50
 
 
-def _needed(n: Column | int, percent: int) -> Column | int:
+def _needed(n: Column | np.ndarray | int, percent: int) -> Column | np.ndarray | int:
     """The smallest overlap of a set of ``n`` with any set similar to it."""
     return F.ceil(n * percent / 100).cast("int") if isinstance(n, Column) else -(-n * percent // 100)
 
@@ -83,8 +88,7 @@ def _set_rows(width: int, percent: int, table: Broadcast, schema: pa.Schema):
                     fp = _fingerprint(s) if len(s) else None
                     sizes.append(len(s))
                     fps.append(fp)
-                    at = _leading(s, percent) & np.uint64(len(bits) * 8 - 1)
-                    shared = np.count_nonzero(bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
+                    shared = np.count_nonzero(_in_table(bits, _leading(s, percent)))
                     # A similar set may be smaller, and then fewer shared shingles are certain.
                     survives = len(s) and fp not in given and shared >= max(1, _needed(len(s), percent) // 10)
                     kept.append(s.view(np.int64) if survives else None)
@@ -98,34 +102,62 @@ def _set_rows(width: int, percent: int, table: Broadcast, schema: pa.Schema):
     return run
 
 
-def _repeated_leads(texts: DataFrame, width: int, percent: int) -> bytes:
-    """The bit table of shingles that lead at least two different sets."""
-    leads = texts.mapInArrow(_lead_rows(width, percent), "shingle bigint, fp bigint")
-    repeated = leads.groupBy("shingle").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low <> high")
+def _repeated(rows: DataFrame) -> bytes:
+    """A bit table of the shingles that stand in ``rows`` (shingle, fp) with at least two sets."""
+    repeated = rows.groupBy("shingle").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low <> high")
     place = F.pmod("shingle", F.lit(FILTER_BITS)) + 1
-    rows = (
+    found = (
         repeated.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("position"))
         .groupBy("bucket").agg(F.bitmap_construct_agg("position").alias("bits"))
     )
     table = np.zeros(FILTER_BITS // 8, np.uint8)
-    for bucket, bits in rows.toLocalIterator():
+    for bucket, bits in found.toLocalIterator():
         table[(bucket - 1) * len(bits) : bucket * len(bits)] = np.frombuffer(bytes(bits), np.uint8)
     return table.tobytes()
 
 
+def _in_table(table: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    at = shingles & np.uint64(FILTER_BITS - 1)
+    return (table[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
 def shingle_table(docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
     """Per document ``key``, ``n`` shingles and ``fp``, and for sets that may have a near
     duplicate their ``shingles`` at least once."""
-    table = docs.sparkSession.sparkContext.broadcast(_repeated_leads(docs.select(text), width, percent))
+    leads = docs.select(text).mapInArrow(_lead_rows(width, percent), "shingle bigint, fp bigint")
+    table = docs.sparkSession.sparkContext.broadcast(_repeated(leads))
     ids = docs.select(F.col(key).cast("long").alias("key"), text)
     schema = pa.schema([("key", pa.int64()), ("n", pa.int64()), ("fp", pa.int64()), ("shingles", pa.list_(pa.int64()))])
     return stored(ids.mapInArrow(_set_rows(width, percent, table, schema), "key bigint, n bigint, fp bigint, shingles array<bigint>"), "shingles")
 
 
+def _pruned(sets: DataFrame, percent: int) -> DataFrame:
+    """Those ``sets`` (fp, n, shingles) of which enough shingles occur in other sets too, with these
+    shingles only; ``n`` stays the size of the whole set."""
+    table = sets.sparkSession.sparkContext.broadcast(_repeated(sets.select(F.explode("shingles").alias("shingle"), "fp")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(table.value, np.uint8)
+        for batch in batches:
+            lists = batch.column(2)
+            flat = np.asarray(lists.flatten()).view(np.uint64)
+            held = _in_table(bits, flat)
+            before = np.concatenate([[0], np.cumsum(held)])[np.concatenate([[0], np.cumsum(np.asarray(lists.value_lengths()))])]
+            kept = pa.ListArray.from_arrays(before.astype(np.int32), flat[held].view(np.int64))
+            enough = np.diff(before) >= _needed(np.asarray(batch.column(1)), percent)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), kept], batch.schema.names).filter(pa.array(enough))
+
+    return stored(sets.mapInArrow(run, sets.schema), "pruned-shingles")
+
+
 def _ordered_sets(table: DataFrame, percent: int) -> DataFrame:
     """Per surviving set its ``size``, the ``tokens`` that other sets hold too, rarest first, its
     number of ``frequent`` ones, and the ``prefix_group`` it belongs to."""
-    sets = table.where("shingles IS NOT NULL").dropDuplicates(["fp"])
+    sets = table.where("shingles IS NOT NULL").select("fp", "n", "shingles")
+    # What the first round removes may have been all that others had in common with anything.
+    for _ in range(PRUNINGS):
+        sets = _pruned(sets, percent)
+    sets = sets.dropDuplicates(["fp"])
     tokens = sets.select("fp", "n", F.explode("shingles").alias("token"))
     held = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
     ordered = (
@@ -171,11 +203,23 @@ def _similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     rare, frequent = entries.where(f"df <= {FREQUENT}"), entries.where(f"df > {FREQUENT}")
     rare_pairs = rare.alias("x").join(rare.alias("y"), same & F.expr("x.prefix_group < y.prefix_group") & possible("shared"))
     rare_pairs = stored(rare_pairs.select(F.col("x.prefix_group").alias("ga"), F.col("y.prefix_group").alias("gb"), F.col("x.first").alias("a"), F.col("y.first").alias("b")).distinct(), "prefix-pairs")
-    # The hub of a frequent shingle is the group with the fewest shingles of its own.
-    hubs = frequent.groupBy("token").agg(F.max(F.struct(F.expr("frequent / size"), "first")).alias("hub")).select("token", F.col("hub.first").alias("hub"))
-    to_hub = frequent.join(hubs, "token").select(F.col("first").alias("a"), F.col("hub").alias("b"))
-    in_group = sets.join(groups.select("prefix_group", "first"), "prefix_group").select(F.col("fp").alias("a"), F.col("first").alias("b"))
-    near = connected_components(_linked(rare_pairs.select("a", "b").union(to_hub).union(in_group).where("a <> b"), sets, percent))
+    # The hubs of a frequent shingle are the groups with the fewest shingles of their own, one from
+    # each of HUBS parts: a set that isn't similar to one of them may be to another.
+    hubs = (
+        frequent.groupBy("token", F.pmod(F.xxhash64("first"), F.lit(HUBS)).alias("part"))
+        .agg(F.max(F.struct(F.expr("frequent / size"), "first")).alias("hub"))
+        .select("token", "part", F.col("hub.first").alias("hub"))
+    )
+    # Every member of a group meets one member of each group beside it, so this stays linear.
+    beside = (
+        frequent.join(hubs, "token").select("prefix_group", F.col("hub").alias("b"))
+        .union(rare_pairs.select("ga", "b"))
+        .union(rare_pairs.select("gb", "a"))
+        .union(groups.select("prefix_group", "first"))
+        .distinct()
+    )
+    first_pairs = sets.select("prefix_group", F.col("fp").alias("a")).join(beside, "prefix_group").select("a", "b").where("a <> b")
+    near = connected_components(_linked(first_pairs, sets, percent))
 
     # What is left: pairs of sets from different components.
     members = stored(
@@ -184,7 +228,8 @@ def _similar_sets(sets: DataFrame, percent: int) -> DataFrame:
         "members",
     )
     spread = members.groupBy("prefix_group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    hub_part = hubs.join(members.select(F.col("fp").alias("hub"), F.col("component").alias("hub_component")), "hub").drop("hub")
+    main = hubs.groupBy("token").agg(F.min_by("hub", "part").alias("hub"))
+    hub_part = main.join(members.select(F.col("fp").alias("hub"), F.col("component").alias("hub_component")), "hub").drop("hub")
     placed = frequent.join(spread, "prefix_group").join(hub_part, "token")
     apart = placed.where("low <> hub_component OR high <> hub_component")
     frequent_pairs = apart.alias("x").join(placed.alias("y"), same & possible("frequent") & F.expr("x.prefix_group <> y.prefix_group AND (x.low <> y.low OR x.high <> y.high OR x.low <> x.high)"))
