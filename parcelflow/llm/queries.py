@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelflow.llm.bpe import read_tokenizer, round_trip_report
 from parcelflow.llm.decontamination import contamination_report
+from parcelflow.llm.language_id import language_report
 from parcelflow.llm.near_duplicates import near_duplicates
 from parcelflow.llm.personal_data import personal_data_report
 from parcelflow.llm.quality_rules import quality_report
@@ -12,6 +16,11 @@ from parcelflow.llm.secrets import secrets_report
 from parcelflow.sources.tables import read_table
 
 
+def tokenizer_file() -> str:
+    """The content of the tokenizer in the folder that TOKENIZER_DIR names."""
+    return read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """E-mail and IP addresses, card, phone and account numbers per document."""
     return personal_data_report(read_table(spark, data_dir, "documents"))
@@ -35,3 +44,13 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents to keep by rules whose cutoffs spare good documents, as labels prove."""
     return quality_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, and which documents the model was not trained on."""
+    return language_report(read_table(spark, data_dir, "documents"))
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's tokens and of the text decoded from them."""
+    return round_trip_report(read_table(spark, data_dir, "documents"), tokenizer_file())
