@@ -2,8 +2,8 @@
 
 If two neighbouring symbols never stand side by side inside a token of the vocabulary, no merge can
 join them. Such places are certain cuts: the fragments between them are encoded on their own and
-their tokens are put one after the other. Words and fragments that were encoded before are looked
-up, so the merging itself runs only for new fragments.
+their tokens are put one after the other. Words that were encoded before are looked up, so the
+merging itself runs only for new ones.
 
 The tokenizer file is one of the ``tokenizers`` library: a BPE model over bytes with a mark at word
 ends. NULL and empty texts have no tokens. Results follow the library with
@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tokenizers import Tokenizer
 
 #: Words whose tokens a worker remembers at most.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
 #: Letters up to U+024F are composed already and become lower case one by one, and apart from
 #: these controls everything there that Python counts as white space also is for the tokenizer.
@@ -71,6 +71,11 @@ class Words:
         return [PIECE + piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain)]
 
 
+def stem_of(word: str) -> str:
+    """``word`` without a comma or full stop after its letters, which is always a token of its own."""
+    return word[:-1] if word[-1] in ",." and word[:-1].isalpha() else word
+
+
 class Encoder:
     def __init__(self, content: str):
         definition = json.loads(content)
@@ -83,7 +88,6 @@ class Encoder:
         self.words = Words(Tokenizer.from_str(content), special)
         self.bytes = byte_symbols()
         self.joined = {pair for token in self.vocabulary if token not in special for pair in self._pairs(token)}
-        self.fragments: dict[tuple[str, ...], list[int]] = {}
         self.known: dict[str, list[int]] = {}
         self._special = {SPECIAL + text: [number] for text, number in special.items()}
 
@@ -98,35 +102,42 @@ class Encoder:
         symbols = self._symbols(token)
         return zip(symbols, symbols[1:], strict=False)
 
-    def _merged(self, fragment: tuple[str, ...]) -> list[int]:
+    def _merged(self, fragment: str) -> list[int]:
         """Join the neighbours of the lowest rank, the first of equals, until none can be joined."""
-        parts = list(fragment)
-        while len(parts) > 1:
-            ranks = [self.ranks.get(pair, len(self.ranks)) for pair in zip(parts, parts[1:], strict=False)]
+        parts, never = self._symbols(fragment), len(self.ranks)
+        rank = self.ranks.get
+        ranks = [rank(pair, never) for pair in zip(parts, parts[1:], strict=False)]
+        while ranks:
             low = min(ranks)
-            if low == len(self.ranks):
+            if low == never:
                 break
             at = ranks.index(low)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            parts[at] += parts.pop(at + 1)
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank((parts[at - 1], parts[at]), never)
+            if at < len(ranks):
+                ranks[at] = rank((parts[at], parts[at + 1]), never)
         return [self.vocabulary[part] for part in parts]
 
+    def _fragments(self, piece: str) -> list[str]:
+        """``piece`` cut wherever two neighbours are part of no token; its last symbol has the mark of
+        word ends."""
+        symbols = self._symbols(piece)
+        cuts = [k for k, pair in enumerate(zip(symbols, symbols[1:], strict=False), 1) if pair not in self.joined]
+        return ["".join(symbols[a:b]) for a, b in zip([0, *cuts], [*cuts, len(symbols)], strict=True)]
+
     def _word(self, word: str) -> list[int]:
         out: list[int] = []
-        pieces = [word[1:]] if word[0] == PIECE else ["".join([self.bytes[b] for b in piece.encode()]) for piece in self.pattern.findall(word)]
+        if word[0] == PIECE:
+            pieces = [word[1:]]
+        elif word.isascii() and word.isprintable():  # such bytes stand for themselves
+            pieces = self.pattern.findall(word)
+        else:
+            pieces = ["".join([self.bytes[b] for b in piece.encode()]) for piece in self.pattern.findall(word)]
         for piece in pieces:
-            symbols = list(piece)
-            symbols[-1] += self.end
-            start = 0
-            for k in range(1, len(symbols) + 1):
-                if k == len(symbols) or (symbols[k - 1], symbols[k]) not in self.joined:
-                    fragment = tuple(symbols[start:k])
-                    ids = self.fragments.get(fragment)
-                    if ids is None:
-                        if len(self.fragments) >= REMEMBERED:
-                            self.fragments.clear()
-                        ids = self.fragments[fragment] = self._merged(fragment)
-                    out += ids
-                    start = k
+            for fragment in self._fragments(piece + self.end):
+                out += self._merged(fragment)
         return out
 
     def encode(self, text: str) -> list[int]:
@@ -139,7 +150,13 @@ class Encoder:
         for word in self.words.split(text):
             ids = known.get(word)
             if ids is None:
-                ids = known[word] = self._word(word)
+                stem = stem_of(word)
+                ids = known.get(stem)
+                if ids is None:
+                    ids = known[stem] = self._word(stem)
+                if stem is not word:
+                    out += ids
+                    ids = known.get(word[-1]) or known.setdefault(word[-1], self._word(word[-1]))
             out += ids
         return out
 
@@ -187,7 +204,10 @@ def decoded(docs: DataFrame, tokenizer: str, ids: str = "token_ids", out: str =
         for whole in batches:
             for first in range(0, whole.num_rows, 256):
                 batch = whole.slice(first, 256)
-                values = [" ".join([texts[t] for t in row.as_py() or ()]) for row in batch.column(at)]
+                lists = batch.column(at)
+                names_of = [texts[t] for t in lists.flatten().tolist()]
+                ends = np.cumsum(lists.value_lengths().fill_null(0)).tolist()
+                values = [" ".join(names_of[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.string())], names)
 
     return docs.mapInArrow(run, schema)
