@@ -13,6 +13,8 @@ from parcelflow.llm.near_duplicates import near_duplicates
 from parcelflow.llm.personal_data import personal_data_report
 from parcelflow.llm.quality_rules import quality_report
 from parcelflow.llm.secrets import secrets_report
+from parcelflow.llm.token_store import shard_report, write_shards
+from parcelflow.llm.toxicity import toxicity_report
 from parcelflow.sources.tables import read_table
 
 
@@ -54,3 +56,13 @@ def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's tokens and of the text decoded from them."""
     return round_trip_report(read_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' tokens as wavelet matrices and return what the files hold."""
+    return shard_report(write_shards(read_table(spark, data_dir, "documents"), tokenizer_file()))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of each document, and which labels the model was not trained on."""
+    return toxicity_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
