@@ -11,6 +11,7 @@ from parcelflow.llm.decontamination import contamination_report
 from parcelflow.llm.language_id import language_report
 from parcelflow.llm.near_duplicates import near_duplicates
 from parcelflow.llm.personal_data import personal_data_report
+from parcelflow.llm.quality_classifier import classifier_report
 from parcelflow.llm.quality_rules import quality_report
 from parcelflow.llm.secrets import secrets_report
 from parcelflow.llm.token_store import shard_report, write_shards
@@ -66,3 +67,8 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of each document, and which labels the model was not trained on."""
     return toxicity_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of each document by a scorer trained without labels."""
+    return classifier_report(read_table(spark, data_dir, "documents"))
