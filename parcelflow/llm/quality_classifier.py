@@ -37,7 +37,7 @@ LABELLERS = (
 GOOD, BAD, SILENT = 0, 1, 2
 #: Share of good texts that a labeller calls bad at most. Kinds of bad texts hardly overlap, so without
 #: this bound the commonest kind would look like good texts that one labeller gets wrong.
-MOST_FALSE = 0.01
+MOST_FALSE = 0.001
 #: Rounds of expectation-maximisation and of gradient steps.
 ROUNDS = 100
 STEPS = 300
