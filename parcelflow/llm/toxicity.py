@@ -2,7 +2,8 @@
 
 Labels mark whole documents, so the words are labelled first: in a toxic document, a word is toxic
 if it or its first letters occur in toxic documents far more often than chance explains, and in
-many different contexts. These counts cover every labelled document, in a fixed number of hash buckets. The field then has two
+many different contexts. These counts cover up to ``LABELS`` labelled documents, in a fixed number of
+hash buckets. The field then has two
 states for each word, clean and toxic. Its few weights are fitted to the labelled words of a
 bounded sample of documents.
 
@@ -40,6 +41,8 @@ SURPRISE = 3.5
 #: Share of a toxic word's uses that must have a context of their own. Copies of one toxic document
 #: repeat all its words, also the harmless ones, but always in the same context.
 LEAST_VARIETY = 0.3
+#: Labels that are learnt from, about; of more labels an even sample by key is taken.
+LABELS = 500_000
 #: Documents of each label, of at most SAMPLE_CHARS characters, that the field is fitted to.
 SAMPLE = 400
 SAMPLE_CHARS = 20_000
@@ -230,8 +233,10 @@ def fit_field(sample: pa.Table, toxicity: np.ndarray) -> Field:
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> Field:
     marks = labels.groupBy(key).agg(F.max("toxic").cast("long").alias("_toxic")).where("_toxic IN (0, 1)")
-    # The labels are the small side; their texts are joined to them before anything else is done.
-    labelled = docs.select(key, text).where(F.col(text).isNotNull()).join(marks, key).select(F.col(text).alias("text"), F.col("_toxic").alias("toxic"))
+    # A bounded number of labels fits into every executor, so no text has to be shuffled.
+    share = min(1.0, LABELS / max(1, marks.count()))
+    used = marks.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
+    labelled = docs.select(key, text).where(F.col(text).isNotNull()).join(F.broadcast(used), key).select(F.col(text).alias("text"), F.col("_toxic").alias("toxic"))
     short = labelled.where(F.char_length("text") <= SAMPLE_CHARS)
     sampled = [short.where(F.col("toxic") == label).orderBy(F.xxhash64("text"), "text").limit(SAMPLE) for label in (0, 1)]
     return fit_field(sampled[0].union(sampled[1]).toArrow(), bucket_toxicity(labelled))
