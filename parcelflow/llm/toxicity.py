@@ -2,10 +2,9 @@
 
 Labels mark whole documents, so the words are labelled first: in a toxic document, a word is toxic
 if it or its first letters occur in toxic documents far more often than chance explains, and in
-many different contexts. These counts cover up to ``LABELS`` labelled documents, in a fixed number of
-hash buckets. The field then has two
-states for each word, clean and toxic. Its few weights are fitted to the labelled words of a
-bounded sample of documents.
+many different contexts. These counts cover up to ``LABELS`` labelled documents, in a fixed number
+of hash buckets. The field then has two states for each word, clean and toxic. Its few weights are
+fitted to the labelled words of a bounded sample of documents.
 
 For each text, forward and backward passes give the probability of every word to be toxic. The
 highest one is the document's score, and runs of likely words are its toxic spans. The passes run
@@ -32,12 +31,12 @@ from parcelflow.llm.language_id import in_fold
 from parcelflow.llm.textarrays import ALPHANUMERIC, Texts, Words, chunks, find_words, lowered, mixed, range_hashes
 
 BUCKETS = 1 << 21
-#: Bytes of a word that make a feature: the whole word and its first letters.
-PREFIXES = (None, 5, 4)
+#: Bytes that make a word's features: its stems of these lengths, or all of it if it is no longer.
+STEMS = (4, 5, 6, 7, 8, 10, 12)
 #: Toxic documents that must hold a word before it can count as toxic.
 LEAST_DOCUMENTS = 5
 #: Standard deviations by which toxic documents must hold a feature more often than by chance.
-SURPRISE = 3.5
+SURPRISE = 5
 #: Share of a toxic word's uses that must have a context of their own. Copies of one toxic document
 #: repeat all its words, also the harmless ones, but always in the same context.
 LEAST_VARIETY = 0.3
@@ -65,9 +64,11 @@ def word_features(texts: Texts, words: Words) -> np.ndarray:
     data = lowered(texts.data)
     shift = np.uint64(64 - BUCKETS.bit_length() + 1)
     columns = []
-    for k, length in enumerate(PREFIXES):
-        ends = words.ends if length is None else np.minimum(words.starts + length, words.ends)
-        columns.append((range_hashes(data, words.starts, ends) * np.uint64(2 * k + 3) >> shift).astype(np.int64))
+    for k, length in enumerate(STEMS):
+        ends = np.minimum(words.starts + length, words.ends)
+        # A stem that goes on differs from a word that ends there.
+        hashes = range_hashes(data, words.starts, ends) + (ends < words.ends)
+        columns.append((mixed(hashes * np.uint64(2 * k + 3)) >> shift).astype(np.int64))
     return np.stack(columns, axis=1)
 
 
@@ -142,9 +143,9 @@ def bucket_toxicity(labelled: DataFrame) -> np.ndarray:
 
 
 def evidence(features: np.ndarray, toxicity: np.ndarray) -> np.ndarray:
-    """The toxicity of each word's two least toxic features: chance may put a harmless word's feature
-    into a toxic bucket, but hardly two of them."""
-    return np.sort(toxicity[features], axis=1)[:, :2]
+    """The second and third highest toxicity among each word's features: chance may put one feature of
+    a harmless word into a toxic bucket, but hardly two."""
+    return np.sort(toxicity[features], axis=1)[:, [-2, -3]]
 
 
 def _warm_up(moves: np.ndarray) -> int:
