@@ -145,7 +145,9 @@ class LibraryEncoder:
         known = self.known
         split = [self.words.split(text) if text else [] for text in texts]
         # Words of unusual texts may be split differently alone, so such texts are encoded whole.
-        whole = {k for k, words in enumerate(split) if any(w[0] in (PIECE, SPECIAL) for w in words)}
+        # So are texts in which a special token's string only appears in lower case.
+        marks = self.words.marks
+        whole = {k for k, words in enumerate(split) if any(w[0] in (PIECE, SPECIAL) for w in words) or (words and marks and marks.search(texts[k].lower()))}
         unseen = {w for w in set().union(*(words for k, words in enumerate(split) if k not in whole)) if w not in known}
         new = [w for w in {stem_of(w) for w in unseen} | {",", "."} if w not in known]
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
