@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 local time as the scanners write it: date, "T" or one space, time, and an optional
-# fraction of one to six digits. Anything else is not a timestamp.
-EVENT_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# fraction of one to six digits. Anything else, also a line break at the end, is not a timestamp.
+EVENT_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Spellings of the guarantee flag that mean true, after trimming and lower-casing.
 TRUE_FLAG_SPELLINGS = ("t", "true")

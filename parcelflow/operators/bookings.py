@@ -44,7 +44,7 @@ def static_violations(batches: DataFrame, shipments: DataFrame) -> DataFrame:
     )
 
 
-def resolve_runs(flagged: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def resolve_runs(flagged: DataFrame) -> DataFrame:
     """Per run: ``batch_id``, ``run_ts``, ``accepted``, ``rows`` and the id-conflict rounds'
     outcome, applying runs in order of (run_ts, batch_id)."""
     runs = flagged.groupBy("batch_id").agg(
@@ -57,9 +57,7 @@ def resolve_runs(flagged: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     state = checkpointed(
         runs.withColumn("state", F.when(F.col("_static_rows") > 0, F.lit("rejected")).otherwise(F.lit("undecided")))
     )
-    for _ in range(max_rounds):
-        if state.where(F.col("state") == "undecided").limit(1).count() == 0:
-            break
+    while not state.where(F.col("state") == "undecided").isEmpty():
         occ = ids.join(state.select("batch_id", "state"), "batch_id")
         per_id = occ.groupBy("shipment_id").agg(
             F.min(F.when(F.col("state") == "accepted", _order())).alias("_first_acc"),

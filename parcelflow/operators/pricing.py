@@ -121,7 +121,7 @@ def row_positions(df: DataFrame, order: list) -> DataFrame:
 
 def max_numeric_shipment_id(shipments: DataFrame) -> DataFrame:
     """One row: the largest number among ids of the form ``SHP-<digits>`` (0 when none)."""
-    num = F.when(F.col("shipment_id").rlike(r"^SHP-[0-9]+$"), F.substring("shipment_id", 5, 100).cast("decimal(38,0)"))
+    num = F.when(F.col("shipment_id").rlike(r"^SHP-[0-9]+\z"), F.substr("shipment_id", F.lit(5)).try_cast("decimal(38,0)"))
     return shipments.agg(F.coalesce(F.max(num), F.lit(0).cast("decimal(38,0)")).alias("_max_id"))
 
 

@@ -229,48 +229,20 @@ def delivery_lead_time_quantiles(
     ).select("service_tier", "quantile", "delivered", F.col("_values")[F.col("_i")].alias("lead_time_hours"))
 
 
-def approx_distinct_shipments_by_hub_month(
-    events: DataFrame, rsd: float = 0.01, exact_below: int = 1_000
-) -> DataFrame:
-    """Distinct shipments per hub and month: HyperLogLog for big groups, exact for small ones.
+def approx_distinct_shipments_by_hub_month(events: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct shipments per hub and month by one theta sketch for each group.
 
-    Every group gets an HLL estimate (fixed-size state, combined map-side). Groups whose
-    estimate is below ``exact_below`` are recounted exactly through a distinct on
-    (hub, month, shipment); that work is bounded by the small groups' own size, so large or hot
-    groups never pay for an exact count.
+    A sketch keeps up to 2^``log_entries`` hashes: it is exact up to about that many shipments and
+    within a few percent beyond. Sketches have a fixed size and are combined before the shuffle, so
+    a hot group costs no more than any other.
     """
-    base = (
+    return (
         events.where(F.col(SHIPMENT_ID).isNotNull())
         .withColumn("_ts", parse_event_ts("event_timestamp"))
         .where(F.col("_ts").isNotNull())
-        .select("carrier_hub", F.trunc(event_date("_ts"), "month").alias("month_start"), SHIPMENT_ID)
-    )
-    approx = base.groupBy("carrier_hub", "month_start").agg(
-        F.count(F.lit(1)).alias("exact_rows"),
-        F.approx_count_distinct(SHIPMENT_ID, rsd).alias("_approx"),
-    )
-    small = approx.where(F.col("_approx") < exact_below).select(
-        F.col("carrier_hub").alias("_h"), F.col("month_start").alias("_m")
-    )
-    in_small = base.join(
-        small,
-        base["carrier_hub"].eqNullSafe(small["_h"]) & (base["month_start"] == small["_m"]),
-        "left_semi",
-    )
-    exact = (
-        in_small.dropDuplicates(["carrier_hub", "month_start", SHIPMENT_ID])
-        .groupBy("carrier_hub", "month_start")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-        .select(F.col("carrier_hub").alias("_h"), F.col("month_start").alias("_m"), "_exact")
-    )
-    joined = approx.join(
-        exact,
-        approx["carrier_hub"].eqNullSafe(exact["_h"]) & (approx["month_start"] == exact["_m"]),
-        "left",
-    )
-    return joined.select(
-        "carrier_hub",
-        "month_start",
-        "exact_rows",
-        F.coalesce(F.col("_exact"), F.col("_approx")).cast("long").alias("approx_shipments"),
+        .groupBy("carrier_hub", F.trunc(event_date("_ts"), "month").alias("month_start"))
+        .agg(
+            F.count(F.lit(1)).alias("exact_rows"),
+            F.theta_sketch_estimate(F.theta_sketch_agg(SHIPMENT_ID, log_entries)).cast("long").alias("approx_shipments"),
+        )
     )

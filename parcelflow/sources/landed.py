@@ -13,15 +13,30 @@ from pyspark.sql import functions as F
 
 from parcelflow.schemas import SCAN_EVENTS_RAW
 
-# One flat JSON object: a run of characters that are neither braces nor quotes, or a complete
-# quoted string with escapes. Possessive quantifiers keep the matcher from backtracking (and
-# from deep recursion) on long payloads.
-RECORD_PATTERN = r'\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+\}'
+#: Objects that may be nested inside each other within a record.
+DEPTH = 8
+
+
+def _object_pattern(depth: int) -> str:
+    """A JSON object: characters that are neither braces nor quotes, complete quoted strings with
+    escapes, and nested objects. Possessive quantifiers keep the matcher from backtracking (and
+    from deep recursion) on long payloads."""
+    nested = "|" + _object_pattern(depth - 1) if depth else ""
+    return r'\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+"' + nested + r")*+\}"
+
+
+RECORD_PATTERN = _object_pattern(DEPTH)
 
 
 def split_records(payload: Column) -> Column:
-    """Array of the top-level JSON object texts in a payload, in order."""
-    return F.regexp_extract_all(payload, F.lit(RECORD_PATTERN), 0)
+    """Array of the top-level JSON object texts in a payload, in order.
+
+    Text that belongs to no complete object, as in a truncated payload, raises an error, so that no
+    record is lost unseen.
+    """
+    rest = F.regexp_replace(payload, F.lit(RECORD_PATTERN), F.lit(""))
+    cut = F.raise_error(F.concat(F.lit("payload with an incomplete record: "), F.left(rest, F.lit(100)))).cast("array<string>")
+    return F.when(rest.rlike(r"\S"), cut).otherwise(F.regexp_extract_all(payload, F.lit(RECORD_PATTERN), 0))
 
 
 def parse_landed_objects(objects: DataFrame) -> DataFrame:

@@ -239,7 +239,8 @@ def first_attempts(deduped: DataFrame) -> DataFrame:
     """Each shipment's first delivery attempt, kept current: a changed first attempt is emitted
     again (update mode), so a late, earlier attempt replaces the one shown before. Per-shipment
     state lives in the checkpoint and expires seven days of arrival time after the shipment's
-    latest attempt."""
+    latest attempt. An attempt after that is emitted as well, so a reader has to take the earliest
+    one of the changelog, as ``first_from_changelog`` does."""
     attempts = (
         deduped.where((F.col("event_type") == DELIVERY_ATTEMPT) & F.col("shipment_id").isNotNull())
         .withColumn("_ts_us", micros_since_epoch(parse_event_ts("event_timestamp")))
@@ -256,13 +257,13 @@ def first_attempts(deduped: DataFrame) -> DataFrame:
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
     ts = F.timestamp_add("MICROSECOND", F.col("_ts_us"), epoch_ntz())
-    return best.select("shipment_id", "event_id", "attempt_result", *fda_columns(F.col("attempt_result"), ts))
+    return best.select("shipment_id", "event_id", "attempt_result", *fda_columns(F.col("attempt_result"), ts), ts.alias("attempt_ts"))
 
 
 def changelog_sink(out_path: str):
     """``foreachBatch`` writer for update-mode results: each micro-batch's changed rows are
     appended with their batch id. A batch replayed after a restart appends the same rows again
-    under the same id, which ``latest_from_changelog`` collapses, so nothing is overwritten."""
+    under the same id, which ``first_from_changelog`` collapses, so nothing is overwritten."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(out_path)
@@ -270,9 +271,10 @@ def changelog_sink(out_path: str):
     return write
 
 
-def latest_from_changelog(spark: SparkSession, out_path: str, key: str) -> DataFrame:
-    """Current state of a changelog written by ``changelog_sink``: the row of each key from the
-    highest batch, once."""
-    log = spark.read.parquet(out_path)
-    latest = log.groupBy(key).agg(F.max("batch").alias("batch"))
-    return log.join(latest, [key, "batch"], "left_semi").dropDuplicates([key, "batch"]).drop("batch")
+def first_from_changelog(spark: SparkSession, out_path: str) -> DataFrame:
+    """Each shipment's first attempt in a changelog written by ``changelog_sink``: the earliest by
+    time (NULL last), then event id, whichever batch it came in."""
+    log = spark.read.parquet(out_path).drop("batch")
+    order = F.struct(F.col("attempt_ts").isNull(), "attempt_ts", "event_id")
+    first = log.groupBy("shipment_id").agg(F.min_by(F.struct(*log.columns), order).alias("first"))
+    return first.select("first.*").drop("attempt_ts")

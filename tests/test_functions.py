@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from parcelflow.functions import guarantee_flag, parse_event_ts, period_label, period_start, weekday_name
+from parcelflow.functions.scalars import parse_iso_date
+from parcelflow.operators.pricing import max_numeric_shipment_id
+from parcelflow.sources.landed import split_records
 
 
 def one(spark, expr, value, dtype="string"):
@@ -38,3 +42,18 @@ def test_periods_and_weekdays(spark):
     assert one(spark, lambda c: period_label(period_start(c, "quarter"), "quarter"), d, "date") == "2024Q2"
     assert one(spark, lambda c: period_label(period_start(c, "month"), "month"), d, "date") == "2024-05"
     assert one(spark, weekday_name, d, "date") == "Friday"
+
+
+def test_a_line_break_at_the_end_is_no_timestamp_date_or_id(spark):
+    df = spark.createDataFrame([("2025-01-02T03:04:05\n", "2025-01-02\n", "SHP-00000009\n"), ("2025-01-02T03:04:05", "2025-01-02", "SHP-" + "0" * 120 + "7")], "ts string, d string, shipment_id string")
+    assert [(r[0] is None, r[1] is None) for r in df.select(parse_event_ts("ts"), parse_iso_date("d")).collect()] == [(True, True), (False, False)]
+    assert max_numeric_shipment_id(df).first()[0] == 7
+
+
+def test_nested_objects_stay_in_their_record_and_cut_payloads_fail(spark):
+    # made-up payloads
+    whole = spark.createDataFrame([('{"event_id":"a","meta":{"event_id":"inner"}}{"event_id":"b"}',)], "payload string")
+    assert len(whole.select(split_records(F.col("payload"))).first()[0]) == 2
+    cut = spark.createDataFrame([('{"event_id":"a"}{"event_id":',)], "payload string")
+    with pytest.raises(Exception, match="incomplete record"):
+        cut.select(split_records(F.col("payload"))).collect()

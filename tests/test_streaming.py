@@ -53,7 +53,7 @@ def test_dedupe_emits_once_and_first_attempt_is_corrected(spark):
 
     _land(spark, source, "obj-1", t0, [_record("e2", "S1", "2025-01-01T10:00:00"), _record("x", "S2", "2025-01-01T09:00:00", "FAILED_REFUSED")])
     step()
-    first = {r.shipment_id: (r.event_id, r.fda) for r in L.latest_from_changelog(spark, changelog, "shipment_id").collect()}
+    first = {r.shipment_id: (r.event_id, r.fda) for r in L.first_from_changelog(spark, changelog).collect()}
     assert first == {"S1": ("e2", 1), "S2": ("x", 0)}
 
     late = [
@@ -62,9 +62,18 @@ def test_dedupe_emits_once_and_first_attempt_is_corrected(spark):
     ]
     _land(spark, source, "obj-2", t0 + dt.timedelta(hours=5), late)
     step()
-    first = {r.shipment_id: (r.event_id, r.fda) for r in L.latest_from_changelog(spark, changelog, "shipment_id").collect()}
+    first = {r.shipment_id: (r.event_id, r.fda) for r in L.first_from_changelog(spark, changelog).collect()}
     assert first == {"S1": ("e1", 0), "S2": ("x", 0)}
     ids = sorted(r.event_id for r in spark.read.parquet(deduped).collect())
     assert ids == ["e1", "e2", "x"]
     kept = spark.read.parquet(deduped).where("event_id = 'e2'").collect()[0]
     assert kept.event_timestamp == "2025-01-01T10:00:00" and kept.arrival_ts == t0
+
+
+def test_an_attempt_after_its_state_expired_does_not_replace_the_first(spark):
+    log = f"{fresh_folder(spark, 'stream-test')}/first"
+    columns = "shipment_id string, event_id string, attempt_result string, fda_data_quality_flag boolean, fda int, first_attempt_date date, attempt_ts timestamp_ntz"
+    for batch, (event, result, day) in enumerate([("e1", "FAILED_REFUSED", 1), ("e2", "SUCCESS", 28)]):
+        ts = dt.datetime(2025, 1, day, 9)
+        L.changelog_sink(log)(spark.createDataFrame([("S1", event, result, False, batch, ts.date(), ts)], columns), batch)
+    assert [(r.event_id, r.fda) for r in L.first_from_changelog(spark, log).collect()] == [("e1", 0)]
