@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tokenizers import Tokenizer
 
-#: Words whose tokens a worker remembers at most.
-REMEMBERED = 500_000
-
-#: Letters up to U+024F are composed already and become lower case one by one, and apart from
-#: these controls everything there that Python counts as white space also is for the tokenizer.
-_UNUSUAL = re.compile("[\x1c-\x1fɐ-\U0010ffff]")
+from parcelflow.llm.textarrays import chunks
+from parcelflow.llm.word_tokens import WordTokens
 
 
 def read_tokenizer(path: str) -> str:
@@ -45,37 +42,6 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in visible else next(hidden)) for b in range(256)]
 
 
-#: First characters of the keys of special tokens and of pieces that the library has split. Words
-#: hold no white space, so neither can be taken for one.
-SPECIAL, PIECE = "\n", "\r"
-
-
-class Words:
-    """The pieces of a text, split at white space and in lower case, as the tokenizer sees them."""
-
-    def __init__(self, tokenizer: Tokenizer, special: Iterable[str]):
-        self.tokenizer = tokenizer
-        self.special = set(special)
-        self.marks = re.compile("(" + "|".join(map(re.escape, special)) + ")") if self.special else None
-
-    def split(self, text: str) -> list[str]:
-        if self.marks and self.marks.search(text):
-            parts = self.marks.split(text)
-            return [word for part in parts for word in ([SPECIAL + part] if part in self.special else self._plain(part))]
-        return self._plain(text)
-
-    def _plain(self, text: str) -> list[str]:
-        if not _UNUSUAL.search(text):
-            return text.lower().split()
-        plain = self.tokenizer.normalizer.normalize_str(text)
-        return [PIECE + piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain)]
-
-
-def stem_of(word: str) -> str:
-    """``word`` without a comma or full stop after its letters, which is always a token of its own."""
-    return word[:-1] if word[-1] in ",." and word[:-1].isalpha() else word
-
-
 class Encoder:
     def __init__(self, content: str):
         definition = json.loads(content)
@@ -85,11 +51,12 @@ class Encoder:
         self.ranks = {tuple(pair.split(" ") if isinstance(pair, str) else pair): rank for rank, pair in enumerate(model["merges"])}
         self.pattern = regex.compile(definition["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         special = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        self.words = Words(Tokenizer.from_str(content), special)
+        self.special = special
+        self.marks = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
+        self.library = Tokenizer.from_str(content)
         self.bytes = byte_symbols()
         self.joined = {pair for token in self.vocabulary if token not in special for pair in self._pairs(token)}
-        self.known: dict[str, list[int]] = {}
-        self._special = {SPECIAL + text: [number] for text, number in special.items()}
+        self.known = WordTokens(self.encode_words, special)
 
     def _symbols(self, token: str) -> list[str]:
         if not token.endswith(self.end) or token == self.end:
@@ -99,14 +66,12 @@ class Encoder:
         return symbols
 
     def _pairs(self, token: str) -> Iterator[tuple[str, str]]:
-        symbols = self._symbols(token)
-        return zip(symbols, symbols[1:], strict=False)
+        return pairwise(self._symbols(token))
 
-    def _merged(self, fragment: str) -> list[int]:
+    def _merged(self, parts: list[str]) -> list[int]:
         """Join the neighbours of the lowest rank, the first of equals, until none can be joined."""
-        parts, never = self._symbols(fragment), len(self.ranks)
-        rank = self.ranks.get
-        ranks = [rank(pair, never) for pair in zip(parts, parts[1:], strict=False)]
+        never, rank = len(self.ranks), self.ranks.get
+        ranks = [rank(pair, never) for pair in pairwise(parts)]
         while ranks:
             low = min(ranks)
             if low == never:
@@ -120,46 +85,47 @@ class Encoder:
                 ranks[at] = rank((parts[at], parts[at + 1]), never)
         return [self.vocabulary[part] for part in parts]
 
-    def _fragments(self, piece: str) -> list[str]:
-        """``piece`` cut wherever two neighbours are part of no token; its last symbol has the mark of
-        word ends."""
-        symbols = self._symbols(piece)
-        cuts = [k for k, pair in enumerate(zip(symbols, symbols[1:], strict=False), 1) if pair not in self.joined]
-        return ["".join(symbols[a:b]) for a, b in zip([0, *cuts], [*cuts, len(symbols)], strict=True)]
-
-    def _word(self, word: str) -> list[int]:
-        out: list[int] = []
-        if word[0] == PIECE:
-            pieces = [word[1:]]
-        elif word.isascii() and word.isprintable():  # such bytes stand for themselves
-            pieces = self.pattern.findall(word)
+    def _fragments(self, piece: str) -> Iterator[list[str]]:
+        """The symbols of ``piece``, cut wherever two neighbours are part of no token; the last one has
+        the mark of word ends."""
+        symbols, start = self._symbols(piece), 0
+        joined = self.joined
+        for k, pair in enumerate(pairwise(symbols), 1):
+            if pair not in joined:
+                yield symbols[start:k]
+                start = k
+        yield symbols[start:]
+
+    def _plain(self, word: str) -> list[int]:
+        """The tokens of a word without special tokens."""
+        if word.isascii():
+            plain = word.lower()
+            pieces = [plain] if plain.isalpha() else self.pattern.findall(plain)
         else:
-            pieces = ["".join([self.bytes[b] for b in piece.encode()]) for piece in self.pattern.findall(word)]
+            pieces = self.pattern.findall(self.library.normalizer.normalize_str(word))
+        out: list[int] = []
         for piece in pieces:
+            if not (piece.isascii() and piece.isprintable()):  # such bytes stand for themselves
+                piece = "".join([self.bytes[b] for b in piece.encode()])
             for fragment in self._fragments(piece + self.end):
                 out += self._merged(fragment)
         return out
 
-    def encode(self, text: str) -> list[int]:
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        if not self.known:
-            self.known.update(self._special)
-        out: list[int] = []
-        known = self.known
-        for word in self.words.split(text):
-            ids = known.get(word)
-            if ids is None:
-                stem = stem_of(word)
-                ids = known.get(stem)
-                if ids is None:
-                    ids = known[stem] = self._word(stem)
-                if stem is not word:
-                    out += ids
-                    ids = known.get(word[-1]) or known.setdefault(word[-1], self._word(word[-1]))
-            out += ids
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """The tokens of each word; words hold no ASCII white space."""
+        out = []
+        for word in words:
+            if self.marks and self.marks.search(word):
+                parts = self.marks.split(word)
+                out.append([t for part in parts for t in ([self.special[part]] if part in self.special else self._plain(part))])
+            else:
+                out.append(self._plain(word))
         return out
 
+    def encode(self, text: str) -> list[int]:
+        found = [self.known.of(texts)[0] for texts in chunks(pa.array([text]))]
+        return np.concatenate(found).tolist()
+
 
 @lru_cache(maxsize=2)
 def encoder(content: str) -> Encoder:
@@ -181,13 +147,12 @@ def encoded(docs: DataFrame, tokenizer: str, text: str = "text", out: str = "tok
     shared, at, names = docs.sparkSession.sparkContext.broadcast(tokenizer), docs.columns.index(text), schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(shared.value).encode
-        for whole in batches:
-            for first in range(0, whole.num_rows, 256):
-                batch = whole.slice(first, 256)
-                ids = [np.array(encode(value), np.int32) if value else np.zeros(0, np.int32) for value in batch.column(at).to_pylist()]
-                offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(offsets, np.concatenate(ids))], names)
+        known = encoder(shared.value).known
+        for batch in batches:
+            for texts in chunks(batch.column(at)):
+                tokens, bounds = known.of(texts)
+                rows = batch.slice(texts.first, len(bounds) - 1)
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.ListArray.from_arrays(bounds.astype(np.int32), tokens)], names)
 
     return docs.mapInArrow(run, schema)
 

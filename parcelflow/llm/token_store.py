@@ -14,10 +14,12 @@ text.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from parcelflow.llm.bpe import PIECE, REMEMBERED, SPECIAL, Words, stem_of
 from parcelflow.llm.stored import stored
+from parcelflow.llm.textarrays import Texts, chunks
+from parcelflow.llm.word_tokens import WordTokens
 
 END = 2
 SHARD_TOKENS = 1 << 21
@@ -54,11 +57,11 @@ class WaveletMatrix:
         planes, zeros = np.zeros((depth, width), np.uint8), np.zeros(depth, np.int64)
         current = tokens.astype(np.uint16 if depth <= 16 else np.uint32)
         for level in range(depth):
-            bits = (current >> (depth - 1 - level) & 1).astype(bool)
+            bits = (current & (1 << (depth - 1 - level))).astype(bool)
             planes[level, : -(-n // 8)] = np.packbits(bits, bitorder="little")
-            low = current[~bits]
+            low = np.compress(~bits, current)
             zeros[level] = len(low)
-            current = np.concatenate([low, current[bits]])
+            current = np.concatenate([low, np.compress(bits, current)])
         blocks = np.bitwise_count(planes).reshape(depth, -1, BLOCK // 8).sum(axis=2, dtype=np.uint32)
         return cls(n, zeros, planes, (np.cumsum(blocks, axis=1) - blocks).astype(np.uint32))
 
@@ -122,52 +125,42 @@ class WaveletMatrix:
         for level in range(len(self.zeros) - 1, -1, -1):
             bits = np.unpackbits(self.planes[level], count=self.size, bitorder="little").astype(bool)
             above = np.empty_like(current)
-            above[~bits] = current[: self.zeros[level]]
-            above[bits] = current[self.zeros[level] :] | (1 << (len(self.zeros) - 1 - level))
+            above[np.flatnonzero(~bits)] = current[: self.zeros[level]]
+            above[np.flatnonzero(bits)] = current[self.zeros[level] :] | (1 << (len(self.zeros) - 1 - level))
             current = above
         return current
 
 
-class LibraryEncoder:
-    """The ``tokenizers`` library, asked once for each different word."""
-
-    def __init__(self, content: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.words = Words(self.tokenizer, [t.content for t in self.tokenizer.get_added_tokens_decoder().values()])
-        self.known: dict[str, list[int]] = {}
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known = self.known
-        split = [self.words.split(text) if text else [] for text in texts]
-        # Words of unusual texts may be split differently alone, so such texts are encoded whole.
-        # So are texts in which a special token's string only appears in lower case.
-        marks = self.words.marks
-        whole = {k for k, words in enumerate(split) if any(w[0] in (PIECE, SPECIAL) for w in words) or (words and marks and marks.search(texts[k].lower()))}
-        unseen = {w for w in set().union(*(words for k, words in enumerate(split) if k not in whole)) if w not in known}
-        new = [w for w in {stem_of(w) for w in unseen} | {",", "."} if w not in known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[word] = found.ids
-        marked = {w: known[w[:-1]] + known[w[-1]] for w in unseen if w not in known}
-        out = []
-        for k, words in enumerate(split):
-            ids: list[int] = []
-            if k in whole:
-                ids = self.tokenizer.encode(texts[k], add_special_tokens=False).ids
-            else:
-                for word in words:
-                    ids += known.get(word) or marked[word]
-            out.append(np.array([*ids, END], np.uint32))
-        return out
+@lru_cache(maxsize=1)
+def library_tokens(content: str) -> WordTokens:
+    """Tokens by the ``tokenizers`` library, which is asked for new words only; a worker keeps them."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
+    tokenizer = Tokenizer.from_str(content)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
 
+    suffix = json.loads(content)["model"]["end_of_word_suffix"]
+    last = np.zeros(tokenizer.get_vocab_size(), bool)
+    last[[number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
-@lru_cache(maxsize=1)
-def library_encoder(content: str) -> LibraryEncoder:
-    return LibraryEncoder(content)
+    def encode(words: list[str]) -> list[list[int]]:
+        # A word of letters has one token that ends a word, its last, so many are encoded as one text.
+        simple = [word.isascii() and word.isalpha() for word in words]
+        joined, rest = list(compress(words, simple)), [word for word, one in zip(words, simple, strict=True) if not one]
+        texts = [" ".join(joined[k : k + 1000]) for k in range(0, len(joined), 1000)]
+        ids = [t for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False) for t in found.ids]
+        ends = (np.flatnonzero(last[ids]) + 1).tolist() if ids else []
+        of_joined = (ids[a:b] for a, b in zip([0, *ends], ends, strict=False))
+        of_rest = iter(tokenizer.encode_batch_fast(rest, add_special_tokens=False))
+        return [next(of_joined) if one else next(of_rest).ids for one in simple]
+
+    return WordTokens(encode, [token.content for token in tokenizer.get_added_tokens_decoder().values()])
+
+
+def ended_documents(texts: Texts, known: WordTokens) -> list[np.ndarray]:
+    """The tokens of each text and the end token."""
+    tokens, bounds = known.of(texts)
+    return np.split(np.insert(tokens, bounds[1:], END), bounds[1:-1] + np.arange(1, len(bounds) - 1))
 
 
 def write_shards(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -192,9 +185,9 @@ def write_shards(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in values.values()], list(values))
 
         for whole in batches:
-            for first in range(0, whole.num_rows, 512):
-                batch = whole.slice(first, 512)
-                for number, ids in zip(batch.column(0).to_pylist(), library_encoder(shared.value).encode(batch.column(1).to_pylist()), strict=True):
+            for texts in chunks(whole.column(1)):
+                documents = ended_documents(texts, library_tokens(shared.value))
+                for number, ids in zip(whole.column(0).slice(texts.first, len(documents)).to_pylist(), documents, strict=True):
                     if tokens and size + len(ids) > SHARD_TOKENS:
                         yield row()
                         shard, size, keys, tokens = shard + 1, 0, [], []

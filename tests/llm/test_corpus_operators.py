@@ -8,10 +8,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from parcelflow.llm import bpe, decontamination, language_id, near_duplicates, personal_data, quality_classifier, quality_rules, secrets, token_store, toxicity
+from parcelflow.llm.textarrays import chunks
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -82,10 +84,11 @@ ODD_TEXTS = ["Hello,  world's 123 <|endoftext|>x", "<|endofText|>", "é ẞ İ 
 
 
 def test_tokens_equal_the_library(tokenizer):
-    library, own, stored = Tokenizer.from_str(tokenizer), bpe.Encoder(tokenizer), token_store.LibraryEncoder(tokenizer)
+    library, own, stored = Tokenizer.from_str(tokenizer), bpe.Encoder(tokenizer), token_store.library_tokens(tokenizer)
     want = [library.encode(t, add_special_tokens=False).ids for t in ODD_TEXTS]
     assert [own.encode(t) for t in ODD_TEXTS] == want
-    assert [ids.tolist() for ids in stored.encode(ODD_TEXTS)] == [[*ids, token_store.END] for ids in want]
+    ended = [ids for texts in chunks(pa.array(ODD_TEXTS)) for ids in token_store.ended_documents(texts, stored)]
+    assert [ids.tolist() for ids in ended] == [[*ids, token_store.END] for ids in want]
 
 
 @pytest.mark.parametrize("n, top", [(0, 5), (1, 1), (1500, 9), (1025, 70_000)])
