@@ -1,12 +1,13 @@
 """Quality rules whose cutoffs are proven on labelled documents.
 
-Each rule rejects documents whose value of one measure lies above a cutoff. The cutoffs come from
-the labels: of the documents labelled good, a rule may reject at most its share of ``LIMIT``, and
-an exact binomial test has to show this at its share of the level ``ERROR``. Each stratum (by
-default a language) has its own cutoffs. In a stratum, a rule tests its cutoffs from the mildest
-on and stops at the first that fails, which needs no further correction; the level and the limit
-are divided among the rules, and the level also among the strata. A stratum with too few labels
-proves nothing, so there the rules reject nothing.
+Each rule rejects documents whose value of one measure lies above a cutoff. All cutoffs move
+together along one path from mild to strict, each in proportion to its rule's scale, so a document
+has one severity: its largest value in units of these scales. How far a stratum (by default a
+language) goes comes from the labels: of the documents labelled good, all rules together may reject
+at most ``LIMIT``, and an exact binomial test has to show this. The test goes from the mildest
+cutoffs on and stops at the first that fail, which needs no further correction; only the level
+``ERROR`` is divided among the strata. With four strata, 217 good documents suffice. A stratum with
+too few proves nothing, so there the rules reject nothing.
 
 Two fixed rules come before: a document needs 20 words, and at most 30% of its words may lie in
 repeated windows of eight words. NULL and empty texts have no words and fail. A NULL stratum is a
@@ -28,13 +29,15 @@ from parcelflow.llm.textarrays import SPACED, Texts, Words, chunks, find_words,
 
 #: Share of good documents that all rules together may reject in a stratum.
 LIMIT = 0.02
-#: Probability that any cutoff breaks its limit.
+#: Probability that any stratum breaks its limit.
 ERROR = 0.05
 LEAST_WORDS = 20
 MOST_REPEATED = 30
 WINDOW = 8
-#: Cutoffs are multiples of this step.
+#: Cutoffs on severity are multiples of this step.
 STEP = 0.01
+#: Higher severities count as this one, which shares of a whole never exceed.
+MOST_SEVERE = 25
 
 _BYTES = np.arange(256)
 _FIRST_BYTE = (_BYTES & 0xC0) != 0x80
@@ -110,13 +113,14 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(*kept, F.col(text)).mapInArrow(_counted, schema)
 
 
-#: Each rule's measure is the share of the first count in the second, from 0 for harmless texts.
+#: Each rule's measure is the share of the first count in the second, from 0 for harmless texts. The
+#: third value is its scale: a share that is about equally suspicious for all rules.
 RULES = {
-    "symbols": ("n_symbols", "word_chars"),
-    "repeated_words": ("n_repeat_words", "n_words"),
-    "repeated_lines": ("n_dup_lines", "n_lines"),
-    "capitals": ("n_capitals", "n_letters"),
-    "marks": ("n_marks", "n_words"),
+    "symbols": ("n_symbols", "word_chars", 0.04),
+    "repeated_words": ("n_repeat_words", "n_words", 0.3),
+    "repeated_lines": ("n_dup_lines", "n_lines", 0.5),
+    "capitals": ("n_capitals", "n_letters", 0.5),
+    "marks": ("n_marks", "n_words", 0.3),
 }
 
 
@@ -144,40 +148,36 @@ def at_most(rejected: int, good: int, limit: float, level: float) -> bool:
     return rejected < good and _incomplete_beta(good - rejected, rejected + 1, 1 - limit) <= level
 
 
-def proven_cutoffs(counts: dict[tuple[str | None, str], dict[int, int]], strata: int, limit: float = LIMIT, error: float = ERROR) -> dict[tuple[str | None, str], int]:
-    """Per stratum and rule the lowest proven cutoff, in steps.
+def proven_cutoffs(counts: dict[str | None, dict[int, int]], limit: float = LIMIT, error: float = ERROR) -> dict[str | None, int]:
+    """Per stratum the lowest proven cutoff on severity, in steps.
 
-    ``counts`` has the number of good documents by measure, in steps, for each stratum and rule.
+    ``counts`` has the number of good documents by severity, in steps, for each stratum.
     """
     out = {}
-    for key, by_step in counts.items():
+    for stratum, by_step in counts.items():
         good, above = sum(by_step.values()), 0
         for step in sorted(by_step, reverse=True):
-            if not at_most(above, good, limit / len(RULES), error / len(RULES) / strata):
+            if not at_most(above, good, limit, error / len(counts)):
                 break
-            out[key] = step
+            out[stratum] = step
             above += by_step[step]
     return out
 
 
 def judged(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
     """Per document ``doc_id``, ``COUNTS``, ``base_failed`` and ``kept``."""
-    steps = F.array(*(
-        F.struct(F.lit(name).alias("rule"), F.ceil(F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0)) / STEP).cast("int").alias("step"))
-        for name, (part, whole) in RULES.items()
-    ))
-    counted = stored(text_counts(docs.select("doc_id", F.col(stratum).alias("stratum"), "text")).withColumn("steps", steps), "text-counts")
+    severity = F.greatest(*(F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0)) / scale for part, whole, scale in RULES.values()))
+    step = F.ceil(F.least(severity, F.lit(float(MOST_SEVERE))) / STEP).cast("int")
+    counted = stored(text_counts(docs.select("doc_id", F.col(stratum).alias("stratum"), "text")).withColumn("step", step), "text-counts")
     base_failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MOST_REPEATED)
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
-    seen = counted.where(~base_failed).join(good, "doc_id", "left_semi").select("stratum", F.inline("steps")).groupBy("stratum", "rule", "step").count()
-    counts: dict[tuple[str | None, str], dict[int, int]] = {}
-    for stratum_name, rule, step, n in seen.toLocalIterator():  # at most 1 / STEP rows for nearly every stratum and rule
-        counts.setdefault((stratum_name, rule), {})[step] = n
-    cutoffs = proven_cutoffs(counts, len({s for s, _ in counts}) or 1)
-    cut = docs.sparkSession.createDataFrame([(s, r, c) for (s, r), c in cutoffs.items()], "stratum string, rule string, cutoff int")
-    per_stratum = cut.groupBy(F.col("stratum").alias("_stratum")).agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
-    broken = F.exists("steps", lambda s: F.coalesce(s["step"] > F.col("cutoffs")[s["rule"]], F.lit(False)))
-    return counted.join(per_stratum, F.col("stratum").eqNullSafe(F.col("_stratum")), "left").select(
+    seen = counted.where(~base_failed).join(good, "doc_id", "left_semi").groupBy("stratum", "step").count()
+    counts: dict[str | None, dict[int, int]] = {}
+    for stratum_name, at, n in seen.toLocalIterator():  # at most MOST_SEVERE / STEP rows for each stratum
+        counts.setdefault(stratum_name, {})[at] = n
+    cutoffs = docs.sparkSession.createDataFrame(list(proven_cutoffs(counts).items()), "_stratum string, cutoff int")
+    broken = F.coalesce(F.col("step") > F.col("cutoff"), F.lit(False))
+    return counted.join(F.broadcast(cutoffs), F.col("stratum").eqNullSafe(F.col("_stratum")), "left").select(
         "doc_id", *COUNTS, base_failed.alias("base_failed"), (~base_failed & ~broken).alias("kept"),
     )
 

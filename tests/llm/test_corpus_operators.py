@@ -117,6 +117,17 @@ def test_quality_counts_and_proven_cutoffs(spark):
     assert quality_rules.at_most(0, 299, 0.01, 0.05) and not quality_rules.at_most(0, 298, 0.01, 0.05)
 
 
+def test_few_labels_prove_cutoffs_in_every_language(spark):
+    rows = [(k, " ".join(_words(k, 25)), ("de", "fr")[k % 2], "s") for k in range(400)]
+    # The texts full of signs are made up for the test.
+    rows += [(k, " ".join([*_words(k, 25), "#$%" * 9]), lang, "s") for k, lang in ((400, "de"), (401, "fr"), (402, "es"))]
+    labels = spark.createDataFrame([(k, 1) for k in range(400)], "doc_id long, quality int")
+    report = quality_rules.quality_report(spark.createDataFrame(rows, DOCS), labels)
+    # Without any labels, Spanish texts are all kept.
+    assert [r.doc_id for r in report.where("NOT kept").orderBy("doc_id").collect()] == [400, 401]
+    assert quality_rules.proven_cutoffs({lang: {0: 217} for lang in "abcd"}) == dict.fromkeys("abcd", 0)
+
+
 def test_labellers_agree_on_bad_texts():
     good = quality_classifier.vote_probabilities({"000000": 900, "100000": 50, "011000": 50})
     assert good["000000"] > 0.9 and max(good["100000"], good["011000"]) < 0.5
