@@ -3,7 +3,7 @@
 Labels mark whole documents, so the words are labelled first: in a toxic document, a word is toxic
 if it or its first letters occur in toxic documents far more often than chance explains, and in
 many different contexts. These counts cover up to ``LABELS`` labelled documents, in a fixed number
-of hash buckets. The field then has two states for each word, clean and toxic. Its few weights are
+of hash buckets; copies and near copies with the same label count as one document. The field then has two states for each word, clean and toxic. Its few weights are
 fitted to the labelled words of a bounded sample of documents.
 
 For each text, forward and backward passes give the probability of every word to be toxic. The
@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from parcelflow.llm.language_id import in_fold
-from parcelflow.llm.textarrays import ALPHANUMERIC, Texts, Words, chunks, find_words, lowered, mixed, range_hashes
+from parcelflow.llm.stored import stored
+from parcelflow.llm.textarrays import ALPHANUMERIC, Texts, Words, chunks, find_words, lowered, mixed, range_hashes, window_hashes
 
 BUCKETS = 1 << 21
 #: Bytes that make a word's features: its stems of these lengths, or all of it if it is no longer.
@@ -37,9 +38,9 @@ STEMS = (4, 5, 6, 7, 8, 10, 12)
 LEAST_DOCUMENTS = 5
 #: Standard deviations by which toxic documents must hold a feature more often than by chance.
 SURPRISE = 5
-#: Share of a toxic word's uses that must have a context of their own. Copies of one toxic document
-#: repeat all its words, also the harmless ones, but always in the same context.
-LEAST_VARIETY = 0.3
+#: Near copies share one of BANDS pairs of smallest hashes of their windows of WINDOW words.
+BANDS = 6
+WINDOW = 5
 #: Labels that are learnt from, about; of more labels an even sample by key is taken.
 LABELS = 500_000
 #: Documents of each label, of at most SAMPLE_CHARS characters, that the field is fitted to.
@@ -117,16 +118,21 @@ def _contexts(found: np.ndarray):
     return run
 
 
-def _in_many_contexts(toxic: DataFrame, found: np.ndarray) -> np.ndarray:
-    """Those ``found`` buckets whose words stand between different words nearly every time."""
-    uses = toxic.mapInArrow(_contexts(found), "bucket bigint, context bigint").groupBy("bucket", "context").agg(F.count("*").alias("n"))
-    varied = uses.groupBy("bucket").agg(F.count("*").alias("contexts"), F.sum("n").alias("uses"))
-    kept = varied.where((F.col("contexts") >= LEAST_DOCUMENTS) & (F.col("contexts") >= F.col("uses") * LEAST_VARIETY)).toArrow()
-    out = np.zeros(BUCKETS, bool)
-    out[np.asarray(kept["bucket"])] = True
+def _numbers_of_contexts(toxic: DataFrame, found: np.ndarray) -> np.ndarray:
+    """For each ``found`` bucket the number of different contexts of its words."""
+    uses = toxic.mapInArrow(_contexts(found), "bucket bigint, context bigint").distinct()
+    counted = uses.groupBy("bucket").agg(F.count("*").alias("contexts")).toArrow()
+    out = np.zeros(BUCKETS, np.int64)
+    out[np.asarray(counted["bucket"])] = np.asarray(counted["contexts"])
     return out
 
 
+def _surely_toxic(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
+    both = toxic + clean
+    surprise = (toxic - both * share) / np.sqrt(both * share + 1)
+    return np.where((surprise > SURPRISE) & (toxic > both * (1 + share) / 2), np.minimum(surprise / 10, 1), 0).astype(np.float32)
+
+
 def bucket_toxicity(labelled: DataFrame) -> np.ndarray:
     """For each bucket 0, or from 0 to 1 how surely it stands for toxic words."""
     texts = labelled.where("toxic = 1").select("text")
@@ -135,11 +141,10 @@ def bucket_toxicity(labelled: DataFrame) -> np.ndarray:
         return np.zeros(BUCKETS, np.float32)
     # Harmless documents are asked only for the buckets that matter.
     clean, n_clean = _held_by(labelled.where("toxic = 0").select("text"), toxic > 0)
-    both, share = toxic + clean, n_toxic / (n_toxic + n_clean)
-    surprise = (toxic - both * share) / np.sqrt(both * share + 1)
-    out = np.where((surprise > SURPRISE) & (toxic > both * (1 + share) / 2), np.minimum(surprise / 10, 1), 0).astype(np.float32)
-    out[~_in_many_contexts(texts, out > 0)] = 0
-    return out
+    share = n_toxic / (n_toxic + n_clean)
+    # A passage that many toxic documents quote says no more about its words than one document.
+    contexts = _numbers_of_contexts(texts, _surely_toxic(toxic, clean, share) > 0)
+    return _surely_toxic(np.minimum(toxic, contexts), clean, share)
 
 
 def evidence(features: np.ndarray, toxicity: np.ndarray) -> np.ndarray:
@@ -232,12 +237,48 @@ def fit_field(sample: pa.Table, toxicity: np.ndarray) -> Field:
     return Field(toxicity, values[: len(weights)], values[len(weights) :])
 
 
+def _with_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of a text's hash, its label and its bands, from rows that end with the text."""
+    for batch in batches:
+        for texts in chunks(batch.column(2)):
+            words = find_words(texts, ALPHANUMERIC)
+            rows = batch.slice(texts.first, len(texts.offsets) - 1)
+            bands = np.tile(np.asarray(rows.column(0)).view(np.uint64), (BANDS, 1))  # stays so for short texts
+            long = np.diff(words.of_text) >= WINDOW
+            if long.any():
+                windows = window_hashes(range_hashes(lowered(texts.data), words.starts, words.ends), WINDOW)
+                text = np.repeat(np.arange(len(long)), np.diff(words.of_text))
+                across = text[: len(windows)] != text[WINDOW - 1 :]
+                for k in range(BANDS):
+                    for half in (2 * k, 2 * k + 1):
+                        values = mixed(windows * np.uint64(2 * half + 3))
+                        values[across] = np.iinfo(np.uint64).max
+                        lowest = np.minimum.reduceat(values, words.of_text[:-1][long])
+                        bands[k, long] = lowest if half % 2 == 0 else mixed(bands[k, long] * np.uint64(3) + lowest)
+            yield pa.RecordBatch.from_arrays([*rows.columns[:2], *(pa.array(b.view(np.int64)) for b in bands)], ["_hash", "toxic", *(f"band_{k}" for k in range(BANDS))])
+
+
+def distinct_labelled(labelled: DataFrame) -> DataFrame:
+    """One row (text, toxic) for each group of near copies with the same label, from rows of ``text`` and ``toxic``.
+
+    Copies with different labels count as toxic.
+    """
+    names = [f"band_{k}" for k in range(BANDS)]
+    hashed = labelled.select(F.xxhash64("text").alias("_hash"), "toxic", "text")
+    left = hashed.mapInArrow(_with_bands, ", ".join(f"{c} bigint" for c in ("_hash", "toxic", *names))).groupBy("_hash", *names).agg(F.max("toxic").alias("toxic"))
+    for k, name in enumerate(names):
+        left = left.groupBy("toxic", name).agg(F.min(F.struct(*names[k + 1 :], "_hash")).alias("_one")).select("toxic", "_one.*")
+    texts = labelled.select("text", F.xxhash64("text").alias("_hash")).join(F.broadcast(left), "_hash")
+    return texts.dropDuplicates(["_hash"]).select("text", "toxic")
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> Field:
     marks = labels.groupBy(key).agg(F.max("toxic").cast("long").alias("_toxic")).where("_toxic IN (0, 1)")
     # A bounded number of labels fits into every executor, so no text has to be shuffled.
     share = min(1.0, LABELS / max(1, marks.count()))
     used = marks.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
-    labelled = docs.select(key, text).where(F.col(text).isNotNull()).join(F.broadcast(used), key).select(F.col(text).alias("text"), F.col("_toxic").alias("toxic"))
+    every = docs.select(key, text).where(F.col(text).isNotNull()).join(F.broadcast(used), key).select(F.col(text).alias("text"), F.col("_toxic").alias("toxic"))
+    labelled = stored(distinct_labelled(every), "labelled-texts")
     short = labelled.where(F.char_length("text") <= SAMPLE_CHARS)
     sampled = [short.where(F.col("toxic") == label).orderBy(F.xxhash64("text"), "text").limit(SAMPLE) for label in (0, 1)]
     return fit_field(sampled[0].union(sampled[1]).toArrow(), bucket_toxicity(labelled))

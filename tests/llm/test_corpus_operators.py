@@ -144,6 +144,18 @@ def test_toxic_words_are_learnt_with_their_places(spark):
     assert [tuple(s) for s in got[0].toxic_spans] == [(6, 13)]
 
 
+def test_copies_of_a_toxic_text_hide_no_toxic_words(spark):
+    # "grumbak" is a made-up insult.
+    texts = [" ".join([*_words(k, 15), *(["grumbak"] if k % 5 == 0 else []), *_words(k + 999, 15)]) for k in range(200)]
+    harmless = _words(5000, 60)
+    copied = [*harmless[:30], "grumbak", *harmless[30:]]
+    texts += [" ".join(copied)] * 200 + [" ".join([*copied[:k], f"w{k}", *copied[k + 1 :]]) for k in range(61) if k != 30]
+    labels = spark.createDataFrame([(k, int(k % 5 == 0 or k >= 200)) for k in range(len(texts))], "doc_id long, toxic int")
+    field = toxicity.learn_toxicity(_docs(spark, texts), labels)
+    got = toxicity.with_toxicity(_docs(spark, [" ".join(copied), texts[0], " ".join(harmless)]), field).orderBy("doc_id").collect()
+    assert [r.toxicity >= toxicity.THRESHOLD for r in got] == [True, True, False]
+
+
 def test_empty_tables(spark, tokenizer):
     none = _docs(spark, ["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
