@@ -80,7 +80,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", out: str = "personal
     """Add ``out``: spans (kind, start, end, value, score), by kind in the order of ``KINDS``, then
     start. A column of that name is replaced."""
     whole = F.coalesce(F.col(text), F.lit(""))
-    return docs.withColumn(out, F.concat(*(spans(whole, k.name, k.pattern, k.needs, k.scored) for k in KINDS)))
+    return docs.withColumn(out, F.concat(*(spans(whole, k.name, k.pattern, k.needs, k.scored, CONTEXT) for k in KINDS)))
 
 
 def redact_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -90,7 +90,7 @@ def redact_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     stays as it is.
     """
     for kind in KINDS:
-        docs = docs.withColumn(text, F.when(F.col(text).rlike(kind.needs), replaced(F.col(text), kind.pattern, kind.scored, f"[{kind.name.upper()}]")).otherwise(F.col(text)))
+        docs = docs.withColumn(text, F.when(F.col(text).rlike(kind.needs), replaced(F.col(text), kind.pattern, kind.scored, f"[{kind.name.upper()}]", CONTEXT)).otherwise(F.col(text)))
     return docs
 
 

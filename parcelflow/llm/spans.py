@@ -10,24 +10,39 @@ from pyspark.sql import functions as F
 SPAN = "struct<kind:string,start:int,end:int,value:string,score:double>"
 
 
-def spans(text: Column, kind: str, pattern: str, needs: str, score: Callable[[Column, Column], Column]) -> Column:
+#: Characters that every match has at least where ``context`` is asked for.
+SHORTEST = 5
+
+
+def _pieces(text: Column, pattern: str, score: Callable[[Column, Column], Column], context: int) -> Column:
+    """The text as an array of (gap, value, score): what lies before each match, and the match. The
+    last value is NULL."""
+    back = -(-context // SHORTEST)
+
+    def piece(both: Column, gap: Column, at: Column) -> Column:
+        value = F.get(both["values"], at)
+        before = gap
+        if back:
+            first, n = F.greatest(at - back, F.lit(0)) + 1, F.least(at, F.lit(back))
+            earlier = F.zip_with(F.slice(both["gaps"], first, n), F.slice(both["values"], first, n), lambda g, v: F.concat(g, v))
+            before = F.when((at == 0) | (F.char_length(gap) >= context), gap).otherwise(F.concat(F.array_join(earlier, ""), gap))
+        return F.struct(gap.alias("gap"), value.alias("value"), F.when(value.isNotNull(), score(value, before)).alias("score"))
+
+    # In an array of one, the text is searched once and not again for each match.
+    once = F.array(F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values")))
+    return F.flatten(F.transform(once, lambda both: F.transform(both["gaps"], lambda gap, at: piece(both, gap, at))))
+
+
+def spans(text: Column, kind: str, pattern: str, needs: str, score: Callable[[Column, Column], Column], context: int = 0) -> Column:
     """Leftmost non-overlapping matches of ``pattern`` as an array of ``SPAN``.
 
     ``needs`` is a cheap pattern that occurs in every match; a text without it is skipped.
-    ``score`` gets a match and the text between it and the match before; a match with a NULL
-    score is dropped. Positions count code points from 0, ends are exclusive. Splitting a text
+    ``score`` gets a match and the text before it, of which at least the last ``context`` characters
+    are there; a match with a NULL score is dropped. Positions count code points from 0, ends are exclusive. Splitting a text
     at its matches gives what lies between them, so the lengths of both add up to positions.
     """
-    between = F.split(text, pattern, -1)
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    steps = F.zip_with(between, found, lambda gap, value: F.struct(
-        F.char_length(gap).alias("gap"),
-        value.alias("value"),
-        F.when(value.isNotNull(), score(value, gap)).alias("score"),
-    ))
-
     def add(state: Column, step: Column) -> Column:
-        start = state["at"] + step["gap"]
+        start = state["at"] + F.char_length(step["gap"])
         end = start + F.coalesce(F.char_length(step["value"]), F.lit(0))
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), step["value"].alias("value"), step["score"].alias("score"))
         return F.struct(
@@ -36,16 +51,14 @@ def spans(text: Column, kind: str, pattern: str, needs: str, score: Callable[[Co
         )
 
     nothing = F.array().cast(f"array<{SPAN}>")
-    found_spans = F.aggregate(steps, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add, lambda state: state["spans"])
+    found_spans = F.aggregate(_pieces(text, pattern, score, context), F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add, lambda state: state["spans"])
     return F.when(text.rlike(needs), found_spans).otherwise(nothing)
 
 
-def replaced(text: Column, pattern: str, score: Callable[[Column, Column], Column], by: str) -> Column:
+def replaced(text: Column, pattern: str, score: Callable[[Column, Column], Column], by: str, context: int = 0) -> Column:
     """``text`` with the matches that ``spans`` would return replaced by ``by``."""
-    between = F.split(text, pattern, -1)
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return F.array_join(F.zip_with(between, found, lambda gap, value: F.concat(
-        gap, F.when(value.isNull(), "").when(score(value, gap).isNull(), value).otherwise(by),
+    return F.array_join(F.transform(_pieces(text, pattern, score, context), lambda p: F.concat(
+        p["gap"], F.when(p["value"].isNull(), "").when(p["score"].isNull(), p["value"]).otherwise(by),
     )), "")
 
 

@@ -31,11 +31,18 @@ def test_personal_data_is_found_and_redacted(spark):
     # Addresses and numbers are made up for the test.
     texts = ["é mail a@b.c_d@e.f", "1.2.3.4 and 1.2.3.400", "4111 1111 1111 1111 but 4111-1111-1111-1112", "DE89370400440532013000", "ssn 123-45-6789 then 123-45-6789 x", None, ""]
     got = {r.doc_id: r.spans for r in personal_data.personal_data_report(_docs(spark, texts)).collect()}
-    assert got == {0: "email:7:12,email:12:18", 1: "ip:0:7", 2: "card:0:19", 3: "iban:0:22", 4: "national_id:4:15", 5: "", 6: ""}
+    assert got == {0: "email:7:12,email:12:18", 1: "ip:0:7", 2: "card:0:19", 3: "iban:0:22", 4: "national_id:4:15,national_id:21:32", 5: "", 6: ""}
     redacted = [r.text for r in personal_data.redact_personal_data(_docs(spark, texts)).orderBy("doc_id").collect()]
     assert redacted[:2] == ["é mail [EMAIL][EMAIL]", "[IP] and 1.2.3.400"] and redacted[5:] == [None, ""]
 
 
+def test_one_heading_word_counts_for_all_numbers_near_it(spark):
+    # The numbers are made up for the test.
+    texts = ["ssn: 123-45-6789, 123-45-6780, 123-45-6781, " + "x" * 30 + " 123-45-6782", "123-45-6789 ssn 123-45-6780"]
+    redacted = [r.text for r in personal_data.redact_personal_data(_docs(spark, texts)).orderBy("doc_id").collect()]
+    assert redacted == ["ssn: [NATIONAL_ID], [NATIONAL_ID], [NATIONAL_ID], " + "x" * 30 + " 123-45-6782", "123-45-6789 ssn [NATIONAL_ID]"]
+
+
 def test_copied_secrets_are_told_from_live_ones(spark):
     # The credentials are made up for the test.
     texts = [*["token = abcdef123"] * 4, "PassWord: zyxwvu987", "password=token: abcdefg", None]
