@@ -26,6 +26,9 @@ CONTEXT = 40
 
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9][0-9]?)"
 
+# Not within a longer number, nor within one that starts with a plus sign; a bracket before the digits belongs to them.
+_NATIONAL_START = r"(?<![0-9+])(?=\(?[0-9]{3})(?<![0-9][ .()-])(?<!\+[0-9 ().-]{1,12})(?:\(|(?<!\())"
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -71,7 +74,7 @@ KINDS = (
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", lambda v: F.char_length(_digits(v)).between(8, 15), 0.7, r"phone|call|tel|mobile"),
     Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b", "[A-Z]{2}[0-9]{2}", _account, 0.8, r"iban|account|bank"),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "[0-9]-[0-9]", lambda v: ~v.rlike("^(?:000|666|9)|-00-|-0000$"), 0.3, r"\bssn\b|social security|identity|passport"),
-    Kind("local_phone", r"(?<![0-9+(). -])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])", "[0-9]", lambda v: F.lit(True), 0.3, r"phone|call|\btel\b|mobile"),
+    Kind("local_phone", _NATIONAL_START + r"[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])", "[0-9]", lambda v: F.lit(True), 0.3, r"phone|call|\btel\b|mobile"),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
 

@@ -43,6 +43,13 @@ def test_one_heading_word_counts_for_all_numbers_near_it(spark):
     assert redacted == ["ssn: [NATIONAL_ID], [NATIONAL_ID], [NATIONAL_ID], " + "x" * 30 + " 123-45-6782", "123-45-6789 ssn [NATIONAL_ID]"]
 
 
+def test_national_phone_numbers_are_found_after_spaces_and_brackets(spark):
+    # The numbers are made up for the test.
+    texts = ["Call me at 555-123-4567", "phone: (555) 123-4567", "tel 555.123.4567", "phone:555-123-4567", "call ((555) 123-4567)", "call 12 555-123-4567", "call +1 (555) 123-4567", "sum 555-123-4567"]
+    got = [r.spans for r in personal_data.personal_data_report(_docs(spark, texts)).orderBy("doc_id").collect()]
+    assert got == ["local_phone:11:23", "local_phone:7:21", "local_phone:4:16", "local_phone:6:18", "local_phone:6:20", "", "phone:5:22", ""]
+
+
 def test_copied_secrets_are_told_from_live_ones(spark):
     # The credentials are made up for the test.
     texts = [*["token = abcdef123"] * 4, "PassWord: zyxwvu987", "password=token: abcdefg", None]
