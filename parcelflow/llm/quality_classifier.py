@@ -4,7 +4,7 @@ Each labeller looks at one count and calls a text good, calls it bad or stays si
 the labellers are comes from their agreement alone: expectation-maximisation estimates for each how
 often it says what about good and about bad texts, from the number of documents with each pattern
 of votes. All documents count, yet there are only a few thousand patterns. The resulting
-probabilities label a bounded sample, on which a linear scorer over hashed word shapes is trained;
+probabilities label a bounded sample of distinct texts, on which a linear scorer over hashed word shapes is trained;
 the scorer also judges texts on which the labellers are silent.
 
 NULL texts and texts without words score 0. Without any words in a table nothing can be learnt, and
@@ -44,7 +44,7 @@ STEPS = 300
 BUCKETS = 1 << 11
 #: Factor of the shares of words, which are small numbers for most buckets.
 SCALE = 20.0
-#: Documents, of at most SAMPLE_CHARS characters, that the scorer is trained on.
+#: Distinct texts, of at most SAMPLE_CHARS characters, that the scorer is trained on.
 SAMPLE = 4_000
 SAMPLE_CHARS = 20_000
 
@@ -145,7 +145,10 @@ def learn_quality(docs: DataFrame, text: str = "text") -> np.ndarray:
     texts = docs.select(F.col(text).alias("text"))
     patterns = text_counts(texts).where("n_words > 0").groupBy(votes().alias("votes")).count()
     good = vote_probabilities({row["votes"]: row["count"] for row in patterns.toLocalIterator()})
-    some = texts.where(F.char_length("text") <= SAMPLE_CHARS).orderBy(F.xxhash64("text"), "text").limit(SAMPLE)
+    # Hashes are made distinct first, so that copies take one place and only chosen texts are shuffled.
+    hashed = texts.where(F.char_length("text") <= SAMPLE_CHARS).withColumn("_hash", F.xxhash64("text"))
+    chosen = hashed.select("_hash").distinct().orderBy("_hash").limit(SAMPLE)
+    some = hashed.join(F.broadcast(chosen), "_hash").dropDuplicates(["_hash"])
     sample = text_counts(some.select(F.col("text").alias("body"), "text")).where("n_words > 0").select("body", votes().alias("votes")).toArrow()
     labels = pa.array([good.get(v, 0.5) for v in sample["votes"].to_pylist()], pa.float64())
     return train_scorer(pa.table({"text": sample["body"], "good": labels}))

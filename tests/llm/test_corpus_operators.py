@@ -148,6 +148,14 @@ def test_labellers_agree_on_bad_texts():
     assert quality_classifier.vote_probabilities({}) == {}
 
 
+def test_copies_take_one_place_in_the_training_sample(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "SAMPLE", 20)
+    monkeypatch.setattr(quality_classifier, "train_scorer", lambda sample: sample["text"].to_pylist())
+    texts = [" ".join(_words(k, 9)) for k in range(30)]
+    sample = quality_classifier.learn_quality(_docs(spark, texts * 20))
+    assert len(sample) == len(set(sample)) == 20
+
+
 def test_toxic_words_are_learnt_with_their_places(spark):
     # "grumbak" is a made-up insult.
     rows = [(k, " ".join([*_words(k, 15), *(["grumbak"] if k % 5 == 0 else []), *_words(k + 999, 15)]), "en", "s") for k in range(200)]
