@@ -13,9 +13,11 @@ from parcelflow.llm.near_duplicates import near_duplicates
 from parcelflow.llm.personal_data import personal_data_report
 from parcelflow.llm.quality_classifier import classifier_report
 from parcelflow.llm.quality_rules import quality_report
+from parcelflow.llm.repeats import repeats_report
 from parcelflow.llm.secrets import secrets_report
 from parcelflow.llm.token_store import shard_report, write_shards
 from parcelflow.llm.toxicity import toxicity_report
+from parcelflow.llm.whitening import whitening_report
 from parcelflow.sources.tables import read_table
 
 
@@ -72,3 +74,13 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of each document by a scorer trained without labels."""
     return classifier_report(read_table(spark, data_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that an earlier place holds."""
+    return repeats_report(read_table(spark, data_dir, "documents"))
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings turned into uncorrelated components of equal variance."""
+    return whitening_report(read_table(spark, data_dir, "embeddings"))
