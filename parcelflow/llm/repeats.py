@@ -25,9 +25,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +45,8 @@ CROWDED = 5_000
 SORTED_BYTES = 1 << 20
 
 _FACTOR = 0x9E3779B97F4A7C15
-_PLACE = "doc bigint, copy int, start int"
+#: A place is copy * 2^32 + start, ``copy`` being a hash of the text.
+_PLACE = "doc bigint, place bigint"
 
 
 def _spread(counts: np.ndarray) -> np.ndarray:
@@ -81,52 +84,99 @@ def _pieces(column: pa.Array, length: int) -> Iterator[tuple[int, int, np.ndarra
             yield texts.first, at, data, np.array([0, len(data)])
 
 
-def _contexts(length: int):
-    """From rows of doc, copy and text: a row for each context, with its number of windows."""
+class Contexts(NamedTuple):
+    """Contexts of some texts: the text's number, the place of the first byte in the text and among all
+    bytes, the number of bytes, the key and a hash of the bytes."""
+
+    text: np.ndarray
+    start: np.ndarray
+    at: np.ndarray
+    size: np.ndarray
+    key: np.ndarray
+    content: np.ndarray
+
+
+def find_contexts(data: np.ndarray, bounds: np.ndarray, length: int) -> Contexts | None:
+    windows = np.maximum(np.diff(bounds) - length + 1, 0)
+    if not windows.any():
+        return None
+    grams = gram_hashes(data)
+    text = np.repeat(np.arange(len(windows)), windows)
+    start = _spread(windows)
+    at = start + bounds[text]
+    keys = sliding_least(grams, length - GRAM + 1)[at]
+    # A context ends where its gram leaves the window, or where a lesser one comes in.
+    begins = start == 0
+    begins[1:] |= (keys[1:] != keys[:-1]) | (grams[at[:-1]] == keys[:-1])
+    begins = np.flatnonzero(begins)
+    size = np.diff(np.append(begins, len(at))) + length - 1
+    at = at[begins]
+    # Grams side by side, and one at the end, cover the context.
+    last = size - GRAM
+    content = grams[at + last] + size.astype(np.uint64)
+    for k in range(0, int(last.max()), GRAM):
+        content += np.where(k < last, grams[at + np.minimum(k, last)] * np.uint64(2 * k + 3), np.uint64(0))
+    return Contexts(text[begins], start[begins], at, size, keys[begins], mixed(content))
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows that end with a text, which is compressed before it is shuffled."""
+    pack = zstandard.ZstdCompressor(level=1)
+    for batch in batches:
+        texts = [pack.compress(text.as_buffer()) for text in batch.column(2)]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.binary())], batch.schema.names)
+
+
+def _unpacked(column: pa.Array) -> pa.Array:
+    unpack = zstandard.ZstdDecompressor()
+    return pa.array([unpack.decompress(text.as_buffer()) for text in column], pa.large_binary())
+
+
+def _keys(length: int):
+    """From rows of doc, copy and text: a row for each context."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, base, data, bounds in _pieces(batch.column(2), length):
-                windows = np.maximum(np.diff(bounds) - length + 1, 0)
-                if not windows.any():
-                    continue
-                grams = gram_hashes(data)
-                text = np.repeat(np.arange(len(windows)), windows)
-                within = _spread(windows)
-                at = within + bounds[text]
-                keys = sliding_least(grams, length - GRAM + 1)[at]
-                # A context ends where its gram leaves the window.
-                begins = within == 0
-                begins[1:] |= (keys[1:] != keys[:-1]) | (grams[at[:-1]] == keys[:-1])
-                begins = np.flatnonzero(begins)
-                rows = pa.array(first + text[begins])
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(keys[begins].view(np.int64)), batch.column(0).take(rows), batch.column(1).take(rows),
-                    pa.array((within[begins] + base).astype(np.int32)), pa.array(np.diff(np.append(begins, len(at))).astype(np.int32)),
-                ], ["key", "doc", "copy", "start", "windows"])
+                found = find_contexts(data, bounds, length)
+                if found is not None:
+                    rows = pa.array(first + found.text)
+                    place = (np.asarray(batch.column(1).take(rows), np.int64) << 32) + found.start + base
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(found.key.view(np.int64)), pa.array(found.content.view(np.int64)), batch.column(0).take(rows), pa.array(place),
+                    ], ["key", "content", "doc", "place"])
 
     return run
 
 
 def _cut_out(length: int):
-    """From rows of doc, copy, text and wanted contexts: the contexts with their bytes."""
+    """From rows of doc, copy, packed text and the wanted contexts (4 * start, plus 2 if contexts of the key
+    differ, plus 1 if it is crowded): those contexts, with their bytes if they differ."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for first in range(0, whole.num_rows, 64):
-                batch = whole.slice(first, 64)
-                text = batch.column(2).cast(pa.large_binary())
-                wanted = batch.column(3)
-                rows = np.repeat(np.arange(batch.num_rows), np.asarray(wanted.value_lengths()))
-                key, start, windows, crowded = wanted.flatten().flatten()
-                _, offsets, data = text.buffers()
-                offsets = np.frombuffer(offsets, np.int64)[text.offset :]
-                sizes = np.asarray(windows) + length - 1
-                at = _spread(sizes) + np.repeat(offsets[rows] + np.asarray(start), sizes)
-                bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-                cut = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(np.frombuffer(data, np.uint8)[at])])
-                rows = pa.array(rows)
-                yield pa.RecordBatch.from_arrays([key, batch.column(0).take(rows), batch.column(1).take(rows), start, cut, crowded], ["key", "doc", "copy", "start", "context", "crowded"])
+        for whole, low in ((whole, low) for whole in batches for low in range(0, whole.num_rows, 1024)):
+            batch = whole.slice(low, 1024)
+            for first, base, data, bounds in _pieces(_unpacked(batch.column(2)), length):
+                found = find_contexts(data, bounds, length)
+                if found is None:
+                    continue
+                lists = batch.column(3).slice(first, len(bounds) - 1)
+                marks = np.asarray(lists.flatten())
+                wanted = (np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths())) << 32) + (marks >> 2)
+                order = np.argsort(wanted)
+                mine = (found.text << 32) + found.start + base
+                which = order[np.minimum(np.searchsorted(wanted, mine, sorter=order), len(order) - 1)]
+                some = np.flatnonzero(wanted[which] == mine)
+                which, size = which[some], found.size[some]
+                bytes_ = np.where(marks[which] & 2, size, 0)
+                place = _spread(bytes_) + np.repeat(found.at[some], bytes_)
+                ends = np.concatenate([[0], np.cumsum(bytes_)]).astype(np.int32)
+                cut = pa.Array.from_buffers(pa.binary(), len(some), [None, pa.py_buffer(ends), pa.py_buffer(data[place])])
+                rows = pa.array(first + found.text[some])
+                place = (np.asarray(batch.column(1).take(rows), np.int64) << 32) + found.start[some] + base
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(found.key[some].view(np.int64)), batch.column(0).take(rows), pa.array(place), pa.array(size.astype(np.int32)), cut, pa.array(marks[which] & 1 > 0),
+                ], ["key", "doc", "place", "size", "context", "crowded"])
 
     return run
 
@@ -195,24 +245,26 @@ def maximal_repeats(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[
 def _compare(rows: pa.Table, length: int) -> pa.RecordBatch:
     """All occurrences of the repeats among the contexts of some keys."""
     rows = rows.combine_chunks()
-    doc, copy, start = (np.asarray(rows[c]) for c in ("doc", "copy", "start"))
-    order = np.lexsort((start, copy, doc))
+    doc, place = np.asarray(rows["doc"]), np.asarray(rows["place"])
+    order = np.lexsort((place, doc))
     distinct = np.ones(len(order), bool)  # repeated rows are one document
-    distinct[1:] = (doc[order][1:] != doc[order][:-1]) | (copy[order][1:] != copy[order][:-1]) | (start[order][1:] != start[order][:-1])
+    distinct[1:] = (doc[order][1:] != doc[order][:-1]) | (place[order][1:] != place[order][:-1])
     rows = rows.take(pa.array(order[distinct])).combine_chunks()
-    doc, copy, start, key = (np.asarray(rows[c]) for c in ("doc", "copy", "start", "key"))
+    doc, place, key = (np.asarray(rows[c]) for c in ("doc", "place", "key"))
     column = rows["context"].combine_chunks()
     column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
     _, bounds, data = column.buffers()
     bounds = np.frombuffer(bounds, np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
-    data = np.frombuffer(data, np.uint8)
-    sizes = np.diff(bounds)
+    data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
+    sizes = np.asarray(rows["size"]).astype(np.int64)
 
-    # Equal contexts are whole repeats; the first of each goes on.
-    own = range_hashes(data, bounds[:-1], bounds[1:]) ^ mixed(key.view(np.uint64))
+    # Equal contexts are whole repeats; the first of each goes on. Without bytes, all of a key are equal.
+    own = mixed(key.view(np.uint64))
+    held = np.flatnonzero(np.diff(bounds))
+    own[held] ^= range_hashes(data, bounds[held], bounds[held + 1])
     _, first, which, times = np.unique(own, return_index=True, return_inverse=True, return_counts=True)
     equal = np.flatnonzero(times[which] > 1)
-    found = [(own[equal].view(np.int64), equal, start[equal], sizes[equal], first[which[equal]] != equal)]
+    found = [(own[equal].view(np.int64), equal, place[equal], sizes[equal], first[which[equal]] != equal)]
 
     keys, of_key, of_each = np.unique(key[first], return_inverse=True, return_counts=True)
     left = first[of_each[of_key] > 1]
@@ -226,20 +278,18 @@ def _compare(rows: pa.Table, length: int) -> pa.RecordBatch:
         some = np.sort(left[low:high])
         at = _spread(sizes[some]) + np.repeat(bounds[some], sizes[some])
         inner = np.concatenate([[0], np.cumsum(sizes[some])])
-        repeat, string, place, size = maximal_repeats(data[at], inner, length)
+        repeat, string, begin, size = maximal_repeats(data[at], inner, length)
         if len(repeat):
-            context, place = some[string], place - inner[string]
-            # Contexts are in the order of documents, so the least (context, place) is the first one.
-            rank = context * (1 << 20) + place
+            context, begin = some[string], begin - inner[string]
+            # Contexts are in the order of documents, so the least (context, begin) is the first one.
+            rank = context * (1 << 20) + begin
             begins = np.flatnonzero(np.append(True, repeat[1:] != repeat[:-1]))
             least = np.minimum.reduceat(rank, begins)[repeat]
-            names = mixed((own[some[string[begins]]] + place[begins].astype(np.uint64)) ^ size[begins].astype(np.uint64))[repeat]
-            found.append((names.view(np.int64), context, start[context] + place, size, rank != least))
+            names = mixed((own[context[begins]] + begin[begins].astype(np.uint64)) ^ size[begins].astype(np.uint64))[repeat]
+            found.append((names.view(np.int64), context, place[context] + begin, size, rank != least))
         low = high
-    group, context, begin, size, later = (np.concatenate(x) for x in zip(*found, strict=True))
-    return pa.RecordBatch.from_arrays([
-        pa.array(group), pa.array(doc[context]), pa.array(copy[context]), pa.array(begin.astype(np.int32)), pa.array((begin + size).astype(np.int32)), pa.array(later),
-    ], ["repeat", "doc", "copy", "start", "end", "later"])
+    repeat, context, place, size, later = (np.concatenate(x) for x in zip(*found, strict=True))
+    return pa.RecordBatch.from_arrays([*map(pa.array, (repeat, doc[context], place, size.astype(np.int32), later))], ["repeat", "doc", "place", "size", "later"])
 
 
 def _by_key(length: int):
@@ -265,29 +315,29 @@ def _by_key(length: int):
 
 
 def _windows(length: int):
-    """From rows of doc, copy, start and context: a row for each window, with its hash."""
+    """From rows of doc, place and context: a row for each window, with its hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, context in enumerate(batch.column(3).to_pylist()):
+            for row, context in enumerate(batch.column(2).to_pylist()):
                 data = np.frombuffer(context, np.uint8)
                 grams, last = gram_hashes(data), length - GRAM
                 windows = len(data) - length + 1
                 # Grams side by side, and one at the end, cover the window.
                 hashes = sum((grams[k : k + windows] * np.uint64(2 * k + 3) for k in (*range(0, last, GRAM), last)), np.zeros(windows, np.uint64))
-                doc, copy, start = (batch.column(k)[row].as_py() for k in range(3))
+                doc, place = batch.column(0)[row].as_py(), batch.column(1)[row].as_py()
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(mixed(hashes).view(np.int64)), pa.array(np.full(windows, doc)), pa.array(np.full(windows, copy, np.int32)), pa.array(np.arange(start, start + windows, dtype=np.int32)),
-                ], ["repeat", "doc", "copy", "start"])
+                    pa.array(mixed(hashes).view(np.int64)), pa.array(np.full(windows, doc)), pa.array(np.arange(place, place + windows)),
+                ], ["repeat", "doc", "place"])
 
     return run
 
 
 def _reduced(places: DataFrame, size: Column) -> DataFrame:
     """All places of each ``repeat`` that has several; tasks first reduce their own to the first."""
-    place = F.struct("doc", "copy", "start")
+    place = F.struct("doc", "place")
     firsts = places.groupBy("repeat").agg(F.min(place).alias("_first"), F.max(place).alias("_last")).where("_first <> _last")
-    return places.join(firsts, "repeat").select("repeat", "doc", "copy", "start", (F.col("start") + size).cast("int").alias("end"), (place > F.col("_first")).alias("later"))
+    return places.join(firsts, "repeat").select("repeat", "doc", "place", size.alias("size"), (place > F.col("_first")).alias("later"))
 
 
 def _identified(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -296,42 +346,56 @@ def _identified(docs: DataFrame, key: str, text: str) -> DataFrame:
     )
 
 
+def _packed_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
+    return _identified(docs, key, text).mapInArrow(_packed, "doc bigint, copy int, text binary")
+
+
 def repeat_occurrences(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, crowded: int = CROWDED) -> DataFrame:
     """All occurrences of the strings that occur twice or more: ``repeat`` names the string; ``doc``,
     ``copy`` (a hash of the text), ``start`` and ``end`` the place; ``later`` is false for the first.
 
     Long repeats come in parts that overlap; together they cover each window that occurs elsewhere.
     """
+    return _occurrences(_identified(docs, key, text), _packed_texts(docs, key, text), length, crowded)
+
+
+def _occurrences(plain: DataFrame, texts: DataFrame, length: int, crowded: int) -> DataFrame:
+    """``repeat_occurrences`` of texts that come both plain and packed."""
     if length < 2 * GRAM:
         raise ValueError(f"repeats must have {2 * GRAM} bytes at least")
-    texts = _identified(docs, key, text)
-    every = texts.mapInArrow(_contexts(length), f"key bigint, {_PLACE}, windows int")
-    shared = every.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    wanted = every.join(shared, "key").groupBy("doc", "copy").agg(F.collect_set(F.struct("key", "start", "windows", (F.col("n") > crowded).alias("crowded"))).alias("wanted"))
-    contexts = texts.join(wanted, ["doc", "copy"]).select("doc", "copy", "text", "wanted").mapInArrow(_cut_out(length), f"key bigint, {_PLACE}, context binary, crowded boolean")
-
-    few = contexts.where("NOT crowded").drop("crowded").repartition("key").sortWithinPartitions("key")
-    compared = few.mapInArrow(_by_key(length), f"repeat bigint, {_PLACE}, end int, later boolean")
-
-    many = contexts.where("crowded").withColumn("repeat", F.xxhash64("key", "context"))
-    size = F.octet_length("context")
-    whole = _reduced(many.select("repeat", "doc", "copy", "start", size.alias("size")), F.col("size"))
-    one_each = many.groupBy("repeat").agg(F.min(F.struct("doc", "copy", "start", "context")).alias("one")).select("one.*")
+    every = plain.mapInArrow(_keys(length), f"key bigint, content bigint, {_PLACE}")
+    shared = every.groupBy("key").agg(F.count("*").alias("n"), (F.min("content") < F.max("content")).alias("differ")).where("n > 1")
+    start = F.col("place").bitwiseAND(0xFFFFFFFF)
+    mark = start * 4 + F.col("differ").cast("int") * 2 + (F.col("n") > crowded).cast("int")
+    places = every.drop("content").join(shared, "key")
+    wanted = places.groupBy("doc", F.shiftright("place", 32).cast("int").alias("copy")).agg(F.collect_set(mark).alias("wanted"))
+    rows = texts.join(wanted, ["doc", "copy"]).select("doc", "copy", "text", "wanted")
+    columns = f"key bigint, {_PLACE}, size int, context binary, crowded boolean"
+
+    few = rows.mapInArrow(_cut_out(length), columns).where("NOT crowded").drop("crowded").repartition("key").sortWithinPartitions("key")
+    compared = few.mapInArrow(_by_key(length), f"repeat bigint, {_PLACE}, size int, later boolean")
+
+    many = rows.where(F.exists("wanted", lambda w: w % 2 == 1)).mapInArrow(_cut_out(length), columns).where("crowded").withColumn("repeat", F.xxhash64("key", "context"))
+    whole = _reduced(many.select("repeat", "doc", "place", "size"), F.col("size"))
+    one_each = many.where(F.octet_length("context") > 0).groupBy("repeat").agg(F.min(F.struct("doc", "place", "context")).alias("one")).select("one.*")
     windows = _reduced(one_each.mapInArrow(_windows(length), f"repeat bigint, {_PLACE}"), F.lit(length))
-    return compared.unionByName(whole).unionByName(windows)
+    return compared.unionByName(whole).unionByName(windows).select(
+        "repeat", "doc", F.shiftright("place", 32).cast("int").alias("copy"), start.cast("int").alias("start"), (start + F.col("size")).cast("int").alias("end"), "later",
+    )
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows that start with text and spans: the text left, removed bytes and removed runs."""
+    """From rows that start with a packed text and spans (start * 2^32 + end): the text left, removed bytes
+    and removed runs."""
+    unpack = zstandard.ZstdDecompressor()
     for batch in batches:
         kept, removed, runs = [], [], []
         for text, spans in zip(batch.column(0), batch.column(1), strict=True):
-            data = text.as_py()
+            data = unpack.decompress(text.as_buffer())
             parts, end, n = [], 0, 0
             if spans.is_valid:
-                start, stop = (np.asarray(x) for x in spans.values.flatten())
-                order = np.argsort(start, kind="stable")
-                start, reach = start[order], np.maximum.accumulate(stop[order])
+                sorted_ = np.sort(np.asarray(spans.values))
+                start, reach = sorted_ >> 32, np.maximum.accumulate(sorted_ & 0xFFFFFFFF)
                 first = np.flatnonzero(np.append(True, start[1:] > reach[:-1]))
                 for low, high in zip(start[first].tolist(), reach[np.append(first[1:], len(start)) - 1].tolist(), strict=True):
                     parts.append(data[end:low])
@@ -350,9 +414,10 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     What is removed depends on ``docs`` alone, not on what else is removed. A cut may fall inside a
     character, so ``kept`` is binary.
     """
-    later = repeat_occurrences(docs, key, text, length, crowded).where("later")
-    spans = later.groupBy("doc", "copy").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    rows = _identified(docs, key, text).join(spans, ["doc", "copy"], "left").select("text", "spans", "doc")
+    texts = _packed_texts(docs, key, text)  # shuffled once for both joins
+    later = _occurrences(_identified(docs, key, text), texts, length, crowded).where("later")
+    spans = later.groupBy("doc", "copy").agg(F.collect_set(F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")).alias("spans"))
+    rows = texts.join(spans, ["doc", "copy"], "left").select("text", "spans", "doc")
     out = rows.mapInArrow(_without, "doc bigint, kept binary, n_removed bigint, n_spans bigint")
     return out.select(F.nullif("doc", F.lit(-(1 << 63))).alias(key), "kept", "n_removed", "n_spans")
 
