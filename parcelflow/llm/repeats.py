@@ -347,7 +347,8 @@ def _identified(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def _packed_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
-    return _identified(docs, key, text).mapInArrow(_packed, "doc bigint, copy int, text binary")
+    # Without NOT NULL, joins would filter the rows in different ways and shuffle them once each.
+    return _identified(docs, key, text).mapInArrow(_packed, "doc bigint NOT NULL, copy int NOT NULL, text binary")
 
 
 def repeat_occurrences(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, crowded: int = CROWDED) -> DataFrame:
