@@ -116,7 +116,8 @@ def find_contexts(data: np.ndarray, bounds: np.ndarray, length: int) -> Contexts
     content = grams[at + last] + size.astype(np.uint64)
     for k in range(0, int(last.max()), GRAM):
         content += np.where(k < last, grams[at + np.minimum(k, last)] * np.uint64(2 * k + 3), np.uint64(0))
-    return Contexts(text[begins], start[begins], at, size, keys[begins], mixed(content))
+    # 48 bits tell contexts of one key apart and take less room in a shuffle.
+    return Contexts(text[begins], start[begins], at, size, keys[begins], mixed(content) >> np.uint64(16))
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
