@@ -12,6 +12,7 @@ ends. NULL and empty texts have no tokens. Results follow the library with
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 from collections.abc import Iterator
@@ -30,6 +31,10 @@ from parcelflow.llm.textarrays import chunks
 from parcelflow.llm.word_tokens import WordTokens
 
 
+#: Symbols whose pairs are searched one by one for the next to join; more go into a heap.
+SCANNED = 64
+
+
 def read_tokenizer(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()
@@ -70,6 +75,8 @@ class Encoder:
 
     def _merged(self, parts: list[str]) -> list[int]:
         """Join the neighbours of the lowest rank, the first of equals, until none can be joined."""
+        if len(parts) > SCANNED:
+            return self._merged_long(parts)
         never, rank = len(self.ranks), self.ranks.get
         ranks = [rank(pair, never) for pair in pairwise(parts)]
         while ranks:
@@ -85,6 +92,26 @@ class Encoder:
                 ranks[at] = rank((parts[at], parts[at + 1]), never)
         return [self.vocabulary[part] for part in parts]
 
+    def _merged_long(self, parts: list[str]) -> list[int]:
+        """The same for many symbols, with a heap of the pairs and links between the symbols left."""
+        ranks = self.ranks
+        before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
+        waiting = [(ranks[pair], at, *pair) for at, pair in enumerate(pairwise(parts)) if pair in ranks]
+        heapq.heapify(waiting)
+        while waiting:
+            _, at, left, right = heapq.heappop(waiting)
+            other = after[at]
+            if parts[at] != left or other == len(parts) or parts[other] != right:
+                continue  # one of them has been joined since
+            parts[at], parts[other] = left + right, ""
+            after[at] = after[other]
+            if after[at] < len(parts):
+                before[after[at]] = at
+            for low, high in ((before[at], at), (at, after[at])):
+                if low >= 0 and high < len(parts) and (pair := (parts[low], parts[high])) in ranks:
+                    heapq.heappush(waiting, (ranks[pair], low, *pair))
+        return [self.vocabulary[part] for part in parts if part]
+
     def _fragments(self, piece: str) -> Iterator[list[str]]:
         """The symbols of ``piece``, cut wherever two neighbours are part of no token; the last one has
         the mark of word ends."""

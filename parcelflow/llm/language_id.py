@@ -12,6 +12,7 @@ if no labelled text exists. Of equally likely languages the first in alphabetica
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ CHUNK = 1 << 20
 SMOOTHING = 0.5
 #: Pieces of the bucket range that are summed on their own.
 SLICES = 64
+#: Groups of tasks whose counts are summed first.
+GROUPS = 64
 UNKNOWN = "und"
 
 
@@ -39,27 +42,38 @@ def _ngrams(codes: np.ndarray) -> Iterator[np.ndarray]:
         yield (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x85EBCA77) >> np.uint32(32 - BUCKETS.bit_length() + 1)
 
 
-def _pieces(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Character codes of some texts, each after a space, with the texts' numbers and starts; a
-    long text comes in several pieces that overlap so that no n-gram is lost."""
+class Pieces(NamedTuple):
+    """Character codes of some texts, each after a space: the text's number, where its codes begin and end,
+    and the end of those at which n-grams start. Only a long text comes in several pieces."""
+
+    codes: np.ndarray
+    owners: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    stops: np.ndarray
+
+
+def _pieces(texts: list[str | None]) -> Iterator[Pieces]:
     parts: list[str] = []
     owners: list[int] = []
+    own: list[int] = []
     size = 0
-    step = CHUNK - max(LENGTHS) + 1
 
-    def packed() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        starts = np.cumsum([0, *map(len, parts[:-1])])
-        return np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), np.uint32), np.array(owners), starts
+    def packed() -> Pieces:
+        ends = np.cumsum([*map(len, parts)])
+        starts = np.concatenate([[0], ends[:-1]])
+        return Pieces(np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), np.uint32), np.array(owners), starts, ends, starts + own)
 
     for k, text in enumerate(texts):
         text = f" {text or ''}"
-        for at in range(0, len(text), step):
-            part = text[at : at + CHUNK]
+        for at in range(0, len(text), CHUNK):
+            part = text[at : at + CHUNK + max(LENGTHS) - 1]
             if size + len(part) > CHUNK and parts:
                 yield packed()
-                parts, owners, size = [], [], 0
+                parts, owners, own, size = [], [], [], 0
             parts.append(part)
             owners.append(k)
+            own.append(min(CHUNK, len(text) - at))
             size += len(part)
     if parts:
         yield packed()
@@ -69,12 +83,11 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
         langs = batch.column(1).to_pylist()
-        for codes, owners, starts in _pieces(batch.column(0).to_pylist()):
-            ends = np.append(starts[1:], len(codes))
-            for k, owner in enumerate(owners):
+        for codes, owners, starts, ends, stops in _pieces(batch.column(0).to_pylist()):
+            for owner, start, end, stop in zip(owners, starts, ends, stops, strict=True):
                 total = totals.setdefault(langs[owner], np.zeros(BUCKETS, np.int64))
-                for grams in _ngrams(codes[starts[k] : ends[k]]):
-                    total += np.bincount(grams, minlength=BUCKETS)
+                for grams in _ngrams(codes[start:end]):
+                    total += np.bincount(grams[: stop - start], minlength=BUCKETS)
     width = BUCKETS // SLICES
     for lang, total in totals.items():
         rows = [total[k * width : (k + 1) * width] for k in range(SLICES)]
@@ -88,8 +101,10 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -
     partial = rows.mapInArrow(_counts, "lang string, part int, counts array<bigint>")
     width = BUCKETS // SLICES
     nothing = F.array_repeat(F.lit(0).cast("long"), width)
-    lists = F.collect_list("counts")  # one for each task
-    summed = partial.groupBy("lang", "part").agg(F.aggregate(lists, nothing, lambda a, b: F.zip_with(a, b, lambda x, y: x + y)).alias("counts"))
+    total = F.aggregate(F.collect_list("counts"), nothing, lambda a, b: F.zip_with(a, b, lambda x, y: x + y)).alias("counts")
+    # Each task gives one list; they are added up in two steps, so that no group gathers all of them.
+    some = partial.groupBy("lang", "part", (F.spark_partition_id() % GROUPS).alias("group")).agg(total)
+    summed = some.groupBy("lang", "part").agg(total)
     by_lang: dict[str, np.ndarray] = {}
     for name, part, counts in summed.toLocalIterator():
         by_lang.setdefault(name, np.zeros(BUCKETS))[part * width : (part + 1) * width] = counts
@@ -114,11 +129,16 @@ def with_language(docs: DataFrame, langs: list[str], weights: np.ndarray, text:
         for batch in batches:
             texts = batch.column(batch.num_columns - 1).to_pylist()
             totals = np.tile(table[-1].astype(np.float64), (len(texts), 1))
-            for codes, owners, starts in _pieces(texts) if langs else ():
-                for grams in _ngrams(codes):
-                    inside = np.minimum(starts, len(grams) - 1) if len(grams) else None
-                    if inside is not None:
-                        np.add.at(totals, owners, np.add.reduceat(table[grams], inside, axis=0, dtype=np.float64))
+            for codes, owners, starts, ends, stops in _pieces(texts) if langs else ():
+                for n, grams in zip(LENGTHS, _ngrams(codes), strict=True):
+                    odds = np.zeros((len(codes), len(langs)), np.float32)
+                    odds[: len(grams)] = table[grams]
+                    # N-grams that run into the next text count for none, nor do those that the next piece has.
+                    for ahead in range(max(LENGTHS) - 1):
+                        odds[np.minimum(stops + ahead, len(codes) - 1)[stops + ahead < ends]] = 0
+                    for back in range(1, n):
+                        odds[(ends - back)[ends - back >= starts]] = 0
+                    np.add.at(totals, owners, np.add.reduceat(odds, starts, axis=0, dtype=np.float64))
             best = totals.argmax(axis=1) if langs else np.zeros(len(texts), int)
             scores = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1) if langs else np.zeros(len(texts))
             known = [bool(langs) and t is not None for t in texts]

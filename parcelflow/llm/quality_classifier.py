@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from parcelflow.llm.quality_rules import text_counts
+from parcelflow.llm.stored import some_piece
 from parcelflow.llm.textarrays import Texts, chunks, find_words, range_hashes
 
 #: A labeller per row: a share of two counts, good up to the first bound and bad beyond the second.
@@ -44,7 +45,7 @@ STEPS = 300
 BUCKETS = 1 << 11
 #: Factor of the shares of words, which are small numbers for most buckets.
 SCALE = 20.0
-#: Distinct texts, of at most SAMPLE_CHARS characters, that the scorer is trained on.
+#: Distinct texts that the scorer is trained on; of longer ones a piece of SAMPLE_CHARS characters.
 SAMPLE = 4_000
 SAMPLE_CHARS = 20_000
 
@@ -146,7 +147,7 @@ def learn_quality(docs: DataFrame, text: str = "text") -> np.ndarray:
     patterns = text_counts(texts).where("n_words > 0").groupBy(votes().alias("votes")).count()
     good = vote_probabilities({row["votes"]: row["count"] for row in patterns.toLocalIterator()})
     # Hashes are made distinct first, so that copies take one place and only chosen texts are shuffled.
-    hashed = texts.where(F.char_length("text") <= SAMPLE_CHARS).withColumn("_hash", F.xxhash64("text"))
+    hashed = texts.select(some_piece(F.col("text"), SAMPLE_CHARS).alias("text")).withColumn("_hash", F.xxhash64("text"))
     chosen = hashed.select("_hash").distinct().orderBy("_hash").limit(SAMPLE)
     some = hashed.join(F.broadcast(chosen), "_hash").dropDuplicates(["_hash"])
     sample = text_counts(some.select(F.col("text").alias("body"), "text")).where("n_words > 0").select("body", votes().alias("votes")).toArrow()

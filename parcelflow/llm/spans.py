@@ -12,25 +12,42 @@ SPAN = "struct<kind:string,start:int,end:int,value:string,score:double>"
 
 #: Characters that every match has at least where ``context`` is asked for.
 SHORTEST = 5
+#: Matches handled together. Spark copies an array for each slice and each appended element, so working in
+#: blocks keeps texts with very many matches fast.
+BLOCK = 256
 
 
-def _pieces(text: Column, pattern: str, score: Callable[[Column, Column], Column], context: int) -> Column:
-    """The text as an array of (gap, value, score): what lies before each match, and the match. The
-    last value is NULL."""
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(text: Column, pattern: str, score: Callable[[Column, Column], Column], context: int) -> Column:
+    """The text as blocks of (gap, value, score): what lies before each match, and the match. The last
+    value is NULL."""
     back = -(-context // SHORTEST)
 
-    def piece(both: Column, gap: Column, at: Column) -> Column:
-        value = F.get(both["values"], at)
+    def piece(part: Column, gap: Column, at: Column) -> Column:
+        value = F.get(part["values"], at)
         before = gap
         if back:
             first, n = F.greatest(at - back, F.lit(0)) + 1, F.least(at, F.lit(back))
-            earlier = F.zip_with(F.slice(both["gaps"], first, n), F.slice(both["values"], first, n), lambda g, v: F.concat(g, v))
+            earlier = F.zip_with(F.slice(part["gaps"], first, n), F.slice(part["values"], first, n), lambda g, v: F.concat(g, v))
             before = F.when((at == 0) | (F.char_length(gap) >= context), gap).otherwise(F.concat(F.array_join(earlier, ""), gap))
         return F.struct(gap.alias("gap"), value.alias("value"), F.when(value.isNotNull(), score(value, before)).alias("score"))
 
-    # In an array of one, the text is searched once and not again for each match.
-    once = F.array(F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values")))
-    return F.flatten(F.transform(once, lambda both: F.transform(both["gaps"], lambda gap, at: piece(both, gap, at))))
+    def block(both: Column, number: Column) -> Column:
+        lead = F.least(number * BLOCK, F.lit(back))  # earlier matches that context words may stand before
+        first = number * BLOCK - lead + 1
+        part = F.struct(F.slice(both["gaps"], first, lead + BLOCK).alias("gaps"), F.slice(both["values"], first, lead + BLOCK).alias("values"), lead.alias("lead"))
+        return _bound(part, lambda p: F.transform(F.slice(p["gaps"], p["lead"] + 1, F.lit(BLOCK)), lambda gap, at: piece(p, gap, at + p["lead"])))
+
+    both = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values"))
+    return _bound(both, lambda b: F.transform(F.sequence(F.lit(0), F.floor((F.size(b["gaps"]) - 1) / BLOCK).cast("int")), lambda number: block(b, number)))
+
+
+def _length(step: Column) -> Column:
+    return F.char_length(step["gap"]) + F.coalesce(F.char_length(step["value"]), F.lit(0))
 
 
 def spans(text: Column, kind: str, pattern: str, needs: str, score: Callable[[Column, Column], Column], context: int = 0) -> Column:
@@ -43,7 +60,7 @@ def spans(text: Column, kind: str, pattern: str, needs: str, score: Callable[[Co
     """
     def add(state: Column, step: Column) -> Column:
         start = state["at"] + F.char_length(step["gap"])
-        end = start + F.coalesce(F.char_length(step["value"]), F.lit(0))
+        end = state["at"] + _length(step)
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), step["value"].alias("value"), step["score"].alias("score"))
         return F.struct(
             end.alias("at"),
@@ -51,13 +68,24 @@ def spans(text: Column, kind: str, pattern: str, needs: str, score: Callable[[Co
         )
 
     nothing = F.array().cast(f"array<{SPAN}>")
-    found_spans = F.aggregate(_pieces(text, pattern, score, context), F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add, lambda state: state["spans"])
+
+    def starts(blocks: Column) -> Column:
+        """Where each block begins, and the end of the text."""
+        sizes = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda n, step: n + _length(step)))
+        return F.aggregate(sizes, F.array(F.lit(0)), lambda ends, n: F.concat(ends, F.array(F.element_at(ends, -1) + n)))
+
+    def found_in(blocks: Column, begins: Column) -> Column:
+        return F.flatten(F.transform(blocks, lambda block, number: F.aggregate(
+            block, F.struct(F.get(begins, number).alias("at"), nothing.alias("spans")), add, lambda state: state["spans"],
+        )))
+
+    found_spans = _bound(_blocks(text, pattern, score, context), lambda blocks: _bound(starts(blocks), lambda begins: found_in(blocks, begins)))
     return F.when(text.rlike(needs), found_spans).otherwise(nothing)
 
 
 def replaced(text: Column, pattern: str, score: Callable[[Column, Column], Column], by: str, context: int = 0) -> Column:
     """``text`` with the matches that ``spans`` would return replaced by ``by``."""
-    return F.array_join(F.transform(_pieces(text, pattern, score, context), lambda p: F.concat(
+    return F.array_join(F.transform(F.flatten(_blocks(text, pattern, score, context)), lambda p: F.concat(
         p["gap"], F.when(p["value"].isNull(), "").when(p["score"].isNull(), p["value"]).otherwise(by),
     )), "")
 

@@ -1,8 +1,9 @@
-"""Tables that an operator writes once and reads several times."""
+"""Tables that an operator writes once and reads several times, and pieces of long texts to learn from."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from parcelflow.sources.tables import fresh_folder
 
@@ -15,3 +16,9 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     folder = fresh_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def some_piece(text: Column, size: int) -> Column:
+    """A text of up to ``size`` characters whole, and of a longer one a piece of that size, chosen by a hash."""
+    pieces = F.ceil(F.char_length(text) / size)
+    return F.when(pieces <= 1, text).otherwise(F.substr(text, (F.pmod(F.xxhash64(text), pieces) * size + 1).cast("int"), F.lit(size)))

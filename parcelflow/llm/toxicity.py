@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from parcelflow.llm.language_id import in_fold
-from parcelflow.llm.stored import stored
+from parcelflow.llm.stored import some_piece, stored
 from parcelflow.llm.textarrays import ALPHANUMERIC, Texts, Words, chunks, find_words, lowered, mixed, range_hashes, window_hashes
 
 BUCKETS = 1 << 21
@@ -43,7 +43,7 @@ BANDS = 6
 WINDOW = 5
 #: Labels that are learnt from, about; of more labels an even sample by key is taken.
 LABELS = 500_000
-#: Documents of each label, of at most SAMPLE_CHARS characters, that the field is fitted to.
+#: Documents of each label that the field is fitted to; of longer ones a piece of SAMPLE_CHARS characters.
 SAMPLE = 400
 SAMPLE_CHARS = 20_000
 ROUNDS = 150
@@ -279,7 +279,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     used = marks.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
     every = docs.select(key, text).where(F.col(text).isNotNull()).join(F.broadcast(used), key).select(F.col(text).alias("text"), F.col("_toxic").alias("toxic"))
     labelled = stored(distinct_labelled(every), "labelled-texts")
-    short = labelled.where(F.char_length("text") <= SAMPLE_CHARS)
+    short = labelled.withColumn("text", some_piece(F.col("text"), SAMPLE_CHARS))
     sampled = [short.where(F.col("toxic") == label).orderBy(F.xxhash64("text"), "text").limit(SAMPLE) for label in (0, 1)]
     return fit_field(sampled[0].union(sampled[1]).toArrow(), bucket_toxicity(labelled))
 
@@ -309,9 +309,10 @@ def with_toxicity(docs: DataFrame, field: Field, text: str = "text") -> DataFram
                     owner = np.repeat(np.arange(n), np.diff(words.of_text))
                     np.maximum.at(scores, owner, likely)
                     toxic = np.flatnonzero(likely >= 0.5)
+                    characters = np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)]) if len(toxic) else None
                     for k in toxic.tolist():
-                        mine, origin = spans[owner[k]], texts.offsets[owner[k]]
-                        place = [int(np.count_nonzero((texts.data[origin:end] & 0xC0) != 0x80)) for end in (words.starts[k], words.ends[k])]
+                        mine, origin = spans[owner[k]], characters[texts.offsets[owner[k]]]
+                        place = [int(characters[end] - origin) for end in (words.starts[k], words.ends[k])]
                         if mine and k and likely[k - 1] >= 0.5:
                             mine[-1]["end"] = place[1]
                         else:
