@@ -2,8 +2,8 @@
 
 Every public function takes ``(spark, data_dir)``, reads the tables it needs from
 ``data_dir`` and returns a DataFrame with the published columns. Jobs whose result is a stage
-output (clean and quarantine tables, first attempts, deliveries, the fact) write it into a new
-folder under the shared work root and return the rows read back from it; the others stay lazy.
+output (clean and quarantine tables, first attempts, deliveries, the fact) publish it in place of
+the last one and return the rows read back from it; the others stay lazy.
 """
 
 from __future__ import annotations
@@ -265,9 +265,12 @@ def actual_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return written(D.actual_deliveries(_clean_events(spark, data_dir)), "actual-deliveries")
 
 
+FACT_VIEW = "shipment_fact"
+
+
 def shipment_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default-policy fact, written as Parquet and queryable in SQL as ``shipment_fact``."""
-    return written_view(fact_for(spark, data_dir, "default"), "shipment-fact", "shipment_fact")
+    """The default-policy fact, published in place of the last one and readable in SQL by its name."""
+    return written_view(fact_for(spark, data_dir, "default"), "shipment-fact", FACT_VIEW)
 
 
 def shipment_fact_job_policy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """Pipeline stages with side effects: bronze and silver layers, unloads, catalog registration,
 previews, audits, rate-card checks and the live booking append.
 
-Each job writes into a new folder under the shared work root (``spark.checkpoint.dir``) and
-returns a small DataFrame describing what it wrote, computed by reading the outputs back.
+Outputs with a name of their own replace those of the last run (``sources.published``); others go into
+a new folder. Each job returns a small DataFrame describing what it wrote, computed by reading it back.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelflow.functions import guarantee_flag, parse_event_ts, parse_iso_date
@@ -19,6 +19,8 @@ from parcelflow.operators import pricing as P
 from parcelflow.operators import quality as Q
 from parcelflow.operators.reports import CREDIT_BY_TIER_SQL
 from parcelflow.plans import batch as B
+from parcelflow.plans.batch import FACT_VIEW
+from parcelflow.plans.outputs import content, content_columns, written, written_csv
 from parcelflow.schemas import (
     BILLING,
     BILLING_COLS,
@@ -36,6 +38,7 @@ from parcelflow.schemas import (
 )
 from parcelflow.sources import files as IO
 from parcelflow.sources.landed import parse_landed_objects
+from parcelflow.sources.published import append, publish_folders, published
 from parcelflow.sources.tables import checkpointed, fresh_folder, read_table, table_path
 from pyspark.sql import types as T
 
@@ -69,11 +72,9 @@ MAIN_TIMESTAMP = {"shipments": "booking_timestamp", "billing": "invoice_date", "
 
 def bronze_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed sources as Parquet and report rows written and NULL main timestamps."""
-    out = fresh_folder(spark, "bronze")
     parts = []
     for name, df in typed_sources(spark, data_dir).items():
-        IO.write_parquet(df, f"{out}/{name}", mode="overwrite")
-        back = spark.read.parquet(f"{out}/{name}")
+        back = written(df, f"bronze-{name}")
         parts.append(
             back.agg(
                 F.count(F.lit(1)).alias("rows_written"),
@@ -120,7 +121,7 @@ def write_silver(spark: SparkSession, data_dir: str, buckets: int | None = None)
     out = fresh_folder(spark, "silver")
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     prefix = f"silver_{uuid.uuid4().hex[:12]}"
-    written: dict[str, str] = {}
+    places: dict[str, str] = {}
     for name, df in silver_outputs(spark, data_dir).items():
         if name in BUCKETED_OUTPUTS:
             table = f"{prefix}_{name}"
@@ -131,24 +132,24 @@ def write_silver(spark: SparkSession, data_dir: str, buckets: int | None = None)
                 .option("path", f"{out}/{name}")
                 .saveAsTable(table)
             )
-            written[name] = table
+            places[name] = table
         else:
             IO.write_parquet(df, f"{out}/{name}")
-            written[name] = f"{out}/{name}"
-    return written
+            places[name] = f"{out}/{name}"
+    return places
 
 
-def read_silver(spark: SparkSession, written: dict[str, str], name: str) -> DataFrame:
-    where = written[name]
+def read_silver(spark: SparkSession, places: dict[str, str], name: str) -> DataFrame:
+    where = places[name]
     return spark.table(where) if name in BUCKETED_OUTPUTS else spark.read.parquet(where)
 
 
 def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all silver outputs and report rows per output and quarantine reason."""
-    written = write_silver(spark, data_dir)
+    places = write_silver(spark, data_dir)
     parts = []
-    for name in written:
-        back = read_silver(spark, written, name)
+    for name in places:
+        back = read_silver(spark, places, name)
         reason = F.col("quarantine_reason") if name.startswith("quarantined_") else F.lit(None).cast("string")
         parts.append(
             back.groupBy(reason.alias("quarantine_reason"))
@@ -158,17 +159,17 @@ def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union_all(parts).where(F.col("row_count") > 0)
 
 
-def load_fact(spark: SparkSession, written: dict[str, str]) -> DataFrame:
+def load_fact(spark: SparkSession, places: dict[str, str]) -> DataFrame:
     """Load stage: the default-policy fact from the silver tables.
 
     The inputs are bucketed by ``shipment_id`` with one bucket count, so the three left joins
     run bucket by bucket without an exchange.
     """
-    outcomes = read_silver(spark, written, "first_attempts").select(
+    outcomes = read_silver(spark, places, "first_attempts").select(
         SHIPMENT_ID, "fda", "fda_data_quality_flag", "first_attempt_date"
-    ).join(read_silver(spark, written, "actual_delivery").select(SHIPMENT_ID, "actual_delivery_date"), SHIPMENT_ID, "left")
+    ).join(read_silver(spark, places, "actual_delivery").select(SHIPMENT_ID, "actual_delivery_date"), SHIPMENT_ID, "left")
     return D.assemble_fact(
-        read_silver(spark, written, "clean_shipments"), outcomes, read_silver(spark, written, "clean_billing")
+        read_silver(spark, places, "clean_shipments"), outcomes, read_silver(spark, places, "clean_billing")
     )
 
 
@@ -194,30 +195,25 @@ def unload_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         "quarantined_events": (Q.quarantine_events(s.scan_events, s.shipments), quarantine_schema(SCAN_EVENTS_RAW)),
         "quarantined_shipments": (Q.quarantine_shipments(s.shipments), quarantine_schema(SHIPMENTS_RAW)),
     }
-    out = fresh_folder(spark, "unload")
     parts = []
     for name, (df, schema) in tables.items():
-        written = checkpointed(df)
-        IO.write_csv(written, f"{out}/{name}", mode="overwrite")
-        back = IO.read_csv(spark, f"{out}/{name}", schema)
-        parts.append(
-            written.agg(F.count(F.lit(1)).alias("rows_written"))
-            .crossJoin(back.agg(F.count(F.lit(1)).alias("rows_read_back")))
-            .select(F.lit(name).alias("output"), "rows_written", "rows_read_back")
-        )
-    return _union_all(parts)
+        rows = df.select(*(F.col(f.name).cast(f.dataType) for f in schema))
+        before = Observation()
+        back = written_csv(rows.observe(before, *content_columns(rows)), f"unload-{name}")
+        after = content(back).first().asDict()
+        if before.get != after:
+            raise ValueError(f"{name} reads back other rows than were written: {before.get}, {after}")
+        parts.append((name, before.get["row_count"], after["row_count"]))
+    return spark.createDataFrame(parts, "output string, rows_written long, rows_read_back long")
 
 
 # ------------------------------------------------------------------------------ catalog
 
 
 def credit_by_tier_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the fact, register the folder as a named table, and answer through SQL text."""
-    folder = fresh_folder(spark, "shipment-fact")
-    IO.write_parquet(B.fact_for(spark, data_dir), folder)
-    name = f"shipment_fact_{uuid.uuid4().hex[:12]}"
-    IO.register_table(spark, name, folder)
-    return spark.sql(CREDIT_BY_TIER_SQL.format(table=name))
+    """Publish the fact, make it readable by name, and answer through SQL text."""
+    B.shipment_fact(spark, data_dir)
+    return spark.sql(CREDIT_BY_TIER_SQL.format(table=FACT_VIEW))
 
 
 # ------------------------------------------------------------------------------ previews and audits
@@ -250,7 +246,8 @@ def preview_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notebook_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export each quality finding as CSV with header and return the per-check counts."""
+    """Export each quality finding as CSV with header, in place of the last audit's, and return the
+    per-check counts."""
     s = B.load_sources(spark, data_dir)
     dedup = checkpointed(Q.deduplicated_events(s.scan_events, s.shipments))
     exports = {
@@ -261,9 +258,8 @@ def notebook_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "timestamp_anomalies": Q.timestamp_anomalies(dedup, s.shipments),
         "double_delivered_events": Q.split_double_delivered(dedup).where("removed").drop("removed"),
     }
-    out = fresh_folder(spark, "quality-audit")
     for name, df in exports.items():
-        IO.write_csv(df, f"{out}/{name}")
+        written_csv(df, f"audit-{name}")
     return B.quality_summary(spark, data_dir)
 
 
@@ -299,21 +295,61 @@ def assign_shipment_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------------------ live bookings
 
 
+BOOKED_SHIPMENTS, BOOKED_INVOICES = "operational-shipments", "operational-billing"
+
+
+def append_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the tables of shipments and invoices with the rows of all accepted runs added; returns the
+    report on every run. The tables' own files are taken as they are and not copied."""
+    report, accepted = BK.validate_booking_runs(read_table(spark, data_dir, "booking_batches"), read_table(spark, data_dir, "shipments"))
+    report, accepted = checkpointed(report), checkpointed(accepted)  # both tables get the same runs
+    for table, source, schema in ((BOOKED_SHIPMENTS, "shipments", SHIPMENTS_RAW), (BOOKED_INVOICES, "billing", BILLING)):
+        publish_folders(spark, table, [table_path(data_dir, source)])
+        append(accepted.select(*(F.col(f.name).cast(f.dataType) for f in schema)), table)
+    return report
+
+
 def live_booking_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every booking run against the rules, then append accepted runs' shipment and
     invoice columns to the two tables; returns the per-run report."""
-    batches = read_table(spark, data_dir, "booking_batches")
-    shipments = read_table(spark, data_dir, "shipments")
-    report, accepted = BK.validate_booking_runs(batches, shipments)
-    report = checkpointed(report)
-    out = fresh_folder(spark, "live-bookings")
-    IO.write_parquet(
-        accepted.select(*SHIPMENT_COLS).withColumn("is_guaranteed", F.col("is_guaranteed").cast("string")),
-        f"{out}/shipments",
-        mode="append",
-    )
-    IO.write_parquet(accepted.select(*BILLING_COLS), f"{out}/billing", mode="append")
-    return report
+    return append_bookings(spark, data_dir)
+
+
+# ------------------------------------------------------------------------------ warehouse
+
+WAREHOUSE = {"shipments": (BOOKED_SHIPMENTS, SHIPMENTS_TYPED, "weight_kg"), "billing": (BOOKED_INVOICES, BILLING, "total_billed")}
+
+
+def reload_warehouse(spark: SparkSession, staged: dict[str, str]) -> dict[str, DataFrame]:
+    """Replace each warehouse table by its staged CSV export. Queries that are reading the old content
+    can finish."""
+    return {name: written(IO.cast_text(IO.read_csv(spark, folder, IO.text_schema(WAREHOUSE[name][1])), WAREHOUSE[name][1]), f"warehouse-{name}") for name, folder in staged.items()}
+
+
+def warehouse_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the operational tables, live bookings included, and reload the warehouse from the files.
+
+    The warehouse first holds the tables without the live bookings. It is reloaded twice, and both times
+    must give the same rows. Returns a line for each table.
+    """
+    sources = B.load_sources(spark, data_dir)
+    written(sources.shipments.withColumn("is_guaranteed", guarantee_flag("is_guaranteed")), "warehouse-shipments")
+    written(sources.billing, "warehouse-billing")
+    append_bookings(spark, data_dir)
+    staged = {name: fresh_folder(spark, f"staged-{name}") for name in WAREHOUSE}
+    for name, folder in staged.items():
+        IO.write_csv(published(spark, WAREHOUSE[name][0]), folder)
+    first = {name: content(rows).first() for name, rows in reload_warehouse(spark, staged).items()}
+    parts = []
+    for name, rows in reload_warehouse(spark, staged).items():
+        if content(rows).first() != first[name]:
+            raise ValueError(f"a second reload of {name} gives other rows")
+        missing = sum((F.col(c).isNull().cast("long") for c in rows.columns), F.lit(0))
+        parts.append(rows.agg(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"), F.count_distinct(SHIPMENT_ID).alias("distinct_ids"),
+            F.coalesce(F.sum(missing), F.lit(0)).alias("null_values"), F.coalesce(F.sum(WAREHOUSE[name][2]), F.lit(0)).cast("decimal(20,2)").alias("amount_total"),
+        ))
+    return _union_all(parts)
 
 
 # ------------------------------------------------------------------------------ landed objects

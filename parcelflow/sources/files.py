@@ -1,7 +1,7 @@
 """File and catalog sources and sinks.
 
 Readers always take a declared schema (no inference pass over the data). Writers take an
-explicit save mode; jobs in this package only overwrite folders they created in the same run.
+explicit save mode and never replace files; ``published`` gives outputs a stable name.
 """
 
 from __future__ import annotations
@@ -44,14 +44,21 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
+#: Rows of a CSV file. A file whose values may hold line breaks is read by one task, so files stay small.
+CSV_ROWS = 1_000_000
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV with a header line; see ``CSV_OPTIONS`` for how NULL and text are encoded."""
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    df.write.mode(mode).options(**CSV_OPTIONS).option("maxRecordsPerFile", CSV_ROWS).csv(path)
+
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:
+    """Every CSV file of a folder with header lines, typed by a declared schema.
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Every CSV file of a folder with header lines, typed by a declared schema."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    Without ``line_breaks`` inside values, large files are read by several tasks.
+    """
+    return spark.read.schema(schema).options(**{**CSV_READ_OPTIONS, "multiLine": str(line_breaks).lower()}).csv(path)
 
 
 def text_schema(schema: T.StructType) -> T.StructType:

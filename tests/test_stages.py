@@ -12,6 +12,7 @@ from parcelflow.operators import pricing as P
 from parcelflow.operators import quality as Q
 from parcelflow.plans import batch, stages
 from parcelflow.sources import files as IO
+from parcelflow.sources.published import published
 from parcelflow.sources.tables import fresh_folder, read_table
 
 
@@ -157,3 +158,28 @@ def test_every_raw_booking_and_invoice_is_kept_or_reported(spark):
         lost = raw.subtract(clean.select(*cols)).subtract(reported)
         assert lost.count() == 0
         assert clean.select(*cols).intersect(reported).count() == 0
+
+
+def test_accepted_bookings_join_the_existing_rows_of_both_tables(spark):
+    d = folder()
+    accepted = [r.batch_id for r in stages.live_booking_append(spark, d).where("accepted").collect()]
+    runs = read_table(spark, d, "booking_batches").where(F.col("batch_id").isin(accepted))
+    for table, source in ((stages.BOOKED_SHIPMENTS, "shipments"), (stages.BOOKED_INVOICES, "billing")):
+        old = read_table(spark, d, source)
+        new = runs.select(*(F.col(c).cast(t) for c, t in old.dtypes))
+        now = published(spark, table).select(*old.columns)
+        assert now.count() == old.count() + new.count() > old.count()
+        assert now.exceptAll(old.unionAll(new)).count() == 0
+
+
+def test_warehouse_holds_the_operational_tables_after_a_reload(spark):
+    d = folder()
+    lines = {r.table_name: r for r in stages.warehouse_full_reload(spark, d).collect()}
+    for name, (table, schema, amount) in stages.WAREHOUSE.items():
+        source = published(spark, table)
+        if name == "shipments":
+            source = source.withColumn("is_guaranteed", stages.guarantee_flag("is_guaranteed"))
+        loaded = published(spark, f"warehouse-{name}", schema)
+        assert loaded.exceptAll(source.select(*loaded.columns)).count() == 0
+        assert lines[name].row_count == source.count() == loaded.count()
+        assert lines[name].amount_total == source.agg(F.sum(amount)).first()[0]
