@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions import (
     event_date,
+    guarantee_flag,
     hours_between,
     parse_event_ts,
     period_label,
@@ -41,6 +42,104 @@ def fda_rate() -> F.Column:
     return F.avg(F.col("fda").cast("double")).alias("avg_fda_rate")
 
 
+def credit_by_breach_cause(fact: DataFrame) -> DataFrame:
+    """Late deliveries and their credit per quarter and tier: the first attempt came too late, or it came in
+    time and failed."""
+    late = F.coalesce(F.col("first_attempt_date") > F.col("promised_delivery_date"), F.lit(False))
+    return (
+        fact.where("is_breached")
+        .groupBy(
+            period_start("booking_timestamp", "quarter").alias("quarter_start"), "service_tier",
+            F.when(late, "late_first_attempt").otherwise("failed_first_attempt").alias("cause"),
+        )
+        .agg(F.count(F.lit(1)).alias("breaches"), total_credit())
+    )
+
+
+def billing_reconciliation(shipments: DataFrame, billing: DataFrame) -> DataFrame:
+    """Per month, how many bookings were never invoiced, invoiced once or several times, and how many
+    invoices have no booking, with the money billed. Both tables are summed up by id before they meet."""
+    booked = shipments.groupBy(SHIPMENT_ID).agg(F.min("booking_timestamp").alias("_booked"))
+    billed = billing.groupBy(SHIPMENT_ID).agg(F.count(F.lit(1)).alias("_n"), F.min("invoice_date").alias("_invoiced"), F.sum("total_billed").alias("_billed"))
+    status = (
+        F.when(F.col("_n").isNull(), "uninvoiced").when(F.col("_booked").isNull(), "orphaned").when(F.col("_n") > 1, "repeated").otherwise("matched")
+    )
+    return (
+        booked.join(billed, SHIPMENT_ID, "full")
+        .groupBy(F.trunc(F.coalesce(F.to_date("_booked"), F.col("_invoiced")), "month").alias("month_start"), status.alias("status"))
+        .agg(F.count(F.lit(1)).alias("shipments"), F.coalesce(F.sum("_n"), F.lit(0)).alias("invoices"), _sum_or_zero("_billed", "decimal(20,2)").alias("total_billed"))
+    )
+
+
+def overdue_spans(shipments: DataFrame, dedup: DataFrame) -> DataFrame:
+    """Days on which clean shipments were past their promise and not delivered, by the hub that had them:
+    ``carrier_hub``, first day ``begins``, last day ``ends``, ``is_guaranteed`` and whether the shipment
+    became overdue on the first day.
+
+    The hub of a day is that of the latest scan before it. Scans are reduced to one for each shipment and
+    day first, so a shipment has at most as many rows as there are days, however often it is scanned.
+    """
+    ts = parse_event_ts("event_timestamp")
+    ships = Q.clean_shipments(shipments)
+    last_day = F.broadcast(ships.agg(F.to_date(F.max("booking_timestamp")).alias("_last_day")))
+    success = (F.col("event_type") == DELIVERY_ATTEMPT) & (F.col("attempt_result") == SUCCESS)
+    delivered = dedup.where(success).groupBy(SHIPMENT_ID).agg(F.to_date(F.min(ts)).alias("_delivered"), F.lit(True).alias("_success"))
+    overdue = (
+        ships.join(delivered, SHIPMENT_ID, "left")
+        .where("_success IS NULL OR _delivered IS NOT NULL")
+        .crossJoin(last_day)
+        .select(
+            SHIPMENT_ID, guarantee_flag("is_guaranteed").alias("is_guaranteed"), F.date_add("promised_delivery_date", 1).alias("_from"),
+            F.least("_delivered", "_last_day").alias("_to"),
+        )
+        .where("_from <= _to")
+    )
+    days = dedup.withColumn("_ts", ts).where("_ts IS NOT NULL").groupBy(SHIPMENT_ID, F.to_date("_ts").alias("_day")).agg(
+        F.max_by("carrier_hub", F.struct("_ts", "event_id")).alias("carrier_hub")
+    )
+    by_day = Window.partitionBy(SHIPMENT_ID).orderBy("_day")
+    held = overdue.join(days, SHIPMENT_ID, "left").withColumn("_next", F.lead("_day").over(by_day)).withColumn("_number", F.row_number().over(by_day))
+
+    def span(hub: F.Column, begins: F.Column, ends: F.Column) -> F.Column:
+        return F.struct(hub.alias("carrier_hub"), begins.alias("begins"), ends.alias("ends"))
+
+    known = span(F.col("carrier_hub"), F.greatest("_from", F.date_add("_day", 1)), F.least("_to", "_next"))
+    unknown = F.when(F.col("_number") == 1, span(F.lit(None).cast("string"), F.col("_from"), F.least("_to", "_day")))
+    spans = F.filter(F.array(F.when(F.col("_day").isNotNull(), known), unknown), lambda s: s["begins"] <= s["ends"])
+    return held.select("is_guaranteed", "_from", F.explode(spans).alias("s")).select("s.*", "is_guaranteed", (F.col("s.begins") == F.col("_from")).alias("is_new"))
+
+
+def daily_breach_watch(shipments: DataFrame, dedup: DataFrame) -> DataFrame:
+    """Overdue, newly overdue and guaranteed overdue shipments per day and hub.
+
+    Each span adds to its hub's count on its first day and takes away after its last; sums over the days
+    give the counts, so no row is made for each overdue shipment and day.
+    """
+    sign, one = F.col("_sign"), F.lit(1).cast("long")
+    ends = F.array(
+        F.struct(F.col("begins").alias("day"), one.alias("_sign")), F.struct(F.date_add("ends", 1).alias("day"), (-one).alias("_sign")),
+    )
+    changes = (
+        overdue_spans(shipments, dedup)
+        .select("*", F.explode(ends).alias("_end")).select("*", "_end.*")
+        .groupBy("carrier_hub", "day")
+        .agg(
+            F.sum(sign).alias("_overdue"), F.sum(F.when(F.col("is_guaranteed"), sign).otherwise(0)).alias("_guaranteed"),
+            F.count_if(F.col("is_new") & (sign > 0)).alias("_new"),
+        )
+    )
+    hub_days = Window.partitionBy("carrier_hub").orderBy("day")
+    level = changes.select(
+        "carrier_hub", F.col("day").alias("_day"), "_new", F.sum("_overdue").over(hub_days).alias("overdue"), F.sum("_guaranteed").over(hub_days).alias("guaranteed"),
+        F.lead("day").over(hub_days).alias("_until"),
+    )
+    return (
+        level.where("overdue > 0")
+        .withColumn("day", F.explode(F.sequence("_day", F.date_sub("_until", 1))))
+        .select("day", "carrier_hub", "overdue", F.when(F.col("day") == F.col("_day"), F.col("_new")).otherwise(0).alias("newly_overdue"), "guaranteed")
+    )
+
+
 def credit_by_tier(fact: DataFrame) -> DataFrame:
     """Total credit liability per service tier; a NULL tier is its own group."""
     return fact.groupBy("service_tier").agg(total_credit())

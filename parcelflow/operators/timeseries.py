@@ -64,6 +64,23 @@ def holdout_split(
     )
 
 
+def rolling_origins(series: DataFrame, months: int = 12) -> DataFrame:
+    """The series as known at the start of every period but the first (``as_of``), as more series.
+
+    Rows before ``as_of`` are ``train``, those of the ``months`` from it on ``test``; later rows are left out.
+    So every model that fits many series fits all dates in one job. There are as many dates as periods,
+    however many series there are.
+    """
+    numbered = series.join(period_index(series), ["grain", "period_start"])
+    dates = series.agg(F.array_sort(F.collect_set("period_start")).alias("_dates"))
+    known = F.filter(F.slice("_dates", 2, F.greatest(F.size("_dates"), F.lit(1))), lambda d: F.col("period_start") < F.add_months(d, months))
+    return (
+        numbered.crossJoin(F.broadcast(dates))
+        .select(*numbered.columns, F.explode(known).alias("as_of"))
+        .withColumn("split", F.when(F.col("period_start") < F.col("as_of"), F.lit("train")).otherwise(F.lit("test")))
+    )
+
+
 def season_columns(grain_col: str = "grain", col: str = "period_start") -> list:
     """``season`` and the full one-hot ``dummies`` array for rows of either grain."""
     is_q = F.col(grain_col) == "quarter"

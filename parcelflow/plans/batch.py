@@ -8,6 +8,8 @@ the last one and return the rows read back from it; the others stay lazy.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from parcelflow.functions import event_date, guarantee_flag, parse_event_ts
 from parcelflow.operators import delivery as D
 from parcelflow.operators import quality as Q
 from parcelflow.operators import reports as R
+from parcelflow.operators.risk import breach_risk
 from parcelflow.plans.outputs import written, written_csv, written_view
 from parcelflow.schemas import VALID_ATTEMPT_RESULTS
 from parcelflow.sources.tables import checkpointed, fresh_folder, load_sources, read_table
@@ -351,3 +354,43 @@ def ops_fda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     weekday.write.parquet(f"{out}/fda_by_weekday")
     R.weakest_weekdays(weekday, "RESIDENTIAL").write.parquet(f"{out}/weakest_residential_weekdays")
     return R.fda_by_segment(fact)
+
+
+def credit_by_breach_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.credit_by_breach_cause(fact_for(spark, data_dir))
+
+
+def billing_reconciliation_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _src(spark, data_dir)
+    return R.billing_reconciliation(s.shipments, s.billing)
+
+
+def daily_breach_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _src(spark, data_dir)
+    return R.daily_breach_watch(s.shipments, Q.deduplicated_events(s.scan_events, s.shipments))
+
+
+#: The day for which the finance report is reissued unless another one is asked for.
+REPORT_DAY = date(2025, 5, 15)
+
+
+def finance_report_as_of(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
+    """The finance reports from what was known when the day ``as_of`` began, without the quarter and the
+    month that it lies in."""
+    s, day = _src(spark, data_dir), F.lit(as_of)
+    fact = D.shipment_fact(
+        s.shipments.where(F.col("booking_timestamp") < day), s.billing.where(F.col("invoice_date") < day),
+        s.scan_events.where(parse_event_ts("event_timestamp") < day),
+    )
+    parts = []
+    for grain in ("quarter", "month"):
+        start = F.col(f"{grain}_start")
+        report = R.finance_report(fact, grain).where(start != F.trunc(day, grain))
+        parts.append(report.withColumn("grain", F.lit(grain)).withColumn("period_start", start).drop(start, grain))
+    both = parts[0].unionByName(parts[1])
+    return both.select("grain", "period_start", *[c for c in both.columns if c not in ("grain", "period_start")])
+
+
+def breach_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each delivered booking of the last closed year was to miss its promise."""
+    return breach_risk(checkpointed(fact_for(spark, data_dir)))

@@ -444,3 +444,63 @@ job_ad AS (
 )
 {_fact_select("cship", "job_fa", "job_ad")}""",
 ).replace("\n, job_ev AS", ",\njob_ev AS")
+
+CREDIT_BY_BREACH_CAUSE_SQL = _with(
+    FACT_CTE,
+    """SELECT CAST(date_trunc('quarter', booking_timestamp) AS DATE) AS quarter_start, service_tier,
+       CASE WHEN first_attempt_date > promised_delivery_date THEN 'late_first_attempt' ELSE 'failed_first_attempt' END AS cause,
+       count(*) AS breaches, CAST(COALESCE(sum(credit_liability), 0) AS DECIMAL(22,3)) AS total_credit_liability
+FROM fact WHERE is_breached GROUP BY ALL""",
+)
+
+BILLING_RECONCILIATION_MONTHLY_SQL = """
+WITH ids AS (
+  SELECT shipment_id, min(booking_timestamp) AS booked, 0 AS n, NULL AS billed, NULL AS invoiced FROM shipments GROUP BY 1
+  UNION ALL SELECT shipment_id, NULL, count(*), sum(total_billed), min(invoice_date) FROM billing GROUP BY 1
+), one AS (
+  SELECT shipment_id, max(booked) AS booked, sum(n) AS n, sum(billed) AS billed, max(invoiced) AS invoiced FROM ids GROUP BY 1
+)
+SELECT CAST(date_trunc('month', COALESCE(booked, invoiced)) AS DATE) AS month_start,
+       CASE WHEN booked IS NULL THEN 'orphaned' WHEN n = 0 THEN 'uninvoiced' WHEN n = 1 THEN 'matched' ELSE 'repeated' END AS status,
+       count(*) AS shipments, sum(n) AS invoices, CAST(COALESCE(sum(billed), 0) AS DECIMAL(20,2)) AS total_billed
+FROM one GROUP BY ALL
+"""
+
+DAILY_BREACH_WATCH_SQL = _with(
+    CLEAN_CTE,
+    """, delivery AS (
+  SELECT shipment_id, CAST(min(event_ts) AS DATE) AS delivered FROM dedup
+  WHERE event_type = 'DELIVERY_ATTEMPT' AND attempt_result = 'SUCCESS' GROUP BY 1
+), overdue AS (
+  SELECT s.shipment_id, s.promised_delivery_date AS promised, COALESCE(lower(trim(s.is_guaranteed)) IN ('t', 'true'), false) AS g,
+         CAST(unnest(generate_series(s.promised_delivery_date + 1,
+           LEAST(d.delivered, (SELECT CAST(max(booking_timestamp) AS DATE) FROM cship)), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM cship s LEFT JOIN delivery d USING (shipment_id)
+  WHERE d.shipment_id IS NULL OR d.delivered IS NOT NULL
+), held AS (
+  SELECT o.*, e.carrier_hub FROM overdue o
+  ASOF LEFT JOIN (SELECT shipment_id, event_ts, max_by(carrier_hub, event_id) AS carrier_hub FROM dedup
+                  WHERE event_ts IS NOT NULL GROUP BY ALL) e
+  ON o.shipment_id = e.shipment_id AND CAST(o.day AS TIMESTAMP) > e.event_ts
+)
+SELECT day, carrier_hub, count(*) AS overdue, count_if(day = promised + 1) AS newly_overdue, count_if(g) AS guaranteed
+FROM held GROUP BY ALL""",
+)
+
+
+def _report_as_of(grain: str) -> str:
+    return f"""SELECT '{grain}' AS grain, CAST(date_trunc('{grain}', booking_timestamp) AS DATE) AS period_start, service_tier,
+       count(*) AS total_shipments, CAST(COALESCE(sum(credit_liability), 0) AS DECIMAL(22,3)) AS total_credit_liability,
+       avg(CAST(COALESCE(is_breached, false) AS DOUBLE)) AS breach_rate, avg(CAST(is_guaranteed AS DOUBLE)) AS guarantee_attach_rate,
+       avg(CAST(fda AS DOUBLE)) AS avg_fda_rate, CAST(COALESCE(sum(total_billed), 0) AS DECIMAL(20,2)) AS total_billed
+FROM fact WHERE service_tier IS NOT NULL AND date_trunc('{grain}', booking_timestamp) <> date_trunc('{grain}', DATE '2025-05-15') GROUP BY ALL"""
+
+
+FINANCE_REPORT_AS_OF_SQL = _with(
+    """shipments AS (SELECT * FROM main.shipments WHERE booking_timestamp < TIMESTAMP '2025-05-15'),
+billing AS (SELECT * FROM main.billing WHERE invoice_date < DATE '2025-05-15'),
+scan_events AS (SELECT * FROM main.scan_events WHERE event_timestamp SIMILAR TO '[0-9]{4}-.*'
+                AND TRY_CAST(event_timestamp AS TIMESTAMP) < TIMESTAMP '2025-05-15'),"""
+    + FACT_CTE,
+    _report_as_of("quarter") + "\nUNION ALL\n" + _report_as_of("month"),
+)

@@ -85,16 +85,29 @@ def forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _out(M.forest_forecast(_split(spark, data_dir), TIER))
 
 
-def _closed_form_results(split: DataFrame) -> DataFrame:
+def _closed_form_results(split: DataFrame, keys: list[str] = TIER) -> DataFrame:
     return (
-        M.seasonal_naive(split, TIER)
-        .unionByName(M.trend_forecast(split, TIER))
-        .unionByName(M.seasonal_trend_forecast(split, TIER))
+        M.seasonal_naive(split, keys)
+        .unionByName(M.trend_forecast(split, keys))
+        .unionByName(M.seasonal_trend_forecast(split, keys))
     )
 
 
-def _all_results(split: DataFrame) -> DataFrame:
-    return _closed_form_results(split).unionByName(M.forest_forecast(split, TIER))
+def _all_results(split: DataFrame, keys: list[str] = TIER) -> DataFrame:
+    return _closed_form_results(split, keys).unionByName(M.forest_forecast(split, keys))
+
+
+def rolling_results(series: DataFrame) -> DataFrame:
+    """Predictions of all models as of every past quarter, with their ``horizon`` in quarters."""
+    results = _all_results(checkpointed(TS.rolling_origins(series)), ["as_of", *TIER])
+    return results.withColumn("horizon", (F.months_between("period_start", "as_of") / 3 + 1).cast("int"))
+
+
+def forecast_rolling_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of each model by how many quarters ahead it looked, over all quarters it could have been
+    used in, so that one unusual year doesn't decide which model is best."""
+    quarters = _gold(spark, data_dir).where(F.col("grain") == "quarter")
+    return M.mape(rolling_results(quarters), ["model", "horizon"])
 
 
 def forecast_mape(spark: SparkSession, data_dir: str) -> DataFrame:

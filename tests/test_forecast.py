@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.operators import forecast as M
 from parcelflow.operators import timeseries as TS
+from parcelflow.plans import forecasting
 
 
 def quarters(n, start=2019):
@@ -139,3 +140,28 @@ def test_intervals_contain_the_prediction_and_ignore_the_holdout(spark):
     assert a == b and len(a) == 4
     for _, lo, p, hi in a:
         assert lo <= p <= hi
+
+
+def test_each_past_date_is_forecast_as_if_fitted_then(spark):
+    # made-up quarterly credit of two tiers
+    rng = np.random.RandomState(4)
+    periods = quarters(11)
+    rows = [("quarter", q, tier, float(100 + 7 * k + rng.rand() * 20)) for k, q in enumerate(periods) for tier in "AB" if not (tier == "B" and k < 3)]
+    schema = "grain string, period_start date, service_tier string, actual double"
+    found = {}
+    for changed in (False, True):
+        late = periods[8]
+        given = [(g, q, t, v * 9 if changed and q >= late else v) for g, q, t, v in rows]
+        results = forecasting._closed_form_results(TS.rolling_origins(spark.createDataFrame(given, schema)), ["as_of", "service_tier"])
+        found[changed] = {(r.as_of, r.service_tier, r.period_start, r.model): r.prediction and round(r.prediction, 7) for r in results.collect()}
+    early = {k: v for k, v in found[False].items() if k[0] <= late}
+    assert early == {k: v for k, v in found[True].items() if k[0] <= late}
+    assert {k[0] for k in found[False]} == set(periods[1:])
+    for (as_of, tier, period, model), prediction in found[False].items():
+        known = [(periods.index(q), v) for _, q, t, v in rows if t == tier and q < as_of]
+        if model == M.TREND:
+            if len(known) < 2:
+                assert prediction is None
+            else:
+                slope, start = np.polyfit(*zip(*known, strict=True), 1)
+                assert abs(prediction - (start + slope * periods.index(period))) < 1e-6

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from parcelflow.schemas import SHIPMENTS_RAW, SHIPMENTS_TYPED
 from parcelflow.sources import files as IO
-from parcelflow.sources.landed import parse_landed_objects
+from parcelflow.sources.landed import damaged_objects, parse_landed_objects, split_records
 from parcelflow.sources.tables import fresh_folder
 
 
@@ -48,3 +50,16 @@ def test_registered_folder_answers_sql(spark):
     IO.register_table(spark, "catalog_test_credit", folder)
     got = {r[0]: r[1] for r in spark.sql("SELECT service_tier, SUM(credit_liability) FROM catalog_test_credit GROUP BY 1").collect()}
     assert got == {"GROUND": Decimal("1.500"), None: Decimal("2.000")}
+
+
+def test_records_of_any_depth_and_objects_that_broke_off(spark):
+    # made-up records; the last payloads are cut as a broken transfer would leave them
+    deep = '{"a":' * 60 + '{"b": "}{\\" é"}' + "}" * 60
+    whole = ['{"x": 1}' + deep + '{"y": "{"}', "", '{"x": 1}\n {"y": 2}\n']
+    cut = [deep + '{"y": "}', '{"x": 1}{"y": {"z": 2}', "{", "no record", '{"x": 1} {"y": "\\']
+    rows = [(f"k{n}", None, p) for n, p in enumerate([*whole, *cut, None])]
+    objects = spark.createDataFrame(rows, "object_key string, arrival_ts timestamp_ntz, payload string")
+    found = {r.object_key: r.records for r in objects.select("object_key", split_records(F.col("payload")).alias("records")).collect()}
+    assert [len(found[f"k{n}"]) for n in range(8)] == [3, 0, 2, 1, 1, 0, 0, 1] and found["k0"][1] == deep
+    rest = {r.object_key: (r.complete_records, r.rest) for r in damaged_objects(objects).collect()}
+    assert rest == {"k3": (1, '{"y": "}'), "k4": (1, '{"y": {"z": 2}'), "k5": (0, "{"), "k6": (0, "no record"), "k7": (1, ' {"y": "\\')}
