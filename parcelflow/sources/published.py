@@ -31,15 +31,16 @@ def published_root(spark: SparkSession) -> str:
     return named.rstrip("/") if named else f"{(spark.conf.get('spark.checkpoint.dir', None) or shared_work_root(spark)).rstrip('/')}/parcelflow-published"
 
 
-def _parts(spark: SparkSession, name: str) -> tuple[int, dict[str, str]]:
-    """The latest version of a table and the folder of each of its parts; 0 and none if it was never written."""
+def _parts(spark: SparkSession, name: str, until: int | None = None) -> tuple[int, dict[str, str]]:
+    """The latest version of a table, or the latest up to ``until``, and the folder of each of its parts; 0 and none
+    if it was never written."""
     try:
         log = spark.read.schema(_LOG).parquet(f"{published_root(spark)}/{name}/log")
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return 0, {}
-    latest = log.groupBy("part").agg(F.max(F.struct("version", "folder")).alias("last")).select("part", "last.*").collect()
+    latest = log.where(F.lit(until is None) | (F.col("version") <= (until or 0))).groupBy("part").agg(F.max(F.struct("version", "folder")).alias("last")).select("part", "last.*").collect()
     return max((r.version for r in latest), default=0), {r.part: r.folder for r in latest if r.folder is not None}
 
 
@@ -63,12 +64,15 @@ def _written(df: DataFrame, name: str, part: Column | None, as_csv: bool) -> dic
     return {WHOLE: folder}
 
 
-def publish(df: DataFrame, name: str, part: Column | None = None, as_csv: bool = False) -> None:
-    """Replace the whole table by ``df``, in parts of one value of ``part`` each (short plain text)."""
+def publish(df: DataFrame, name: str, part: Column | None = None, as_csv: bool = False, version: int | None = None) -> None:
+    """Replace the whole table by ``df``, in parts of one value of ``part`` each (short plain text).
+
+    A ``version`` that is written again, as when a stream repeats a batch, replaces itself.
+    """
     spark = df.sparkSession
     new = _written(df, name, part, as_csv)
-    version, old = _parts(spark, name)
-    _record(spark, name, version + 1, {**dict.fromkeys(old), **new})
+    last, old = _parts(spark, name)
+    _record(spark, name, last + 1 if version is None else version, {**dict.fromkeys(old), **new})
 
 
 def publish_folders(spark: SparkSession, name: str, folders: list[str]) -> None:
@@ -92,9 +96,10 @@ def patch(df: DataFrame, name: str, part: Column, parts: list[str]) -> None:
         _record(df.sparkSession, name, version + 1, {**dict.fromkeys(parts), **new})
 
 
-def published(spark: SparkSession, name: str, schema: T.StructType | None = None, as_csv: bool = False) -> DataFrame:
-    """The current version of a table. What is read later from the result stays this version."""
-    _, parts = _parts(spark, name)
+def published(spark: SparkSession, name: str, schema: T.StructType | None = None, as_csv: bool = False, until: int | None = None) -> DataFrame:
+    """The current version of a table, or the latest up to ``until``. What is read later from the result stays
+    this version."""
+    _, parts = _parts(spark, name, until)
     if not parts:
         raise LookupError(f"no table named {name} has been published")
     folders = sorted(parts.values())
