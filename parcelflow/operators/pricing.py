@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelflow.functions import format_shipment_id, guarantee_flag
+from parcelflow.operators.quality import parent_keys
+from parcelflow.schemas import BILLING_COLS
 from parcelflow.sources.tables import checkpointed
 
 
@@ -34,18 +36,51 @@ def promise_date_audit(shipments: DataFrame, tier_rules: DataFrame) -> DataFrame
     )
 
 
-def base_rate_quotes(shipments: DataFrame, tier_rules: DataFrame) -> DataFrame:
+RATE_COLUMNS = ("per_kg_rate", "minimum_rate", "annual_escalation", "effective_from")
+
+
+def quoted_base_rate() -> F.Column:
     """``max(minimum, kg x per-kg) x (1 + escalation) ^ (days since effective / 365)`` in cents."""
-    rules = tier_rules.select("service_tier", "per_kg_rate", "minimum_rate", "annual_escalation", "effective_from")
     base = F.greatest(F.col("minimum_rate"), F.col("weight_kg") * F.col("per_kg_rate"))
     years = F.datediff(F.to_date("booking_timestamp"), F.col("effective_from")).cast("double") / F.lit(365.0)
     factor = F.pow(F.lit(1.0) + F.col("annual_escalation").cast("double"), years)
     quote = F.round(base.cast("double") * factor, 2).cast("decimal(10,2)")
-    return shipments.join(rules, "service_tier", "left").select(
-        "shipment_id",
-        "service_tier",
-        "weight_kg",
-        F.when(F.col("weight_kg").isNotNull() & F.col("per_kg_rate").isNotNull(), quote).alias("quoted_base_rate"),
+    return F.when(F.col("weight_kg").isNotNull() & F.col("per_kg_rate").isNotNull(), quote)
+
+
+def base_rate_quotes(shipments: DataFrame, tier_rules: DataFrame) -> DataFrame:
+    """Every booking's base rate by the rate card."""
+    return shipments.join(tier_rules.select("service_tier", *RATE_COLUMNS), "service_tier", "left").select(
+        "shipment_id", "service_tier", "weight_kg", quoted_base_rate().alias("quoted_base_rate")
+    )
+
+
+def fuel_amount(base_rate: str, pct: str) -> F.Column:
+    return F.round(F.col(base_rate) * F.col(pct), 2).cast("decimal(10,2)")
+
+
+def guarantee_fee(rule_fee: str) -> F.Column:
+    """The tier's fee for a guaranteed booking, else 0; NULL for a tier without a rule."""
+    fee = F.when(F.col(rule_fee).isNull(), F.lit(None)).when(guarantee_flag("is_guaranteed"), F.col(rule_fee)).otherwise(F.lit(0))
+    return fee.cast("decimal(10,2)")
+
+
+def draft_invoices(clean_shipments: DataFrame, billing: DataFrame, fuel_index: DataFrame, tier_rules: DataFrame) -> DataFrame:
+    """Invoices for the bookings that have none, dated on the booking day and priced by the rate card and the
+    fuel index. A booking that can't be priced stays, with NULL amounts."""
+    rules = tier_rules.select("service_tier", *RATE_COLUMNS, F.col("guarantee_fee").alias("_rule_fee"))
+    unbilled = clean_shipments.join(parent_keys(billing, "shipment_id"), "shipment_id", "left_anti")
+    priced = (
+        unbilled.join(rules, "service_tier", "left")
+        .select("shipment_id", F.to_date("booking_timestamp").alias("invoice_date"), quoted_base_rate().alias("base_rate"), guarantee_fee("_rule_fee").alias("guarantee_fee"))
+    )
+    total = F.col("base_rate") + F.col("fuel_surcharge_amount") + F.col("guarantee_fee")
+    return (
+        with_index_pct(priced, fuel_index)
+        .withColumnRenamed("index_pct", "fuel_surcharge_pct")
+        .withColumn("fuel_surcharge_amount", fuel_amount("base_rate", "fuel_surcharge_pct"))
+        .withColumn("total_billed", total.cast("decimal(10,2)"))
+        .select(*BILLING_COLS)
     )
 
 
@@ -65,22 +100,15 @@ def fuel_surcharge_lookup(billing: DataFrame, fuel_index: DataFrame) -> DataFram
 
 def invoice_audit(clean_billing: DataFrame, clean_shipments: DataFrame, fuel_index: DataFrame, tier_rules: DataFrame) -> DataFrame:
     """Check each clean invoice: fuel index, fuel amount, guarantee fee and total."""
-    rules = tier_rules.select("service_tier", F.col("guarantee_fee").alias("_rule_fee"), F.lit(True).alias("_has_rule"))
+    rules = tier_rules.select("service_tier", F.col("guarantee_fee").alias("_rule_fee"))
     joined = (
         clean_billing.join(clean_shipments.select("shipment_id", "service_tier", "is_guaranteed"), "shipment_id", "inner")
         .join(rules, "service_tier", "left")
     )
-    fuel = F.round(F.col("base_rate") * F.col("fuel_surcharge_pct"), 2).cast("decimal(10,2)")
-    fee = (
-        F.when(F.col("_has_rule").isNull(), F.lit(None))
-        .when(guarantee_flag("is_guaranteed"), F.col("_rule_fee"))
-        .otherwise(F.lit(0))
-        .cast("decimal(10,2)")
-    )
     return (
         with_index_pct(joined, fuel_index)
-        .withColumn("expected_fuel_amount", fuel)
-        .withColumn("expected_fee", fee)
+        .withColumn("expected_fuel_amount", fuel_amount("base_rate", "fuel_surcharge_pct"))
+        .withColumn("expected_fee", guarantee_fee("_rule_fee"))
         .withColumn(
             "expected_total",
             (F.col("base_rate") + F.col("expected_fuel_amount") + F.col("expected_fee")).cast("decimal(12,2)"),

@@ -1,4 +1,4 @@
-"""Rate-card and closed-form forecasting jobs equal their plain-SQL restatements in DuckDB."""
+"""Rate-card jobs, controls and closed-form forecasts equal their plain-SQL restatements in DuckDB."""
 
 from __future__ import annotations
 
@@ -8,11 +8,10 @@ import pytest
 
 from compare import assert_same, duck
 from conftest import data_root
-from parcelflow.plans import forecasting, forecasting_sql, stages, stages_sql
+from parcelflow.plans import controls, controls_sql, forecasting, forecasting_sql, stages, stages_sql
 
-CASES = [(stages, stages_sql, n) for n in dir(stages_sql) if n.endswith("_SQL")] + [
-    (forecasting, forecasting_sql, n) for n in dir(forecasting_sql) if n.endswith("_SQL")
-]
+JOBS = [(stages, stages_sql), (forecasting, forecasting_sql), (controls, controls_sql)]
+CASES = [(jobs, sqls, n) for jobs, sqls in JOBS for n in dir(sqls) if n.endswith("_SQL")]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
