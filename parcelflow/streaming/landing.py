@@ -104,7 +104,19 @@ def land_scan_events(
 # ------------------------------------------------------------------------------ de-duplication
 
 DEDUP_OUTPUT = T.StructType(list(SCAN_EVENTS_RAW) + [T.StructField("_arrival_us", T.LongType())])
-DEDUP_STATE = T.StructType([T.StructField("arrival_us", T.LongType())])
+DEDUP_STATE = T.StructType([T.StructField("seen_ms", T.LongType())])
+
+
+def with_seen(records: DataFrame, retention: str) -> DataFrame:
+    """Add the time of the micro-batch as ``_seen_ms``, with a watermark on it. State can then expire, and yet
+    no record is ever too late, however old the object that brings it."""
+    seen = records.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", retention)
+    return seen.withColumn("_seen_ms", F.unix_millis("_seen"))
+
+
+def _joined(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = list(batches)
+    return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
 
 
 def _first_occurrence(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -112,25 +124,23 @@ def _first_occurrence(key: tuple, batches: Iterator[pd.DataFrame], state: GroupS
     if state.hasTimedOut:
         state.remove()
         return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists or pdf.empty:
+    if state.exists:
         return
-    first = pdf.sort_values(["_arrival_us", "object_key", "position"], kind="mergesort").head(1)
-    arrival = int(first["_arrival_us"].iloc[0])
-    state.update((arrival,))
-    state.setTimeoutTimestamp(arrival // 1000 + DEDUP_RETENTION_MS)
+    first = _joined(batches)
+    if len(first) > 1:
+        first = first.sort_values(["_arrival_us", "object_key", "position"], kind="mergesort").head(1)
+    seen = int(first["_seen_ms"].iloc[0])
+    state.update((seen,))
+    state.setTimeoutTimestamp(seen + DEDUP_RETENTION_MS)
     yield first[[f.name for f in DEDUP_OUTPUT]]
 
 
 def dedupe_records(records: DataFrame) -> DataFrame:
     """Each non-NULL event id once, from its first occurrence by arrival time, object key and
-    position. Copies are recognised for seven days of arrival time; the state then expires."""
-    keyed = (
-        records.where(F.col("event_id").isNotNull())
-        .withColumn("_arrival_us", micros_since_epoch(F.col("arrival_ts")))
-        .withColumn("_arrival_instant", as_utc_instant(F.col("arrival_ts")))
-        .withWatermark("_arrival_instant", DEDUP_RETENTION)
-    )
+    position. Copies are recognised for seven days after the stream read the first; the state then
+    expires. Objects from a backlog of any age are kept."""
+    known = records.where(F.col("event_id").isNotNull()).withColumn("_arrival_us", micros_since_epoch(F.col("arrival_ts")))
+    keyed = with_seen(known, DEDUP_RETENTION)
     out = keyed.groupBy("event_id").applyInPandasWithState(
         _first_occurrence,
         outputStructType=DEDUP_OUTPUT,
@@ -195,35 +205,33 @@ FIRST_STATE = T.StructType(
         T.StructField("no_ts", T.BooleanType()),
         T.StructField("ts_us", T.LongType()),
         T.StructField("event_id", T.StringType()),
-        T.StructField("last_arrival_us", T.LongType()),
+        T.StructField("seen_ms", T.LongType()),
     ]
 )
 
 
 def _earliest_attempt(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Keep a shipment's earliest attempt (time NULL last, then event id); emit it only when it
-    changes. The state expires once the arrival watermark passes the retention after the
-    shipment's latest attempt."""
+    changes. The state expires when the retention has passed since the shipment's latest attempt
+    was read."""
     if state.hasTimedOut:
         state.remove()
         return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if pdf.empty:
-        return
+    pdf = _joined(batches)
     pdf["_no_ts"] = pdf["_ts_us"].isna()
     pdf["_ts_key"] = pdf["_ts_us"].fillna(0).astype("int64")
     best = pdf.sort_values(["_no_ts", "_ts_key", "event_id"], kind="mergesort").iloc[0]
     candidate = (bool(best["_no_ts"]), int(best["_ts_key"]), str(best["event_id"]))
-    last_arrival = int(pdf["_arrival_us"].max())
+    changed = True
     if state.exists:
-        no_ts, ts_us, event_id, seen = state.get
-        last_arrival = max(last_arrival, int(seen))
-        if (bool(no_ts), int(ts_us), str(event_id)) <= candidate:
-            state.update((no_ts, ts_us, event_id, last_arrival))
-            state.setTimeoutTimestamp(last_arrival // 1000 + FIRST_RETENTION_MS)
-            return
-    state.update((*candidate, last_arrival))
-    state.setTimeoutTimestamp(last_arrival // 1000 + FIRST_RETENTION_MS)
+        known = (bool(state.get[0]), int(state.get[1]), str(state.get[2]))
+        changed = candidate < known
+        candidate = min(candidate, known)
+    seen = int(pdf["_seen_ms"].max())
+    state.update((*candidate, seen))
+    state.setTimeoutTimestamp(seen + FIRST_RETENTION_MS)
+    if not changed:
+        return
     out = pd.DataFrame(
         {
             "shipment_id": [key[0]],
@@ -238,17 +246,13 @@ def _earliest_attempt(key: tuple, batches: Iterator[pd.DataFrame], state: GroupS
 def first_attempts(deduped: DataFrame) -> DataFrame:
     """Each shipment's first delivery attempt, kept current: a changed first attempt is emitted
     again (update mode), so a late, earlier attempt replaces the one shown before. Per-shipment
-    state lives in the checkpoint and expires seven days of arrival time after the shipment's
-    latest attempt. An attempt after that is emitted as well, so a reader has to take the earliest
+    state lives in the checkpoint and expires seven days after the shipment's latest attempt was
+    read. An attempt after that is emitted as well, so a reader has to take the earliest
     one of the changelog, as ``first_from_changelog`` does."""
-    attempts = (
-        deduped.where((F.col("event_type") == DELIVERY_ATTEMPT) & F.col("shipment_id").isNotNull())
-        .withColumn("_ts_us", micros_since_epoch(parse_event_ts("event_timestamp")))
-        .withColumn("_arrival_us", micros_since_epoch(F.col("arrival_ts")))
-        .withColumn("_arrival_instant", as_utc_instant(F.col("arrival_ts")))
-        .withWatermark("_arrival_instant", FIRST_RETENTION)
-        .select("shipment_id", "event_id", "attempt_result", "_ts_us", "_arrival_us", "_arrival_instant")
+    timed = deduped.where((F.col("event_type") == DELIVERY_ATTEMPT) & F.col("shipment_id").isNotNull()).select(
+        "shipment_id", "event_id", "attempt_result", micros_since_epoch(parse_event_ts("event_timestamp")).alias("_ts_us")
     )
+    attempts = with_seen(timed, FIRST_RETENTION)
     best = attempts.groupBy("shipment_id").applyInPandasWithState(
         _earliest_attempt,
         outputStructType=FIRST_OUTPUT,

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from parcelflow.schemas import LANDED_OBJECTS
+from parcelflow.sources.published import publish, published
 from parcelflow.sources.tables import fresh_folder
 from parcelflow.streaming import landing as L
+from parcelflow.streaming.exposure import delivery_scans, exposure_sink
 
 
 def _record(event_id, shipment, ts, result="SUCCESS", etype="DELIVERY_ATTEMPT"):
@@ -77,3 +80,29 @@ def test_an_attempt_after_its_state_expired_does_not_replace_the_first(spark):
         ts = dt.datetime(2025, 1, day, 9)
         L.changelog_sink(log)(spark.createDataFrame([("S1", event, result, False, batch, ts.date(), ts)], columns), batch)
     assert [(r.event_id, r.fda) for r in L.first_from_changelog(spark, log).collect()] == [("e1", 0)]
+
+
+def test_dedupe_keeps_objects_from_an_old_backlog(spark):
+    root = fresh_folder(spark, "stream-test")
+    t0 = dt.datetime(2025, 1, 1, 12)
+    for n, (event, days) in enumerate([("new", 0), ("newer", 1), ("backlog", -60)]):
+        _land(spark, f"{root}/source", f"obj-{n}", t0 + dt.timedelta(days), [_record(event, "S1", "2025-01-01T10:00:00")])
+        records = L.record_stream(L.landed_object_stream(spark, f"{root}/source"))
+        _run(L.dedupe_records(records).writeStream.format("parquet").option("path", f"{root}/out").option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start())
+    assert sorted(r.event_id for r in spark.read.parquet(f"{root}/out").collect()) == ["backlog", "new", "newer"]
+
+
+def test_credit_is_taken_back_after_a_second_delivery_scan(spark):
+    root = fresh_folder(spark, "stream-test")
+    name = root.rsplit("/", 1)[1]
+    # made-up booking: guaranteed, promised for 1 January
+    terms = [("S1", "GROUND", dt.date(2025, 1, 1), True, Decimal("10.00"))]
+    publish(spark.createDataFrame(terms, "shipment_id string, service_tier string, promised_delivery_date date, is_guaranteed boolean, total_billed decimal(10,2)"), f"{name}-terms")
+    totals = []
+    for event, ts in [("e1", "2025-01-03T10:00:00"), ("e2", "unknown")]:
+        _land(spark, f"{root}/source", event, dt.datetime(2025, 1, 4), [_record(event, "S1", ts)])
+        records = L.record_stream(L.landed_object_stream(spark, f"{root}/source"))
+        sink = exposure_sink(name, f"{name}-terms", f"{root}/log")
+        _run(delivery_scans(records).writeStream.outputMode("update").option("checkpointLocation", f"{root}/ck").foreachBatch(sink).trigger(availableNow=True).start())
+        totals.append([(r.delivery_date.day, r.deliveries, r.breaches, float(r.total_credit_liability)) for r in published(spark, name).collect()])
+    assert totals == [[(3, 1, 1, 5.0)], []]
