@@ -275,9 +275,10 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
     """
     found = near_duplicates(docs, key, text, width, percent)
     # Whether a key is repeated is known from the small table; only its rows need comparing.
-    keys = found.groupBy(key).agg(F.count("*").alias("_rows"), F.max(F.col(key).eqNullSafe(F.col("component_id")) | (F.col("n_shingles") == 0)).alias("_stays"))
-    mark = keys.select(F.col(key).alias("_key"), "_rows", "_stays")
-    marked = docs.join(mark, F.col(key).eqNullSafe(F.col("_key"))).where("_stays")
-    kept = marked.where("_rows = 1").select(*docs.columns)
-    repeated = marked.where("_rows > 1").select(*docs.columns)
-    return kept.unionByName(repeated.dropDuplicates([key, text]))
+    keys = found.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"), F.max(F.col(key).eqNullSafe(F.col("component_id")) | (F.col("n_shingles") == 0)).alias("_stays"))
+    mark = keys.select(F.col(key).alias("_named"), "_rows", "_stays")
+    # A row is kept in one column, so that its own columns may have any names.
+    packed = docs.select(F.struct("*").alias("_row"), F.col(key).alias("_key"), F.col(text).alias("_text"))
+    marked = packed.join(mark, F.col("_key").eqNullSafe(F.col("_named"))).where("_stays")
+    kept = marked.where("_rows = 1").select("_row.*")
+    return kept.union(marked.where("_rows > 1").dropDuplicates(["_key", "_text"]).select("_row.*"))

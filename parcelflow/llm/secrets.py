@@ -61,7 +61,8 @@ def find_secrets(docs: DataFrame, text: str = "text", repository: str = "doc_id"
         F.sha2(F.when(s["kind"] == "assign", _secret("assign", s["value"])).otherwise(s["value"]), 256).alias("hash"),
     ))
     kept = [c for c in docs.columns if c not in (text, "secrets")]
-    spotted = stored(docs.select(*kept, F.array_sort(hashed).alias("_found"), F.col(repository).cast("string").alias("_repository"), F.col(owner).cast("string").alias("_owner")), "secrets")
+    # A row is kept in one column, so that its own columns may have any names.
+    spotted = stored(docs.select(F.struct(*kept).alias("_row"), F.array_sort(hashed).alias("_found"), F.col(repository).cast("string").alias("_repository"), F.col(owner).cast("string").alias("_owner")), "secrets")
     some = F.size("_found") > 0
 
     held = spotted.where(some).select("_repository", "_owner", F.explode(F.array_distinct(F.transform("_found", lambda s: s["hash"]))).alias("hash"))
@@ -85,8 +86,8 @@ def find_secrets(docs: DataFrame, text: str = "text", repository: str = "doc_id"
 
     every = F.transform("_found", told)
     apart = F.filter(every, lambda s: (s["kind"] != "random") | (s["live"] & ~F.exists(every, lambda o: (o["kind"] != "random") & (o["start"] < s["end"]) & (s["start"] < o["end"]))))
-    with_some = spotted.where(some).withColumn("_list", F.sha2(F.array_join(hashes, ""), 256)).join(answers, "_list").select(*kept, apart.alias("secrets"))
-    without = spotted.where(~some).select(*kept, F.array().cast(with_some.schema["secrets"].dataType).alias("secrets"))
+    with_some = spotted.where(some).withColumn("_list", F.sha2(F.array_join(hashes, ""), 256)).join(answers, "_list").select(F.col("_row").withField("secrets", apart).alias("_row")).select("_row.*")
+    without = spotted.where(~some).select("_row.*", F.array().cast(with_some.schema["secrets"].dataType).alias("secrets"))
     return with_some.unionByName(without)
 
 
