@@ -14,6 +14,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -381,20 +382,19 @@ def pooled_quantile_forecast(
     targets = s.select(key, F.col("_t").alias("_tt"), F.col("_z").alias("_target"), F.col("_y").alias("actual"), F.col(col).alias(col), F.col("_train").alias("_target_train"))
     samples = steps.join(targets, [key, "_tt"], "inner")
 
-    cats, width = None, 0
+    cats = None
     if with_cat:
-        # one-hot series category; its width is the number of distinct series
         cats = category_index(dense, key)
-        width = cats.count()
+        cats = OneHotEncoder(inputCols=["_cat"], outputCols=["_series"], dropLast=False).fit(cats).transform(cats).select(key, "_series")
 
     def features(df: DataFrame) -> DataFrame:
         step = F.transform(F.sequence(F.lit(1), F.lit(horizon)), lambda i: F.when(i == F.col("_h"), 1.0).otherwise(0.0))
         month = F.transform(F.sequence(F.lit(1), F.lit(12)), lambda i: F.when(i == F.month(col), 1.0).otherwise(0.0))
-        parts = [F.col("_ctx"), step, month]
-        if cats is not None:
-            df = df.join(cats, key)
-            parts.append(F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.when(i == F.col("_cat"), 1.0).otherwise(0.0)))
-        return df.withColumn("_features", array_to_vector(F.concat(*parts)))
+        df = df.withColumn("_shared", array_to_vector(F.concat("_ctx", step, month)))
+        if cats is None:
+            return df.withColumnRenamed("_shared", "_features")
+        # The series category is a sparse vector, so a row stays short however many series there are.
+        return VectorAssembler(inputCols=["_shared", "_series"], outputCol="_features").transform(df.join(cats, key))
 
     train = features(samples.where("_target_train"))
     last_anchor = anchors.where(F.col("_t") == F.col("_n") - horizon - 1)
@@ -405,7 +405,7 @@ def pooled_quantile_forecast(
     )
     model = LinearRegression(
         featuresCol="_features", labelCol="_target", predictionCol="_pred",
-        regParam=reg_param, elasticNetParam=0.0, solver="normal",
+        regParam=reg_param, elasticNetParam=0.0, solver="auto",  # exact for few series, iterative for thousands
     ).fit(train)
 
     qs = F.array(*[F.lit(float(q)) for q in quantiles])

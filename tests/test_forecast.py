@@ -165,3 +165,12 @@ def test_each_past_date_is_forecast_as_if_fitted_then(spark):
             else:
                 slope, start = np.polyfit(*zip(*known, strict=True), 1)
                 assert abs(prediction - (start + slope * periods.index(period))) < 1e-6
+
+
+def test_pooled_model_takes_thousands_of_series(spark):
+    dense = spark.range(4_500).selectExpr("concat('S', id) AS s", "id % 7 + 1 AS level", "explode(sequence(0, 5)) AS i").selectExpr(
+        "s", "add_months(DATE'2024-01-01', i) AS month_start", "CAST(level * 10 AS DOUBLE) AS v"
+    )
+    out = M.pooled_quantile_forecast(dense, "s", "v", context=2, horizon=1, quantiles=(0.5,))
+    worst = out.agg(F.count(F.lit(1)), F.max(F.abs(F.col("value") - F.col("actual")))).first()
+    assert worst[0] == 4_500 and worst[1] < 0.5
