@@ -19,12 +19,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from parcelflow.functions import parse_event_ts
 from parcelflow.operators.delivery import fda_columns
@@ -32,7 +30,6 @@ from parcelflow.schemas import DELIVERY_ATTEMPT, LANDED_OBJECTS, SCAN_EVENTS_RAW
 from parcelflow.sources.landed import parse_landed_objects
 
 DEDUP_RETENTION = "7 days"
-DEDUP_RETENTION_MS = 7 * 24 * 3600 * 1000
 HUB_LATENESS = "4 days"
 LATE_AFTER_SECONDS = 3600
 
@@ -103,55 +100,35 @@ def land_scan_events(
 
 # ------------------------------------------------------------------------------ de-duplication
 
-DEDUP_OUTPUT = T.StructType(list(SCAN_EVENTS_RAW) + [T.StructField("_arrival_us", T.LongType())])
-DEDUP_STATE = T.StructType([T.StructField("seen_ms", T.LongType())])
-
 
 def with_seen(records: DataFrame, retention: str) -> DataFrame:
-    """Add the time of the micro-batch as ``_seen_ms``, with a watermark on it. State can then expire, and yet
+    """Add the time of the micro-batch as ``_seen``, with a watermark on it. State can then expire, and yet
     no record is ever too late, however old the object that brings it."""
-    seen = records.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", retention)
-    return seen.withColumn("_seen_ms", F.unix_millis("_seen"))
-
+    return records.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", retention)
 
-def _joined(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    frames = list(batches)
-    return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
 
-
-def _first_occurrence(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit an event id's first occurrence once; later copies only find the state."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first copy of each event id among one task's records of a micro-batch."""
+    held = list(batches)
+    if not held:
         return
-    first = _joined(batches)
-    if len(first) > 1:
-        first = first.sort_values(["_arrival_us", "object_key", "position"], kind="mergesort").head(1)
-    seen = int(first["_seen_ms"].iloc[0])
-    state.update((seen,))
-    state.setTimeoutTimestamp(seen + DEDUP_RETENTION_MS)
-    yield first[[f.name for f in DEDUP_OUTPUT]]
+    records = pa.Table.from_batches(held)
+    place = records.select(["event_id", "arrival_ts", "object_key", "position"]).to_pandas().sort_values(["arrival_ts", "object_key", "position"])
+    first = ~place.duplicated("event_id").sort_index()
+    yield from records.filter(pa.array(first)).to_batches()
 
 
 def dedupe_records(records: DataFrame) -> DataFrame:
     """Each non-NULL event id once, from its first occurrence by arrival time, object key and
     position. Copies are recognised for seven days after the stream read the first; the state then
-    expires. Objects from a backlog of any age are kept."""
-    known = records.where(F.col("event_id").isNotNull()).withColumn("_arrival_us", micros_since_epoch(F.col("arrival_ts")))
-    keyed = with_seen(known, DEDUP_RETENTION)
-    out = keyed.groupBy("event_id").applyInPandasWithState(
-        _first_occurrence,
-        outputStructType=DEDUP_OUTPUT,
-        stateStructType=DEDUP_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    return out.select(
-        *[f.name for f in SCAN_EVENTS_RAW],
-        F.timestamp_add("MICROSECOND", F.col("_arrival_us"), epoch_ntz()).alias("arrival_ts"),
-    )
+    expires. Objects from a backlog of any age are kept.
+
+    Spark's own de-duplication keeps the state, but may take any copy of a micro-batch. So all copies
+    that come together meet in one task first, and only the earliest goes on."""
+    known = records.where(F.col("event_id").isNotNull()).select(*[f.name for f in SCAN_EVENTS_RAW], "arrival_ts", "object_key", "position")
+    first = known.repartition("event_id").mapInArrow(_first_copies, known.schema)
+    new = with_seen(first, DEDUP_RETENTION).dropDuplicatesWithinWatermark(["event_id"])
+    return new.select(*[f.name for f in SCAN_EVENTS_RAW], "arrival_ts")
 
 
 # ------------------------------------------------------------------------------ hub counts
@@ -191,77 +168,23 @@ def late_arrivals(records: DataFrame, threshold_seconds: int = LATE_AFTER_SECOND
 
 
 FIRST_RETENTION = "7 days"
-FIRST_RETENTION_MS = 7 * 24 * 3600 * 1000
-FIRST_OUTPUT = T.StructType(
-    [
-        T.StructField("shipment_id", T.StringType()),
-        T.StructField("event_id", T.StringType()),
-        T.StructField("attempt_result", T.StringType()),
-        T.StructField("_ts_us", T.LongType()),
-    ]
-)
-FIRST_STATE = T.StructType(
-    [
-        T.StructField("no_ts", T.BooleanType()),
-        T.StructField("ts_us", T.LongType()),
-        T.StructField("event_id", T.StringType()),
-        T.StructField("seen_ms", T.LongType()),
-    ]
-)
-
-
-def _earliest_attempt(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a shipment's earliest attempt (time NULL last, then event id); emit it only when it
-    changes. The state expires when the retention has passed since the shipment's latest attempt
-    was read."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pdf = _joined(batches)
-    pdf["_no_ts"] = pdf["_ts_us"].isna()
-    pdf["_ts_key"] = pdf["_ts_us"].fillna(0).astype("int64")
-    best = pdf.sort_values(["_no_ts", "_ts_key", "event_id"], kind="mergesort").iloc[0]
-    candidate = (bool(best["_no_ts"]), int(best["_ts_key"]), str(best["event_id"]))
-    changed = True
-    if state.exists:
-        known = (bool(state.get[0]), int(state.get[1]), str(state.get[2]))
-        changed = candidate < known
-        candidate = min(candidate, known)
-    seen = int(pdf["_seen_ms"].max())
-    state.update((*candidate, seen))
-    state.setTimeoutTimestamp(seen + FIRST_RETENTION_MS)
-    if not changed:
-        return
-    out = pd.DataFrame(
-        {
-            "shipment_id": [key[0]],
-            "event_id": [best["event_id"]],
-            "attempt_result": [best["attempt_result"]],
-            "_ts_us": [None if best["_no_ts"] else int(best["_ts_key"])],
-        }
-    )
-    yield out.astype({"_ts_us": "Int64"})
 
 
 def first_attempts(deduped: DataFrame) -> DataFrame:
     """Each shipment's first delivery attempt, kept current: a changed first attempt is emitted
     again (update mode), so a late, earlier attempt replaces the one shown before. Per-shipment
-    state lives in the checkpoint and expires seven days after the shipment's latest attempt was
-    read. An attempt after that is emitted as well, so a reader has to take the earliest
-    one of the changelog, as ``first_from_changelog`` does."""
+    state lives in the checkpoint, for attempts read within the same seven days, and expires seven
+    days after these. The first attempt read after that is emitted as well, so a reader has to take
+    the earliest one of the changelog, as ``first_from_changelog`` does."""
     timed = deduped.where((F.col("event_type") == DELIVERY_ATTEMPT) & F.col("shipment_id").isNotNull()).select(
-        "shipment_id", "event_id", "attempt_result", micros_since_epoch(parse_event_ts("event_timestamp")).alias("_ts_us")
+        "shipment_id", "event_id", "attempt_result", parse_event_ts("event_timestamp").alias("attempt_ts")
     )
     attempts = with_seen(timed, FIRST_RETENTION)
-    best = attempts.groupBy("shipment_id").applyInPandasWithState(
-        _earliest_attempt,
-        outputStructType=FIRST_OUTPUT,
-        stateStructType=FIRST_STATE,
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    ts = F.timestamp_add("MICROSECOND", F.col("_ts_us"), epoch_ntz())
-    return best.select("shipment_id", "event_id", "attempt_result", *fda_columns(F.col("attempt_result"), ts), ts.alias("attempt_ts"))
+    order = F.struct(F.col("attempt_ts").isNull(), "attempt_ts", "event_id")
+    first = F.min_by(F.struct("event_id", "attempt_result", "attempt_ts", "_seen"), order)
+    best = attempts.groupBy("shipment_id", F.window("_seen", FIRST_RETENTION)).agg(first.alias("_first")).select("shipment_id", "_first.*")
+    changed = best.where(F.col("_seen") == F.current_timestamp())
+    return changed.select("shipment_id", "event_id", "attempt_result", *fda_columns(F.col("attempt_result"), F.col("attempt_ts")), "attempt_ts")
 
 
 def changelog_sink(out_path: str):

@@ -106,3 +106,31 @@ def test_credit_is_taken_back_after_a_second_delivery_scan(spark):
         _run(delivery_scans(records).writeStream.outputMode("update").option("checkpointLocation", f"{root}/ck").foreachBatch(sink).trigger(availableNow=True).start())
         totals.append([(r.delivery_date.day, r.deliveries, r.breaches, float(r.total_credit_liability)) for r in published(spark, name).collect()])
     assert totals == [[(3, 1, 1, 5.0)], []]
+
+
+def _operators(query):
+    _run(query)
+    return {state.operatorName for progress in query.recentProgress for state in progress.stateOperators}
+
+
+def test_state_is_kept_by_spark_and_the_first_copy_of_a_batch_wins(spark):
+    root = fresh_folder(spark, "stream-test")
+    t0 = dt.datetime(2025, 1, 1, 12)
+    for key, hours, result in [("obj-2", 2, "FAILED_REFUSED"), ("obj-1", 1, "SUCCESS"), ("obj-3", 3, "FAILED_NO_ACCESS")]:
+        _land(spark, f"{root}/source", key, t0 + dt.timedelta(hours=hours), [_record("e1", "S1", "2025-01-01T10:00:00", result)] * 2)
+    records = L.record_stream(L.landed_object_stream(spark, f"{root}/source"))
+    deduped = L.dedupe_records(records).writeStream.format("parquet").option("path", f"{root}/out").option("checkpointLocation", f"{root}/ck")
+    assert _operators(deduped.trigger(availableNow=True).start()) == {"dedupeWithinWatermark"}
+    assert [(r.attempt_result, r.arrival_ts) for r in spark.read.parquet(f"{root}/out").collect()] == [("SUCCESS", t0 + dt.timedelta(hours=1))]
+
+
+def test_only_a_changed_first_attempt_is_emitted_again(spark):
+    root = fresh_folder(spark, "stream-test")
+    operators = set()
+    for event, hour in [("e2", 10), ("e3", 11), ("e1", 9)]:
+        _land(spark, f"{root}/source", event, dt.datetime(2025, 1, 1, 12), [_record(event, "S1", f"2025-01-01T{hour:02d}:00:00")])
+        records = L.record_stream(L.landed_object_stream(spark, f"{root}/source"))
+        first = L.first_attempts(records).writeStream.outputMode("update").option("checkpointLocation", f"{root}/ck")
+        operators |= _operators(first.foreachBatch(L.changelog_sink(f"{root}/first")).trigger(availableNow=True).start())
+    assert operators == {"stateStoreSave"}
+    assert sorted(r.event_id for r in spark.read.parquet(f"{root}/first").collect()) == ["e1", "e2"]
