@@ -207,16 +207,21 @@ def deduplicated_events(events: DataFrame, shipments: DataFrame) -> DataFrame:
     return dedupe_events(keep_with_parent(events, shipments, SHIPMENT_ID))
 
 
+def repeated_events(events: DataFrame) -> DataFrame:
+    """Every event whose id occurs more than once, and the rare one whose id only shares a hash with another.
+
+    Counting short hashes takes a fraction of the memory that whole ids or rows do, and the join holds
+    only the repeated ones, so what comes after it works on few rows."""
+    keyed = events.where(F.col(EVENT_ID).isNotNull()).withColumn("_id_hash", F.xxhash64(EVENT_ID))
+    repeated = key_counts(keyed, "_id_hash").select("_id_hash").hint("shuffle_hash")
+    return keyed.join(repeated, "_id_hash", "left_semi").select(*events.columns)
+
+
 def conflicting_duplicate_events(events: DataFrame, shipments: DataFrame) -> DataFrame:
     """Rows sharing an event id with another row but identical to none (copies A, A, B give B)."""
-    kept = keep_with_parent(events, shipments, SHIPMENT_ID)
+    kept = keep_with_parent(repeated_events(events), shipments, SHIPMENT_ID)
     exact = kept.groupBy(*EVENT_COLS).agg(F.count(F.lit(1)).alias("_copies"))
-    per_id = (
-        exact.where(F.col(EVENT_ID).isNotNull())
-        .groupBy(EVENT_ID)
-        .agg(F.sum("_copies").alias("_rows"))
-        .where(F.col("_rows") > 1)
-    )
+    per_id = exact.groupBy(EVENT_ID).agg(F.sum("_copies").alias("_rows")).where(F.col("_rows") > 1)
     return exact.where(F.col("_copies") == 1).join(per_id, EVENT_ID, "left_semi").select(*EVENT_COLS)
 
 
