@@ -47,7 +47,12 @@ def breach_risk(fact: DataFrame, months: int = HOLDOUT_MONTHS) -> DataFrame:
         StringIndexer(inputCols=names, outputCols=[f"{n}_i" for n in names], handleInvalid="keep"),
         OneHotEncoder(inputCols=[f"{n}_i" for n in names], outputCols=[f"{n}_v" for n in names], handleInvalid="keep"),
         VectorAssembler(inputCols=[f"{n}_v" for n in names], outputCol="_features"),
-        LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_probability", regParam=PENALTY, standardization=False),
     ]
-    scored = Pipeline(stages=stages).fit(train).transform(test)
-    return scored.select(SHIPMENT_ID, "is_breached", vector_to_array("_probability")[1].alias("breach_probability"))
+    encoder = Pipeline(stages=stages).fit(train)
+    model = LogisticRegression(featuresCol="_features", labelCol="_label", regParam=PENALTY, standardization=False).fit(encoder.transform(train))
+    # A fitted binary model holds its Spark session, which can't be sent to tasks once the session has a job
+    # tag or an observation. So only the weights go there.
+    weights = F.lit([float(w) for w in model.coefficients.toArray()])
+    parts = F.zip_with(vector_to_array("_features"), weights, lambda value, weight: value * weight)
+    margin = F.aggregate(parts, F.lit(0.0), lambda total, part: total + part) + F.lit(float(model.intercept))
+    return encoder.transform(test).select(SHIPMENT_ID, "is_breached", (1 / (1 + F.exp(-margin))).alias("breach_probability"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -29,3 +30,15 @@ def test_risk_is_no_worse_than_the_rate_of_the_tier(spark):
     held = F.col("booking_timestamp") >= F.lit(first)
     turned = breach_risk(fact.withColumn("is_breached", F.when(held, ~F.col("is_breached")).otherwise(F.col("is_breached"))).withColumn("region", F.when(held, F.lit("unheard of")).otherwise(F.col("region"))))
     assert turned.where("breach_probability IS NULL").count() == 0 and turned.count() == len(test)
+
+
+def test_scores_in_a_session_with_job_tags(spark):
+    tagged = spark.newSession()
+    tagged.addTag("nightly")
+    days = [datetime(2022, 1, 3, 9) + timedelta(days=7 * k) for k in range(150)]
+    rows = [(f"S{k}", day, date(day.year, day.month, day.day) + timedelta(days=2), "GROUND" if k % 3 else "EXPRESS", k % 3 == 0 or k % 10 == 0) for k, day in enumerate(days)]
+    fact = tagged.createDataFrame(rows, "shipment_id string, booking_timestamp timestamp_ntz, promised_delivery_date date, service_tier string, is_breached boolean")
+    fact = fact.select("*", F.lit("WEST").alias("region"), F.lit(None).cast("string").alias("customer_type"), F.lit("true").alias("is_guaranteed"))
+    scores = {r.shipment_id: r.breach_probability for r in breach_risk(fact).collect()}
+    assert len(scores) > 50
+    assert min(p for s, p in scores.items() if int(s[1:]) % 3 == 0) > 0.5 > max(p for s, p in scores.items() if int(s[1:]) % 3)
