@@ -2,20 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from parcelflow.sources.tables import fresh_folder
+from parcelflow.sources.tables import stored
 
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet into a new shared folder and return what it holds.
-
-    This cuts the lineage: executors lost later cost no recomputation.
-    """
-    folder = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+__all__ = ["some_piece", "stored"]
 
 
 def some_piece(text: Column, size: int) -> Column:

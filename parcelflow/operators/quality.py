@@ -8,6 +8,8 @@ Design notes for scale:
   the join and broadcasts the usually tiny set of repeated keys once its size is known.
 * Parent checks use semi and anti joins against the *distinct* parent keys, so the parent side
   never multiplies rows.
+* Events are never sorted by shipment: joins with one row per shipment hash that side instead, so
+  the hot tag's scans pass through a task without being held there.
 * NULL keys are never duplicates (``count(key)`` ignores them) and always orphans.
 """
 
@@ -62,7 +64,7 @@ def find_orphans(df: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 
 
 def keep_with_parent(df: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    return df.join(parent_keys(parent, key), key, "left_semi")
+    return df.join(parent_keys(parent, key).hint("shuffle_hash"), key, "left_semi")
 
 
 def flag_quality(
@@ -70,16 +72,18 @@ def flag_quality(
     dup_key: str,
     parent: DataFrame | None = None,
     parent_key: str = SHIPMENT_ID,
+    repeated: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``key_count`` (NULL unless repeated), ``is_duplicate`` and, with a parent, ``is_orphan``.
 
-    Computing the flags once lets quarantine and clean outputs share one scan and shuffle.
+    Computing the flags once lets quarantine and clean outputs share one scan and shuffle. ``repeated``
+    may give the rows whose key occurs more than once, if they are known already.
     """
-    out = df.join(key_counts(df, dup_key), dup_key, "left").withColumn(
+    out = df.join(key_counts(df if repeated is None else repeated, dup_key), dup_key, "left").withColumn(
         "is_duplicate", F.col("key_count").isNotNull()
     )
     if parent is not None:
-        marks = parent_keys(parent, parent_key).withColumn("_has_parent", F.lit(True))
+        marks = parent_keys(parent, parent_key).withColumn("_has_parent", F.lit(True)).hint("shuffle_hash")
         out = out.join(marks, parent_key, "left").withColumn(
             "is_orphan", F.col("_has_parent").isNull()
         ).drop("_has_parent")
@@ -202,18 +206,33 @@ def dedupe_events(events: DataFrame) -> DataFrame:
     return first.unionByName(timed.where(F.col(EVENT_ID).isNull()).select(*cols))
 
 
-def deduplicated_events(events: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Orphans removed, then one row per event id: what later checks call deduplicated events."""
-    return dedupe_events(keep_with_parent(events, shipments, SHIPMENT_ID))
+def deduplicated_events(events: DataFrame, shipments: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """Orphans removed, then one row per event id: what later checks call deduplicated events.
 
+    With ``repeated``, the stored ``repeated_events``, only these are compared; the others pass by."""
+    if repeated is None:
+        return dedupe_events(keep_with_parent(events, shipments, SHIPMENT_ID))
+    first = dedupe_events(keep_with_parent(repeated, shipments, SHIPMENT_ID))
+    single = events.join(repeated.select(EVENT_ID).distinct(), EVENT_ID, "left_anti").select(*events.columns)
+    # An inner join with distinct keys keeps the same rows as a semi join, but Spark doesn't split it among the
+    # parts of the union, so the rows stay grouped by shipment for what follows.
+    known = parent_keys(shipments, SHIPMENT_ID).hint("shuffle_hash")
+    return single.unionByName(first).join(known, SHIPMENT_ID)
 
-def repeated_events(events: DataFrame) -> DataFrame:
+
+def repeated_hashes(events: DataFrame) -> DataFrame:
+    """Hashes that more than one event's id has, as ``_id_hash``."""
+    return key_counts(events.where(F.col(EVENT_ID).isNotNull()).select(F.xxhash64(EVENT_ID).alias("_id_hash")), "_id_hash").select("_id_hash")
+
+
+def repeated_events(events: DataFrame, hashes: DataFrame | None = None) -> DataFrame:
     """Every event whose id occurs more than once, and the rare one whose id only shares a hash with another.
 
     Counting short hashes takes a fraction of the memory that whole ids or rows do, and the join holds
-    only the repeated ones, so what comes after it works on few rows."""
+    only the repeated ones, so what comes after it works on few rows. With ``hashes``, the stored
+    ``repeated_hashes``, Spark knows their size, and events needn't be shuffled if they are few."""
     keyed = events.where(F.col(EVENT_ID).isNotNull()).withColumn("_id_hash", F.xxhash64(EVENT_ID))
-    repeated = key_counts(keyed, "_id_hash").select("_id_hash").hint("shuffle_hash")
+    repeated = repeated_hashes(events).hint("shuffle_hash") if hashes is None else hashes
     return keyed.join(repeated, "_id_hash", "left_semi").select(*events.columns)
 
 
@@ -244,7 +263,7 @@ def double_deliveries(dedup: DataFrame) -> DataFrame:
 
 def split_double_delivered(dedup: DataFrame) -> DataFrame:
     """Every event with ``removed`` true when its shipment was delivered more than once."""
-    marks = double_deliveries(dedup).select(SHIPMENT_ID).withColumn("_dd", F.lit(True))
+    marks = double_deliveries(dedup).select(SHIPMENT_ID).withColumn("_dd", F.lit(True)).hint("shuffle_hash")
     return dedup.join(marks, SHIPMENT_ID, "left").select(
         *dedup.columns, F.coalesce(F.col("_dd"), F.lit(False)).alias("removed")
     )
@@ -294,7 +313,7 @@ def earliest_booking_per_shipment(shipments: DataFrame) -> DataFrame:
 def timestamp_flags(dedup: DataFrame, shipments: DataFrame) -> DataFrame:
     """Deduplicated events with ``event_ts``, their shipment's booking, ``is_future`` and
     ``is_pre_booking``: one pass serves the future, pre-booking and combined reports."""
-    booked = earliest_booking_per_shipment(shipments)
+    booked = earliest_booking_per_shipment(shipments).hint("shuffle_hash")
     return (
         with_event_ts(dedup)
         .join(booked, SHIPMENT_ID, "left")

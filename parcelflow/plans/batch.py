@@ -20,7 +20,7 @@ from parcelflow.operators import reports as R
 from parcelflow.operators.risk import breach_risk
 from parcelflow.plans.outputs import written, written_csv, written_view
 from parcelflow.schemas import VALID_ATTEMPT_RESULTS
-from parcelflow.sources.tables import checkpointed, fresh_folder, load_sources, read_table
+from parcelflow.sources.tables import checkpointed, fresh_folder, load_sources, read_table, stored
 
 
 def _src(spark: SparkSession, data_dir: str):
@@ -187,15 +187,23 @@ def shipment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.unionByName(unscanned, allowMissingColumns=True)
 
 
-def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_events(events: DataFrame) -> DataFrame:
+    """``quality.repeated_events``, stored for the checks that read them."""
+    hashes = stored(Q.repeated_hashes(events), "repeated-hashes")
+    return stored(Q.repeated_events(events, hashes), "repeated-events")
+
+
+def quality_summary(spark: SparkSession, data_dir: str, repeated: DataFrame | None = None) -> DataFrame:
     """Row counts per source and check, every check present even when zero.
 
     Counts come from the shared flag tables, so each source is aggregated a few times in total
     instead of once per check: one pass over the flagged shipments, billing and events, one over
-    the deduplicated events with their timestamp and double-delivery flags.
+    the deduplicated events with their timestamp and double-delivery flags. Events with a repeated id
+    are stored first, unless the caller has them as ``repeated``; only they are compared with each other.
     """
     s = _src(spark, data_dir)
     ships, bill, ev = s.shipments, s.billing, s.scan_events
+    repeated = repeated_events(ev) if repeated is None else repeated
     ship_counts = Q.flag_shipments(ships).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("is_duplicate")).alias("duplicate"),
@@ -206,21 +214,21 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("is_duplicate")).alias("duplicate"),
         F.count_if(F.col("is_orphan")).alias("orphaned"),
     )
-    dedup = Q.deduplicated_events(ev, ships)
+    dedup = Q.deduplicated_events(ev, ships, repeated)
     dd = Q.double_deliveries(dedup)
     dedup_flags = Q.timestamp_flags(dedup, ships).join(
-        dd.select("shipment_id").withColumn("_dd", F.lit(True)), "shipment_id", "left"
+        dd.select("shipment_id").withColumn("_dd", F.lit(True)).hint("shuffle_hash"), "shipment_id", "left"
     )
     res = F.col("attempt_result")
     invalid = (F.col("event_type") == "DELIVERY_ATTEMPT") & (res.isNull() | ~res.isin(*VALID_ATTEMPT_RESULTS))
     ev_counts = (
-        Q.flag_quality(ev, "event_id", ships, "shipment_id")
+        Q.flag_quality(ev, "event_id", ships, "shipment_id", repeated)
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("is_duplicate")).alias("duplicate"),
             F.count_if(F.col("is_orphan")).alias("orphaned"),
         )
-        .crossJoin(Q.conflicting_duplicate_events(ev, ships).agg(F.count(F.lit(1)).alias("conflicting_duplicate")))
+        .crossJoin(Q.conflicting_duplicate_events(repeated, ships).agg(F.count(F.lit(1)).alias("conflicting_duplicate")))
         .crossJoin(
             dedup_flags.agg(
                 F.count(F.lit(1)).alias("deduplicated"),

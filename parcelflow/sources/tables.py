@@ -70,3 +70,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     shared_work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet into a new shared folder and return what it holds.
+
+    This cuts the lineage as a checkpoint does, but takes less space, and later plans know the size.
+    """
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
