@@ -249,10 +249,11 @@ def notebook_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each quality finding as CSV with header, in place of the last audit's, and return the
     per-check counts."""
     s = B.load_sources(spark, data_dir)
-    dedup = checkpointed(Q.deduplicated_events(s.scan_events, s.shipments))
+    repeated = B.repeated_events(s.scan_events)
+    dedup = Q.deduplicated_events(s.scan_events, s.shipments, repeated)
     exports = {
         "billing_quarantine_distinct": Q.billing_quarantine_distinct(s.billing, s.shipments),
-        "conflicting_duplicate_events": Q.conflicting_duplicate_events(s.scan_events, s.shipments),
+        "conflicting_duplicate_events": Q.conflicting_duplicate_events(repeated, s.shipments),
         "invalid_attempt_results": Q.invalid_attempt_results(dedup),
         "zero_scan_shipments": Q.zero_scan_shipments(s.shipments, s.scan_events),
         "timestamp_anomalies": Q.timestamp_anomalies(dedup, s.shipments),
@@ -260,7 +261,7 @@ def notebook_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     for name, df in exports.items():
         written_csv(df, f"audit-{name}")
-    return B.quality_summary(spark, data_dir)
+    return B.quality_summary(spark, data_dir, repeated)
 
 
 # ------------------------------------------------------------------------------ rate card
