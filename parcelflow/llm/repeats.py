@@ -29,7 +29,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.llm.textarrays import CHUNK_BYTES, chunks, mixed, range_hashes
@@ -333,11 +333,16 @@ def _windows(length: int):
     return run
 
 
-def _reduced(places: DataFrame, size: Column) -> DataFrame:
-    """All places of each ``repeat`` that has several; tasks first reduce their own to the first."""
-    place = F.struct("doc", "place")
-    firsts = places.groupBy("repeat").agg(F.min(place).alias("_first"), F.max(place).alias("_last")).where("_first <> _last")
-    return places.join(firsts, "repeat").select("repeat", "doc", "place", size.alias("size"), (place > F.col("_first")).alias("later"))
+def _reduced(places: DataFrame) -> DataFrame:
+    """All places of each ``repeat`` that has several; tasks first reduce their own to the first.
+
+    The firsts meet their own places only, so the places of a string are never brought together."""
+    place = F.struct("doc", "place", "size")
+    firsts = places.groupBy("repeat").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
+    marks = firsts.select("repeat", "_first.*", F.lit(False).alias("later"), (F.col("_first") == F.col("_last")).alias("alone"))
+    both = places.select("repeat", "doc", "place", "size", F.lit(True).alias("later"), F.lit(False).alias("alone")).unionByName(marks)
+    marked = both.groupBy("repeat", "doc", "place", "size").agg(F.min("later").alias("later"), F.max("alone").alias("alone"))
+    return marked.where("NOT alone").drop("alone")
 
 
 def _identified(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -377,9 +382,9 @@ def _occurrences(plain: DataFrame, texts: DataFrame, length: int, crowded: int)
     compared = few.mapInArrow(_by_key(length), f"repeat bigint, {_PLACE}, size int, later boolean")
 
     many = rows.where(F.exists("wanted", lambda w: w % 2 == 1)).mapInArrow(_cut_out(length), columns).where("crowded").withColumn("repeat", F.xxhash64("key", "context"))
-    whole = _reduced(many.select("repeat", "doc", "place", "size"), F.col("size"))
+    whole = _reduced(many.select("repeat", "doc", "place", "size"))
     one_each = many.where(F.octet_length("context") > 0).groupBy("repeat").agg(F.min(F.struct("doc", "place", "context")).alias("one")).select("one.*")
-    windows = _reduced(one_each.mapInArrow(_windows(length), f"repeat bigint, {_PLACE}"), F.lit(length))
+    windows = _reduced(one_each.mapInArrow(_windows(length), f"repeat bigint, {_PLACE}").withColumn("size", F.lit(length)))
     return compared.unionByName(whole).unionByName(windows).select(
         "repeat", "doc", F.shiftright("place", 32).cast("int").alias("copy"), start.cast("int").alias("start"), (start + F.col("size")).cast("int").alias("end"), "later",
     )
