@@ -12,7 +12,7 @@ out; the others are the maximal repeats within their contexts.
 
 A key with more than ``CROWDED`` contexts, as from a passage that a third of all texts hold, goes
 another way: equal contexts, then equal windows, are reduced to their first place before they are
-shuffled, so no task ever holds such a group.
+shuffled, so no task ever holds the texts of such a group.
 
 Places are ordered by key of the document, then by place. NULL keys come first. Rows that are equal
 in key and text are one document: they get the same result and aren't copies of each other; different
@@ -29,7 +29,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelflow.llm.textarrays import CHUNK_BYTES, chunks, mixed, range_hashes
@@ -97,26 +97,39 @@ class Contexts(NamedTuple):
 
 def find_contexts(data: np.ndarray, bounds: np.ndarray, length: int) -> Contexts | None:
     windows = np.maximum(np.diff(bounds) - length + 1, 0)
-    if not windows.any():
+    held = np.flatnonzero(windows)
+    if not len(held):
         return None
     grams = gram_hashes(data)
-    text = np.repeat(np.arange(len(windows)), windows)
-    start = _spread(windows)
-    at = start + bounds[text]
-    keys = sliding_least(grams, length - GRAM + 1)[at]
+    keys = sliding_least(grams, length - GRAM + 1)
     # A context ends where its gram leaves the window, or where a lesser one comes in.
-    begins = start == 0
-    begins[1:] |= (keys[1:] != keys[:-1]) | (grams[at[:-1]] == keys[:-1])
-    begins = np.flatnonzero(begins)
-    size = np.diff(np.append(begins, len(at))) + length - 1
-    at = at[begins]
+    begins = np.ones(len(keys) + 1, bool)
+    np.not_equal(keys[1:], keys[:-1], out=begins[1:-1])
+    begins[1:-1] |= grams[: len(keys) - 1] == keys[:-1]
+    # Windows that reach into the next text are parted from the others and left out.
+    begins[bounds[held]] = begins[bounds[held] + windows[held]] = True
+    at = np.flatnonzero(begins)
+    size = np.diff(at) + length - 1
+    text = np.searchsorted(bounds, at[:-1], "right") - 1
+    start = at[:-1] - bounds[text]
+    inside = np.flatnonzero(start < windows[text])
+    text, start, at, size = text[inside], start[inside], at[inside], size[inside]
     # Grams side by side, and one at the end, cover the context.
     last = size - GRAM
     content = grams[at + last] + size.astype(np.uint64)
     for k in range(0, int(last.max()), GRAM):
         content += np.where(k < last, grams[at + np.minimum(k, last)] * np.uint64(2 * k + 3), np.uint64(0))
     # 48 bits tell contexts of one key apart and take less room in a shuffle.
-    return Contexts(text[begins], start[begins], at, size, keys[begins], mixed(content) >> np.uint64(16))
+    return Contexts(text, start, at, size, keys[at], mixed(content) >> np.uint64(16))
+
+
+def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every ``length`` consecutive bytes, made of grams side by side and one at the end."""
+    grams, last = gram_hashes(data), length - GRAM
+    hashes = np.zeros(len(data) - length + 1, np.uint64)
+    for k in (*range(0, last, GRAM), last):
+        hashes += grams[k : k + len(hashes)] * np.uint64(2 * k + 3)
+    return mixed(hashes)
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,11 +195,16 @@ def _cut_out(length: int):
 
 
 def suffix_array(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The places of all suffixes of at least ``length`` bytes of some strings in sorted order, the
-    common prefix of each with the one before it, and the string that each belongs to."""
+    """The places of the suffixes of at least ``length`` bytes of some strings in sorted order, the
+    common prefix of each with the one before it, and the string that each belongs to.
+
+    Most suffixes that share their first ``length`` bytes with no other are left out."""
     windows = np.diff(bounds) - length + 1
     string = np.repeat(np.arange(len(windows)), windows)
     at = _spread(windows) + bounds[string]
+    slots = (window_hashes(data, length)[at] >> np.uint64(42)).astype(np.int64)
+    shared = np.flatnonzero(np.bincount(slots)[slots] > 1)
+    at, string = at[shared], string[shared]
     longest = int(np.diff(bounds).max())
     # Zeros after each string, and bytes from 1 on, put a suffix that ends before those that go on.
     gap = longest - length
@@ -319,16 +337,13 @@ def _windows(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, context in enumerate(batch.column(2).to_pylist()):
-                data = np.frombuffer(context, np.uint8)
-                grams, last = gram_hashes(data), length - GRAM
-                windows = len(data) - length + 1
-                # Grams side by side, and one at the end, cover the window.
-                hashes = sum((grams[k : k + windows] * np.uint64(2 * k + 3) for k in (*range(0, last, GRAM), last)), np.zeros(windows, np.uint64))
-                doc, place = batch.column(0)[row].as_py(), batch.column(1)[row].as_py()
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(mixed(hashes).view(np.int64)), pa.array(np.full(windows, doc)), pa.array(np.arange(place, place + windows)),
-                ], ["repeat", "doc", "place"])
+            for contexts in chunks(batch.column(2)):
+                windows = np.diff(contexts.offsets) - length + 1
+                of_each, start = np.repeat(np.arange(len(windows)), windows), _spread(windows)
+                hashes = window_hashes(contexts.data, length)[start + contexts.offsets[of_each]]
+                rows = pa.array(contexts.first + of_each)
+                place = np.asarray(batch.column(1).take(rows)) + start
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column(0).take(rows), pa.array(place)], ["repeat", "doc", "place"])
 
     return run
 
@@ -370,10 +385,13 @@ def _occurrences(plain: DataFrame, texts: DataFrame, length: int, crowded: int)
     if length < 2 * GRAM:
         raise ValueError(f"repeats must have {2 * GRAM} bytes at least")
     every = plain.mapInArrow(_keys(length), f"key bigint, content bigint, {_PLACE}")
-    shared = every.groupBy("key").agg(F.count("*").alias("n"), (F.min("content") < F.max("content")).alias("differ")).where("n > 1")
+    # A window counts the contexts of a key, so they are found and shuffled once. It holds their places, on disk
+    # if they are many, and no text.
+    same = Window.partitionBy("key")
+    counted = every.withColumns({"n": F.count("*").over(same), "differ": F.min("content").over(same) < F.max("content").over(same)})
+    places = counted.where("n > 1")
     start = F.col("place").bitwiseAND(0xFFFFFFFF)
     mark = start * 4 + F.col("differ").cast("int") * 2 + (F.col("n") > crowded).cast("int")
-    places = every.drop("content").join(shared, "key")
     wanted = places.groupBy("doc", F.shiftright("place", 32).cast("int").alias("copy")).agg(F.collect_set(mark).alias("wanted"))
     rows = texts.join(wanted, ["doc", "copy"]).select("doc", "copy", "text", "wanted")
     columns = f"key bigint, {_PLACE}, size int, context binary, crowded boolean"

@@ -3,9 +3,10 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
-from parcelflow.llm.repeats import repeat_occurrences, repeats_report, without_repeats
+from parcelflow.llm.repeats import repeat_occurrences, repeats_report, suffix_array, without_repeats
 
 SCHEMA = "doc_id long, text string"
 
@@ -62,6 +63,17 @@ def test_every_place_of_a_repeat_is_named(spark):
     assert {r.doc for r in found if not r.later} == {1}
 
 
+def test_only_suffixes_that_may_repeat_are_sorted():
+    rand = np.random.default_rng(3)
+    data = rand.integers(97, 123, 4_000).astype(np.uint8)
+    data[3_000:3_120] = data[500:620]  # 21 windows of 100 bytes occur twice
+    at, common, string = suffix_array(data, np.array([0, 2_000, 4_000]), 100)
+    assert {*range(500, 521), *range(3_000, 3_021)} <= set(at.tolist())
+    assert len(at) < 100
+    assert sorted(common[common >= 100].tolist()) == list(range(100, 121))
+    assert (string == at // 2_000).all()
+
+
 def test_a_long_text_is_read_in_pieces(spark):
     rand = random.Random(1)
     text = "".join(rand.choice("abcdefghijklmnop") for _ in range(2_500_000))
